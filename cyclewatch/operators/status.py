@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.json_fields import (collection_length, parse_body,
-                                              whole_json_object, whole_json_value,
-                                              whole_number)
+from cyclewatch.functions.json_fields import collection_length, whole_number, with_probe_fields
 from cyclewatch.functions.text import is_blank, strip_ws
 from cyclewatch.functions.time import hour_of, whole_seconds_between
 from cyclewatch.operators.dedupe import keep_one
@@ -32,69 +30,67 @@ WORKER_KEYS = {"cores": "cores", "memory": "memory", "cores_used": "coresused",
                "memory_used": "memoryused"}
 
 
-def _answered() -> Column:
-    return F.coalesce(F.col("http_status") == 200, F.lit(False)) & whole_json_object("body")
+def _parsed(probes: DataFrame) -> DataFrame:
+    """Probes with the body parsed once and every metric key looked up once."""
+    return with_probe_fields(probes, [*MASTER_KEYS.values(), *WORKER_KEYS.values()])
 
 
-def _master_columns() -> dict[str, Column]:
-    v = parse_body("body")
-    lengths = {name: collection_length(v, key) for name, key in MASTER_KEYS.items()}
+def _record_columns(staged: DataFrame) -> DataFrame:
+    """status and the seven metrics of a master or worker record, from staged fields.
+
+    A master is healthy when each of its three keys has a length (absent,
+    array, object or string); a worker only needs a well-formed object, and
+    an unusable metric value is NULL.
+    """
+    answered = F.coalesce(F.col("http_status") == 200, F.lit(False)) & F.col("_object")
+    lengths = {name: collection_length(f"_f_{key}", f"_k_{key}")
+               for name, key in MASTER_KEYS.items()}
     usable = None
     for length in lengths.values():
-        term = length.isNotNull()
-        usable = term if usable is None else usable & term
-    healthy = _answered() & usable
-    out = {"status": F.when(healthy, F.lit("healthy")).otherwise(F.lit("unhealthy"))}
-    for name, length in lengths.items():
-        out[name] = F.when(healthy, length)
-    return out
+        usable = length.isNotNull() if usable is None else usable & length.isNotNull()
+    is_master = F.col("component") == "master"
+    is_worker = F.col("component") == "worker"
+    healthy_master = is_master & answered & usable
+    healthy_worker = is_worker & answered
+    healthy = healthy_master | healthy_worker
+    metrics = {name: F.when(healthy_master, length).cast("bigint")
+               for name, length in lengths.items()}
+    metrics.update({name: F.when(healthy_worker, whole_number(f"_f_{key}", f"_k_{key}"))
+                    .cast("bigint") for name, key in WORKER_KEYS.items()})
+    return staged.withColumns({
+        "status": F.when(healthy, F.lit("healthy")).otherwise(F.lit("unhealthy")),
+        "last_check": F.col("checked_at"),
+        **metrics,
+    })
+
 
+def status_records(probes: DataFrame, keep: tuple[str, ...] = (),
+                   all_components: bool = False) -> DataFrame:
+    """Master and worker records in one shape, the other component's metrics NULL.
 
-def _worker_columns() -> dict[str, Column]:
-    v = parse_body("body")
-    healthy = _answered()
-    out = {"status": F.when(healthy, F.lit("healthy")).otherwise(F.lit("unhealthy"))}
-    for name, key in WORKER_KEYS.items():
-        out[name] = F.when(healthy, whole_number(v, key))
-    return out
+    Repeats are not removed: callers that count remove them, callers that
+    take the newest record do not need to. With ``all_components`` rows of any
+    other component are kept as unhealthy records instead of dropped.
+    """
+    is_known = F.col("component").isin("master", "worker")
+    rows = probes if all_components else probes.filter(is_known)
+    records = _record_columns(_parsed(rows))
+    return records.select("source", "component", "seq", "status", "last_check",
+                          *METRICS, *keep)
 
 
 def master_status(probes: DataFrame) -> DataFrame:
     """One health record per distinct master probe: workers and application counts."""
-    cols = _master_columns()
     masters = probes.filter(F.col("component") == "master")
-    return keep_one(masters.select(
-        "source", "seq", cols["status"].alias("status"), F.col("checked_at").alias("last_check"),
-        *[cols[m].alias(m) for m in MASTER_METRICS]), PROBE_KEY)
+    return keep_one(status_records(masters).select(
+        "source", "seq", "status", "last_check", *MASTER_METRICS), PROBE_KEY)
 
 
 def worker_status(probes: DataFrame) -> DataFrame:
     """One health record per distinct worker probe: cores and memory figures."""
-    cols = _worker_columns()
     workers = probes.filter(F.col("component") == "worker")
-    return keep_one(workers.select(
-        "source", "seq", cols["status"].alias("status"), F.col("checked_at").alias("last_check"),
-        *[cols[m].alias(m) for m in WORKER_METRICS]), PROBE_KEY)
-
-
-def status_records(probes: DataFrame, keep: tuple[str, ...] = (),
-                   all_components: bool = False) -> DataFrame:
-    """Master and worker records in one shape, the other component's metrics NULL.
-
-    Repeats are not removed: callers that count remove them, callers that
-    take the newest record do not need to. With ``all_components`` rows of any
-    other component are kept as unhealthy records instead of dropped.
-    """
-    m, w = _master_columns(), _worker_columns()
-    is_master = F.col("component") == "master"
-    is_worker = F.col("component") == "worker"
-    status = (F.when(is_master, m["status"]).when(is_worker, w["status"])
-              .otherwise(F.lit("unhealthy")))
-    metrics = [F.when(is_master, m[n]).cast("bigint").alias(n) for n in MASTER_METRICS]
-    metrics += [F.when(is_worker, w[n]).cast("bigint").alias(n) for n in WORKER_METRICS]
-    rows = probes if all_components else probes.filter(is_master | is_worker)
-    return rows.select("source", "component", "seq", status.alias("status"),
-                       F.col("checked_at").alias("last_check"), *metrics, *keep)
+    return keep_one(status_records(workers).select(
+        "source", "seq", "status", "last_check", *WORKER_METRICS), PROBE_KEY)
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -201,13 +197,14 @@ def approx_probe_latency_quantiles(probes: DataFrame, accuracy: int = 10_000) ->
 
 def probe_body_quarantine(probes: DataFrame) -> DataFrame:
     """Every stored response with what came back; all but 'ok' are quarantined."""
-    records = status_records(probes, keep=("http_status", "body"), all_components=True)
-    v = parse_body("body")
+    records = status_records(probes, keep=("http_status", "body", "_whole", "_v"),
+                             all_components=True)
     kind = (F.when(F.col("http_status").isNull(), F.lit("timeout"))
             .when(F.col("http_status") != 200, F.lit("http_error"))
             .when(F.col("body").isNull() | is_blank("body"), F.lit("empty"))
-            .when(~whole_json_value("body"), F.lit("not_json"))
-            .when(F.try_variant_get(v, "$", "map<string,variant>").isNull(), F.lit("not_object"))
+            .when(~F.col("_whole"), F.lit("not_json"))
+            .when(F.try_variant_get("_v", "$", "map<string,variant>").isNull(),
+                  F.lit("not_object"))
             .when(F.col("status") != "healthy", F.lit("bad_field"))
             .otherwise(F.lit("ok")))
     return records.select("source", "component", "seq",
