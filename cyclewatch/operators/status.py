@@ -292,5 +292,8 @@ def fleet_health_counts(snapshot: DataFrame) -> DataFrame:
 
 def merge_records(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert records by (source, component): the greater seq wins, whole."""
-    merged = incoming if current is None else current.unionByName(incoming)
+    fields = ["source", "component", "seq", "status", "last_check", *METRICS]
+    merged = incoming.select(*fields)
+    if current is not None:
+        merged = current.select(*fields).unionByName(merged)
     return latest_records(merged)

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cyclewatch.schemas import CATEGORY_REPORT, CUSTOMER_REPORT, SHOP_ORDERS
+from cyclewatch.sources.csv import read_csv, write_csv
+
 from cyclewatch.operators import orders as ops
 from cyclewatch.session import run_dir
-from cyclewatch.sources.tables import read_table
+from cyclewatch.sources.tables import read_table, write_split
 
 
 def _shop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,9 +76,10 @@ def validate_orders(spark: SparkSession, tables_dir: str,
     """Check every order row; write clean rows and quarantined rows with a reason."""
     out_dir = out_dir or run_dir(spark, "validate_orders")
     checked = ops.validate_orders(_shop(spark, tables_dir))
-    checked.filter("valid").drop("reason").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    checked.filter("NOT valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return checked
+    write_split(checked.withColumn("_bad", ~F.col("valid")), "_bad", out_dir)
+    return (spark.read.parquet(out_dir)
+            .select("cycle_id", "order_id", "customer_id", "product_category", "amount",
+                    "valid", "reason"))
 
 
 def conform_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,3 +119,88 @@ def customer_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def greatest_cycle(orders: DataFrame) -> int | None:
     return orders.agg(F.max("cycle_id")).first()[0]
+
+
+REPORT_DATASETS = ("orders", "category_analysis", "customer_analysis")
+
+
+def _count_and_write(df: DataFrame, path: str) -> int:
+    """Write ``df`` as a headed CSV folder and return the rows written.
+
+    The count is an observed metric of the write itself, attached last so it
+    sees each row once, instead of a second job that recomputes the input.
+    """
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get["rows"])
+
+
+def run_order_reports(orders: DataFrame, out_dir: str, more_than: int = 5) -> DataFrame:
+    """One cycle of the order job: write the orders and both reports, count each.
+
+    The three folders ``orders``, ``category_analysis`` and
+    ``customer_analysis`` under ``out_dir`` are replaced. The cycle's rows
+    are persisted for the three writes, so the input is scanned once.
+    """
+    spark = orders.sparkSession
+    cached = orders.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reports = {
+            "orders": cached,
+            "category_analysis": ops.category_analysis(cached),
+            "customer_analysis": ops.customer_analysis(cached, more_than),
+        }
+        counts = [(name, _count_and_write(df, f"{out_dir}/{name}"))
+                  for name, df in reports.items()]
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(counts, "dataset string, row_count bigint")
+
+
+def order_report_cycle(spark: SparkSession, tables_dir: str, cycle_id: int | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Run one cycle of the order job (default: the latest cycle) and report row counts."""
+    shop = _shop(spark, tables_dir)
+    cycle_id = greatest_cycle(shop) if cycle_id is None else cycle_id
+    out_dir = out_dir or run_dir(spark, "order_report_cycle")
+    return run_order_reports(shop.filter(F.col("cycle_id") == F.lit(cycle_id)), out_dir)
+
+
+def write_report_csv(spark: SparkSession, tables_dir: str,
+                     out_dir: str | None = None) -> DataFrame:
+    """Write every order row to a headed CSV folder and read it back by header."""
+    out_dir = out_dir or run_dir(spark, "write_report_csv")
+    write_csv(_shop(spark, tables_dir), out_dir)
+    return read_csv(spark, out_dir, SHOP_ORDERS)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when ``a`` and ``b`` hold the same multiset of rows.
+
+    Both differences are computed on the cluster (EXCEPT ALL compares NULLs
+    as equal); only whether any mismatching row exists reaches the driver.
+    """
+    return a.exceptAll(b).unionByName(b.exceptAll(a)).isEmpty()
+
+
+def order_reports_csv_roundtrip(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Read the order job's three CSV folders back with declared schemas and check them.
+
+    The latest cycle is written by :func:`order_report_cycle`; each folder is
+    then read the way a downstream consumer would, binding columns by header
+    name, and compared with what the writer produced.
+    """
+    out_dir = out_dir or run_dir(spark, "order_reports_csv_roundtrip")
+    shop = _shop(spark, tables_dir)
+    cycle = shop.filter(F.col("cycle_id") == F.lit(greatest_cycle(shop)))
+    run_order_reports(cycle, out_dir)
+    expected = {"orders": (cycle, SHOP_ORDERS),
+                "category_analysis": (ops.category_analysis(cycle), CATEGORY_REPORT),
+                "customer_analysis": (ops.customer_analysis(cycle), CUSTOMER_REPORT)}
+    checked = []
+    for name, (produced, schema) in expected.items():
+        back = read_csv(spark, f"{out_dir}/{name}", schema)
+        checked.append((name, back.count(),
+                        same_rows(produced.select(*schema.fieldNames()), back)))
+    return spark.createDataFrame(checked, "dataset string, rows bigint, matches boolean")

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.operators import status as ops
 from cyclewatch.plans.common import resolve_as_of
 from cyclewatch.session import run_dir
-from cyclewatch.sources.tables import read_table
+from cyclewatch.schemas import STATUS_RECORD
+from cyclewatch.sources.tables import (committed_versions, read_table, read_version,
+                                       write_split, write_version)
 
 
 def _probes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,11 +64,11 @@ def probe_body_quarantine(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Classify every stored response; write clean and quarantined probes apart."""
     out_dir = out_dir or run_dir(spark, "probe_body_quarantine")
-    probes = _probes(spark, tables_dir)
-    classified = ops.probe_body_quarantine(probes)
-    classified.filter("quarantined").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    classified.filter("NOT quarantined").write.mode("overwrite").parquet(f"{out_dir}/clean")
-    return classified
+    classified = ops.probe_body_quarantine(_probes(spark, tables_dir))
+    write_split(classified, "quarantined", out_dir)
+    return (spark.read.parquet(out_dir)
+            .select("source", "component", "seq", "checked_at", "http_status", "kind",
+                    "quarantined"))
 
 
 def status_snapshot(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -94,3 +96,47 @@ def dashboard_cards(spark: SparkSession, tables_dir: str, as_of=None) -> DataFra
 def fleet_health_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Sources per component and status at ``as_of``."""
     return ops.fleet_health_counts(status_snapshot(spark, tables_dir, as_of))
+
+
+def monitor_refresh(spark: SparkSession, tables_dir: str, as_of=None,
+                    out_dir: str | None = None) -> DataFrame:
+    """The monitor's cycle as one batch: snapshot table and status documents.
+
+    Reads probes and logs with their declared schemas, builds the snapshot at
+    ``as_of`` (default: the last input time), replaces the snapshot table and
+    the per-source JSON documents under ``out_dir``, and returns the written
+    snapshot.
+    """
+    as_of = resolve_as_of(spark, tables_dir, as_of)
+    out_dir = out_dir or run_dir(spark, "monitor_refresh")
+    probes = ops.keep_one(_probes(spark, tables_dir), ops.PROBE_KEY)
+    lines = ops.keep_one(_lines(spark, tables_dir), ops.PROBE_KEY)
+    (ops.status_snapshot(probes, lines, as_of).write.mode("overwrite")
+     .parquet(f"{out_dir}/snapshot"))
+    (ops.status_payload(probes, lines, as_of).write.mode("overwrite")
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{out_dir}/status"))
+    return (spark.read.parquet(f"{out_dir}/snapshot")
+            .select("source", "component", "status", "last_check", "restart_count"))
+
+
+def merge_latest_status(spark: SparkSession, table_dir: str, incoming: DataFrame,
+                        version: int | None = None) -> str:
+    """Upsert one load of probe responses into the versioned current-status table.
+
+    Each load writes a new full version of the table, keyed by (source,
+    component), keeping the record with the greater seq; a version becomes
+    visible only once its write has finished, so a failed load leaves the
+    previous table. Passing the same ``version`` again replaces that version
+    from the one before it, so a retried load gives the same table.
+    Returns the written version's folder.
+    """
+    versions = committed_versions(spark, table_dir)
+    version = (versions[-1] + 1 if versions else 1) if version is None else version
+    current = read_version(spark, table_dir, STATUS_RECORD, before=version)
+    merged = ops.merge_records(current, ops.status_records(incoming))
+    return write_version(merged, table_dir, version)
+
+
+def read_current_status(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of a current-status table."""
+    return read_version(spark, table_dir, STATUS_RECORD)

@@ -60,3 +60,18 @@ TABLES: dict[str, StructType] = {
     "shop_orders": SHOP_ORDERS,
     "orders": ORDERS,
 }
+
+# Output tables that are written and read back, or kept as streaming state.
+CATEGORY_REPORT = _schema(
+    ("product_category", StringType()), ("total_orders", LongType()),
+    ("avg_amount", DoubleType()), ("max_amount", DoubleType()))
+
+CUSTOMER_REPORT = _schema(
+    ("customer_id", StringType()), ("total_orders", LongType()), ("avg_amount", DoubleType()))
+
+STATUS_RECORD = _schema(
+    ("source", StringType()), ("component", StringType()), ("seq", LongType()),
+    ("status", StringType()), ("last_check", TimestampNTZType()),
+    ("workers", LongType()), ("running_apps", LongType()), ("completed_apps", LongType()),
+    ("cores", LongType()), ("memory", LongType()), ("cores_used", LongType()),
+    ("memory_used", LongType()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cyclewatch.schemas import TABLES
@@ -35,3 +36,64 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(tables_dir.rstrip("/"))
+
+
+def write_split(df: DataFrame, to_quarantine: str, out_dir: str,
+                names: tuple[str, str] = ("clean", "quarantine")) -> dict[str, str]:
+    """Write ``df`` once, rows split into a clean and a quarantine table.
+
+    One pass partitioned by the boolean column ``to_quarantine`` writes both
+    tables, so the input is read and classified once instead of once per
+    table. Returns the folder of each table; each holds Parquet files with
+    every column of ``df`` but the flag.
+    """
+    clean, quarantine = names
+    table = F.when(F.col(to_quarantine), F.lit(quarantine)).otherwise(F.lit(clean))
+    (df.withColumn("table", table).write.mode("overwrite")
+     .partitionBy("table").parquet(out_dir))
+    return {name: f"{out_dir}/table={name}" for name in names}
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers under ``table_dir`` whose write finished (``_SUCCESS`` present).
+
+    A versioned table keeps each full state in ``version=<n>``; a write that
+    failed midway leaves no marker and is never read.
+    """
+    fs, root = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def read_version(spark: SparkSession, table_dir: str, schema: StructType,
+                 before: int | None = None) -> DataFrame:
+    """The newest committed version of a versioned table (older than ``before``).
+
+    An empty DataFrame with ``schema`` when there is none yet.
+    """
+    versions = [v for v in committed_versions(spark, table_dir)
+                if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table_dir.rstrip('/')}/version={versions[-1]}")
+
+
+def write_version(df: DataFrame, table_dir: str, version: int) -> str:
+    """Write ``df`` as version ``version``; rewriting the same version replaces it."""
+    path = f"{table_dir.rstrip('/')}/version={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
