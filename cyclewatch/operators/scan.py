@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from cyclewatch.functions.time import micros
+from cyclewatch.session import materialize
 
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
 
@@ -61,6 +62,9 @@ def ordered_scan(df: DataFrame, by: Sequence[str], order: Sequence[str], *,
         base = base.withColumn(f"_s_{name}", expr)
     for name, expr in maxes.items():
         base = base.withColumn(f"_m_{name}", expr)
+    # The input feeds the chunk bounds, the chunk totals and the rows
+    # themselves; store it once so none of the three recomputes it.
+    base = materialize(base)
 
     stats = (base.groupBy(*by)
              .agg(F.min("_k").alias("_kmin"), F.max("_k").alias("_kmax"),

@@ -64,3 +64,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     return f"{shared_root(spark)}/cyclewatch/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used where a plan reads the same costly intermediate (parsed JSON, a
+    ranked log) from several branches: the rows are written once to the
+    shared checkpoint folder, so a lost executor re-reads them instead of
+    recomputing every branch, and later stages read the narrow stored
+    columns rather than re-parsing the input.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
