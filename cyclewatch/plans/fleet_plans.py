@@ -59,3 +59,27 @@ def status_at_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each attempt with the master and worker health seen last before it."""
     return ops.status_at_attempt(_t(spark, tables_dir, "job_attempts"),
                                  _t(spark, tables_dir, "probe_responses"))
+
+
+# Reference SQL over views named after the input tables.
+
+UNREGISTERED_SOURCES_SQL = """
+WITH seen AS (
+  SELECT source, 'logs' AS t FROM app_log_lines
+  UNION ALL SELECT source, 'probes' FROM probe_responses
+  UNION ALL SELECT source, 'attempts' FROM job_attempts
+  UNION ALL SELECT source, 'orders' FROM shop_orders)
+SELECT source, bool_or(t = 'logs') AS in_logs, bool_or(t = 'probes') AS in_probes,
+       bool_or(t = 'attempts') AS in_attempts, bool_or(t = 'orders') AS in_orders,
+       COUNT(*) AS rows
+FROM seen WHERE source NOT IN (SELECT source FROM fleet_sources)
+GROUP BY source
+"""
+
+SILENT_SOURCES_SQL = """
+SELECT source, environment, team, registered_at FROM fleet_sources f
+WHERE NOT EXISTS (SELECT 1 FROM app_log_lines x WHERE x.source = f.source)
+  AND NOT EXISTS (SELECT 1 FROM probe_responses x WHERE x.source = f.source)
+  AND NOT EXISTS (SELECT 1 FROM job_attempts x WHERE x.source = f.source)
+  AND NOT EXISTS (SELECT 1 FROM shop_orders x WHERE x.source = f.source)
+"""

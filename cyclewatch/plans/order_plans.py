@@ -204,3 +204,65 @@ def order_reports_csv_roundtrip(spark: SparkSession, tables_dir: str,
         checked.append((name, back.count(),
                         same_rows(produced.select(*schema.fieldNames()), back)))
     return spark.createDataFrame(checked, "dataset string, rows bigint, matches boolean")
+
+
+# Reference SQL over views named after the input tables. Each states what
+# the plan of the same name returns; the tests compare the two.
+
+CATEGORY_ANALYSIS_SQL = """
+SELECT product_category, COUNT(*) AS total_orders, AVG(amount) AS avg_amount,
+       MAX(amount) AS max_amount
+FROM shop_orders GROUP BY product_category
+"""
+
+CUSTOMER_ANALYSIS_SQL = """
+SELECT customer_id, COUNT(*) AS total_orders, AVG(amount) AS avg_amount
+FROM shop_orders GROUP BY customer_id HAVING COUNT(*) > 5
+"""
+
+CATEGORY_ANALYSIS_BY_CYCLE_SQL = """
+SELECT cycle_id, product_category, COUNT(*) AS total_orders, AVG(amount) AS avg_amount,
+       MAX(amount) AS max_amount
+FROM shop_orders GROUP BY cycle_id, product_category
+"""
+
+CUSTOMER_ANALYSIS_BY_CYCLE_SQL = """
+SELECT cycle_id, customer_id, COUNT(*) AS total_orders, AVG(amount) AS avg_amount
+FROM shop_orders GROUP BY cycle_id, customer_id HAVING COUNT(*) > 5
+"""
+
+CATEGORY_ANALYSIS_BY_SOURCE_SQL = """
+SELECT source, product_category, COUNT(*) AS total_orders, AVG(amount) AS avg_amount,
+       MAX(amount) AS max_amount, COUNT(DISTINCT cycle_id) AS cycles
+FROM shop_orders GROUP BY source, product_category
+"""
+
+CYCLE_REPORT_SIZES_SQL = """
+WITH per_customer AS (
+  SELECT cycle_id, customer_id, COUNT(*) AS n FROM shop_orders GROUP BY cycle_id, customer_id)
+SELECT o.cycle_id, MAX(o.source) AS source, COUNT(*) AS order_rows,
+       COUNT(*) - COUNT(o.amount) AS null_amounts,
+       COUNT(DISTINCT COALESCE(o.product_category, chr(0) || 'null')) AS category_rows,
+       (SELECT COUNT(*) FROM per_customer p WHERE p.cycle_id = o.cycle_id AND p.n > 5)
+         AS customer_rows,
+       MIN(o.ordered_at) AS first_ordered_at, MAX(o.ordered_at) AS last_ordered_at
+FROM shop_orders o GROUP BY o.cycle_id
+"""
+
+DEDUPE_ORDERS_SQL = """
+SELECT DISTINCT cycle_id, source, order_id, customer_id, product_category, amount, ordered_at
+FROM shop_orders
+"""
+
+TOP_CUSTOMERS_BY_CATEGORY_SQL = """
+WITH counted AS (
+  SELECT product_category, customer_id, COUNT(*) AS order_count, SUM(amount) AS total_amount
+  FROM shop_orders WHERE product_category IS NOT NULL
+  GROUP BY product_category, customer_id),
+ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY product_category
+                               ORDER BY order_count DESC, customer_id) AS rank
+  FROM counted)
+SELECT product_category, CAST(rank AS INTEGER) AS rank, customer_id, order_count, total_amount
+FROM ranked WHERE rank <= 10
+"""

@@ -40,3 +40,69 @@ def attempt_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recovery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per failure streak: length, give-ups and time to recovery."""
     return ops.recovery_times(_attempts(spark, tables_dir))
+
+
+# Reference SQL over views named after the input tables, with the default
+# parameters (give up after 5 failures, waits 2 ** n seconds capped at 60).
+
+RETRY_AUDIT_SQL = """
+WITH a AS (SELECT DISTINCT source, seq, ok FROM job_attempts),
+g AS (
+  SELECT *, SUM(CASE WHEN ok THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp
+  FROM a),
+s AS (
+  SELECT source, seq, ok,
+         CASE WHEN ok THEN 0 ELSE SUM(CASE WHEN ok THEN 0 ELSE 1 END)
+           OVER (PARTITION BY source, grp ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS streak
+  FROM g),
+r AS (
+  SELECT *, CASE WHEN ok THEN 0 ELSE (streak - 1) % 5 + 1 END AS rc FROM s)
+SELECT source, seq, ok, CAST(streak AS BIGINT) AS failure_streak,
+       CAST(rc AS INTEGER) AS restart_count,
+       CAST(CASE WHEN ok OR rc = 5 THEN NULL ELSE LEAST(POWER(2, rc), 60) END AS BIGINT)
+         AS backoff_s,
+       (NOT ok AND rc = 5) AS gave_up
+FROM r
+"""
+
+ATTEMPT_SUMMARY_SQL = """
+WITH audit AS (""" + RETRY_AUDIT_SQL + """),
+a AS (SELECT DISTINCT source, seq, started_at FROM job_attempts)
+SELECT audit.source, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE NOT ok) AS failures,
+       COUNT(*) FILTER (WHERE gave_up) AS give_ups,
+       COALESCE(MAX(failure_streak), 0) AS longest_streak,
+       CAST(COALESCE(SUM(backoff_s), 0) AS BIGINT) AS backoff_total_s,
+       MIN(started_at) AS first_started_at, MAX(started_at) AS last_started_at,
+       arg_max(ok, audit.seq) AS last_ok
+FROM audit JOIN a ON audit.source = a.source AND audit.seq = a.seq
+GROUP BY audit.source
+"""
+
+DAILY_FAILURE_RATE_SQL = """
+WITH a AS (SELECT DISTINCT source, seq, started_at, ok, duration_ms FROM job_attempts),
+d AS (
+  SELECT source, CAST(started_at AS DATE) AS day, ok, duration_ms,
+         ROW_NUMBER() OVER (PARTITION BY source, CAST(started_at AS DATE)
+                            ORDER BY duration_ms) AS pos,
+         COUNT(*) OVER (PARTITION BY source, CAST(started_at AS DATE)) AS n
+  FROM a)
+SELECT source, day, COUNT(*) AS attempts, COUNT(*) FILTER (WHERE NOT ok) AS failures,
+       COUNT(*) FILTER (WHERE NOT ok) / COUNT(*) AS failure_rate,
+       MAX(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN duration_ms END)
+         AS median_duration_ms
+FROM d GROUP BY source, day
+"""
+
+ATTEMPT_DURATION_STATS_SQL = """
+WITH a AS (SELECT DISTINCT source, seq, ok, duration_ms FROM job_attempts),
+d AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY source, ok ORDER BY duration_ms) AS pos,
+         COUNT(*) OVER (PARTITION BY source, ok) AS n
+  FROM a)
+SELECT source, ok, COUNT(*) AS attempts, MIN(duration_ms) AS min_ms,
+       MAX(CASE WHEN pos = CAST(ceil(n / 2.0) AS BIGINT) THEN duration_ms END) AS median_ms,
+       MAX(duration_ms) AS max_ms, AVG(duration_ms) AS mean_ms,
+       CAST(SUM(duration_ms) AS BIGINT) AS total_ms
+FROM d GROUP BY source, ok
+"""
