@@ -81,7 +81,15 @@ def app_status(lines: DataFrame, status_lines: int = 10, tail: int = 50,
     counts tail lines with a restart keyword; log_lines is the tail length.
     """
     flags = keyword_flags("line", error_keywords, success_keywords, restart_keywords)
-    t = newest_lines(lines, tail, flags)
+    return status_of_tail(newest_lines(lines, tail, flags), status_lines)
+
+
+def status_of_tail(t: DataFrame, status_lines: int = 10) -> DataFrame:
+    """Per source: status, restart_count and log_lines from ranked, flagged tail lines.
+
+    ``t`` holds one row per tail line with ``pos`` (1 = newest) and the
+    is_error, is_success and is_restart flags.
+    """
     recent = F.col("pos") <= status_lines
     return (t.groupBy("source")
             .agg(F.bool_or(F.col("is_error") & recent).alias("_err"),
