@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.operators import failure_model as fm
 from cyclewatch.operators import retries as ops
 from cyclewatch.sources.tables import read_table
 
@@ -106,3 +107,16 @@ SELECT source, ok, COUNT(*) AS attempts, MIN(duration_ms) AS min_ms,
        CAST(SUM(duration_ms) AS BIGINT) AS total_ms
 FROM d GROUP BY source, ok
 """
+
+
+def attempt_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the first three quarters of the timeline; held-out figures on the rest."""
+    features = fm.attempt_features(_attempts(spark, tables_dir),
+                                   read_table(spark, tables_dir, "app_log_lines"),
+                                   read_table(spark, tables_dir, "probe_responses")).persist()
+    train, test = fm.time_split(features)
+    model = fm.fit_failure_model(train)
+    report = fm.evaluate(model, train, "train").unionByName(fm.evaluate(model, test, "test"))
+    rows = report.collect()
+    features.unpersist()
+    return spark.createDataFrame(rows, report.schema)
