@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, rows
+from rowcheck import assert_same_rows, duckdb_rows, rows
 from cyclewatch.plans import fleet_plans, order_plans, retry_plans
 
 CASES = [

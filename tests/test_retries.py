@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from conftest import assert_same_rows, duckdb_rows, rows
+from rowcheck import assert_same_rows, duckdb_rows, rows
 from cyclewatch.operators import retries
 from cyclewatch.plans.retry_plans import RETRY_AUDIT_SQL
 from cyclewatch.sources.tables import read_table
