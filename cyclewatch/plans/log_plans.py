@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cyclewatch.functions.text import (ERROR_KEYWORDS, RESTART_KEYWORDS, RESTART_WORD,
+                                       SUCCESS_KEYWORDS)
 from cyclewatch.operators import logs as ops
 from cyclewatch.session import run_dir
 from cyclewatch.sources.tables import read_table
@@ -105,3 +107,103 @@ def approx_error_sources_hourly(spark: SparkSession, tables_dir: str) -> DataFra
 def log_anomaly_scores(spark: SparkSession, tables_dir: str, threshold: float = 3.0) -> DataFrame:
     """Per source-hour: z-scores of volume and error share against the source's hours."""
     return ops.log_anomaly_scores(_lines(spark, tables_dir), threshold)
+
+
+# Reference SQL over views named after the input tables. A line is well formed
+# when it starts with a valid "yyyy-MM-dd HH:mm:ss,SSS - LEVEL - " prefix.
+
+def _any_of(words) -> str:
+    return "(" + " OR ".join(f"contains(line, '{w}')" for w in words) + ")"
+
+
+_IS_ERROR = _any_of(ERROR_KEYWORDS)
+_IS_SUCCESS = _any_of(SUCCESS_KEYWORDS)
+_IS_RESTART = _any_of(RESTART_KEYWORDS)
+_IS_WORD = _any_of([RESTART_WORD])
+_PREFIX = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3} - ([^ ]+) - "
+_LOGGED_AT = f"""CASE WHEN regexp_matches(line, '{_PREFIX}', 's')
+  THEN try_strptime(substr(line, 1, 23), '%Y-%m-%d %H:%M:%S,%g') END"""
+_DISTINCT_LINES = "(SELECT DISTINCT source, seq, line, shipped_at FROM app_log_lines)"
+
+FLAG_LOG_LINES_SQL = f"""
+SELECT source, seq, {_IS_ERROR} AS is_error, {_IS_SUCCESS} AS is_success,
+       {_IS_RESTART} AS is_restart
+FROM {_DISTINCT_LINES}
+"""
+
+APP_STATUS_SQL = f"""
+WITH ranked AS (
+  SELECT source, line, ROW_NUMBER() OVER (PARTITION BY source ORDER BY seq DESC) AS pos
+  FROM {_DISTINCT_LINES})
+SELECT source,
+       CASE WHEN bool_or(pos <= 10 AND {_IS_ERROR}) THEN 'error'
+            WHEN bool_or(pos <= 10 AND {_IS_SUCCESS}) THEN 'healthy'
+            ELSE 'running' END AS status,
+       COUNT(*) FILTER (WHERE {_IS_RESTART}) AS restart_count,
+       COUNT(*) AS log_lines
+FROM ranked WHERE pos <= 50 GROUP BY source
+"""
+
+RESTART_COUNTS_SQL = f"""
+WITH ranked AS (
+  SELECT source, line, ROW_NUMBER() OVER (PARTITION BY source ORDER BY seq DESC) AS pos
+  FROM {_DISTINCT_LINES})
+SELECT source, COUNT(*) FILTER (WHERE {_IS_RESTART}) AS restart_count
+FROM ranked WHERE pos <= 50 GROUP BY source
+"""
+
+RESTART_COUNTS_FULL_HISTORY_SQL = f"""
+SELECT source, COUNT(*) AS total_lines, COUNT(*) FILTER (WHERE {_IS_RESTART}) AS marker_lines,
+       COUNT(*) FILTER (WHERE {_IS_WORD}) AS word_lines
+FROM {_DISTINCT_LINES} GROUP BY source
+"""
+
+LOG_LEVEL_COUNTS_SQL = f"""
+WITH parsed AS (
+  SELECT source, seq,
+         CASE WHEN ({_LOGGED_AT}) IS NOT NULL
+              THEN regexp_extract(line, '{_PREFIX}', 1, 's') END AS level
+  FROM {_DISTINCT_LINES})
+SELECT source, level, COUNT(*) AS lines, MIN(seq) AS first_seq, MAX(seq) AS last_seq
+FROM parsed GROUP BY source, level
+"""
+
+LOG_VOLUME_HOURLY_SQL = f"""
+WITH timed AS (
+  SELECT source, line, date_trunc('hour', {_LOGGED_AT}) AS hour FROM {_DISTINCT_LINES})
+SELECT source, CAST(hour AS TIMESTAMP) AS hour, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE {_IS_ERROR}) AS error_lines,
+       COUNT(*) FILTER (WHERE {_IS_SUCCESS}) AS success_lines,
+       COUNT(*) FILTER (WHERE {_IS_RESTART}) AS restart_lines
+FROM timed WHERE hour IS NOT NULL GROUP BY source, hour
+"""
+
+LOG_GAPS_SQL = f"""
+WITH timed AS (
+  SELECT source, seq, {_LOGGED_AT} AS logged_at FROM {_DISTINCT_LINES}),
+paired AS (
+  SELECT source, seq, logged_at,
+         LAG(logged_at) OVER (PARTITION BY source ORDER BY seq) AS prev_at
+  FROM timed WHERE logged_at IS NOT NULL)
+SELECT source, seq AS after_seq, CAST(prev_at AS TIMESTAMP) AS gap_start,
+       CAST(logged_at AS TIMESTAMP) AS gap_end,
+       CAST(floor((epoch_us(logged_at) - epoch_us(prev_at)) / 1e6) AS BIGINT) AS gap_s
+FROM paired WHERE epoch_us(logged_at) - epoch_us(prev_at) > 1800000000
+"""
+
+LOG_DELIVERY_LAG_SQL = f"""
+WITH d AS (
+  SELECT * FROM (SELECT *, {_LOGGED_AT} AS logged_at FROM {_DISTINCT_LINES})
+  WHERE logged_at IS NOT NULL),
+ordered AS (
+  SELECT *, MAX(seq) OVER (PARTITION BY source ORDER BY shipped_at, seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max
+  FROM d)
+SELECT source, COUNT(*) AS lines,
+       MAX(CAST(floor((epoch_us(shipped_at) - epoch_us(logged_at)) / 1000.0) AS BIGINT))
+         AS max_lag_ms,
+       COUNT(*) FILTER (WHERE floor((epoch_us(shipped_at) - epoch_us(logged_at)) / 1000.0)
+                              > 600000) AS late_lines,
+       COUNT(*) FILTER (WHERE seen_max > seq) AS out_of_order
+FROM ordered GROUP BY source
+"""

@@ -266,3 +266,31 @@ ranked AS (
 SELECT product_category, CAST(rank AS INTEGER) AS rank, customer_id, order_count, total_amount
 FROM ranked WHERE rank <= 10
 """
+
+CUSTOMER_SPEND_HISTORY_SQL = """
+WITH per_cycle AS (
+  SELECT customer_id, cycle_id, COUNT(*) AS orders, COALESCE(SUM(amount), 0.0) AS spend
+  FROM shop_orders GROUP BY customer_id, cycle_id)
+SELECT customer_id, cycle_id, orders, spend,
+       SUM(orders) OVER (PARTITION BY customer_id ORDER BY cycle_id) AS running_orders,
+       SUM(spend) OVER (PARTITION BY customer_id ORDER BY cycle_id) AS running_spend
+FROM per_cycle
+"""
+
+LATE_ORDERS_SQL = """
+WITH ranked AS (
+  SELECT cycle_id, source, ordered_at,
+         ROW_NUMBER() OVER (PARTITION BY cycle_id ORDER BY ordered_at) AS pos,
+         COUNT(*) OVER (PARTITION BY cycle_id) AS n
+  FROM shop_orders),
+starts AS (
+  SELECT cycle_id, MAX(CASE WHEN pos = (n + 1) // 2 THEN ordered_at END) AS started
+  FROM ranked GROUP BY cycle_id)
+SELECT o.cycle_id, MAX(o.source) AS source, COUNT(*) AS late_orders,
+       MIN(o.ordered_at) AS earliest_ordered_at,
+       CAST(floor((epoch_us(MIN(s.started)) - epoch_us(MIN(o.ordered_at))) / 1e6) AS BIGINT)
+         AS max_lag_seconds
+FROM shop_orders o JOIN starts s ON o.cycle_id = s.cycle_id
+WHERE epoch_us(s.started) - epoch_us(o.ordered_at) > 3600000000
+GROUP BY o.cycle_id
+"""

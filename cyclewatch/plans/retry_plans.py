@@ -120,3 +120,20 @@ def attempt_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = report.collect()
     features.unpersist()
     return spark.createDataFrame(rows, report.schema)
+
+RECOVERY_TIMES_SQL = """
+WITH a AS (SELECT DISTINCT source, seq, started_at, ok FROM job_attempts),
+g AS (
+  SELECT *, SUM(CASE WHEN ok THEN 1 ELSE 0 END)
+              OVER (PARTITION BY source ORDER BY seq ROWS UNBOUNDED PRECEDING) AS grp
+  FROM a),
+streaks AS (
+  SELECT source, grp, MIN(seq) AS first_seq, arg_min(started_at, seq) AS failed_at,
+         COUNT(*) AS failures
+  FROM g WHERE NOT ok GROUP BY source, grp),
+ends AS (SELECT source, grp - 1 AS grp, started_at AS recovered_at FROM g WHERE ok)
+SELECT s.source, first_seq, failed_at, failures, failures // 5 AS give_ups, recovered_at,
+       CAST(floor((epoch_us(recovered_at) - epoch_us(failed_at)) / 1e6) AS BIGINT)
+         AS recovery_s
+FROM streaks s LEFT JOIN ends e ON s.source = e.source AND s.grp = e.grp
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_same_rows, duckdb_rows, rows
-from cyclewatch.plans import fleet_plans, order_plans, retry_plans
+from cyclewatch.plans import fleet_plans, log_plans, order_plans, retry_plans
 
 CASES = [
     (order_plans.category_analysis, order_plans.CATEGORY_ANALYSIS_SQL),
@@ -16,6 +16,17 @@ CASES = [
     (order_plans.cycle_report_sizes, order_plans.CYCLE_REPORT_SIZES_SQL),
     (order_plans.dedupe_orders, order_plans.DEDUPE_ORDERS_SQL),
     (order_plans.top_customers_by_category, order_plans.TOP_CUSTOMERS_BY_CATEGORY_SQL),
+    (order_plans.customer_spend_history, order_plans.CUSTOMER_SPEND_HISTORY_SQL),
+    (order_plans.late_orders, order_plans.LATE_ORDERS_SQL),
+    (log_plans.flag_log_lines, log_plans.FLAG_LOG_LINES_SQL),
+    (log_plans.app_status, log_plans.APP_STATUS_SQL),
+    (log_plans.restart_counts, log_plans.RESTART_COUNTS_SQL),
+    (log_plans.restart_counts_full_history, log_plans.RESTART_COUNTS_FULL_HISTORY_SQL),
+    (log_plans.log_level_counts, log_plans.LOG_LEVEL_COUNTS_SQL),
+    (log_plans.log_volume_hourly, log_plans.LOG_VOLUME_HOURLY_SQL),
+    (log_plans.log_gaps, log_plans.LOG_GAPS_SQL),
+    (log_plans.log_delivery_lag, log_plans.LOG_DELIVERY_LAG_SQL),
+    (retry_plans.recovery_times, retry_plans.RECOVERY_TIMES_SQL),
     (retry_plans.retry_audit, retry_plans.RETRY_AUDIT_SQL),
     (retry_plans.attempt_summary, retry_plans.ATTEMPT_SUMMARY_SQL),
     (retry_plans.daily_failure_rate, retry_plans.DAILY_FAILURE_RATE_SQL),
