@@ -207,3 +207,32 @@ SELECT source, COUNT(*) AS lines,
        COUNT(*) FILTER (WHERE seen_max > seq) AS out_of_order
 FROM ordered GROUP BY source
 """
+
+# Characters stripped at both ends of a line: Unicode White_Space and the
+# information separators U+001C..U+001F, as Python's str.strip() does.
+EDGE_SPACE_CLASS = (r"[\x{9}-\x{d}\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+DEDUPE_LOG_LINES_SQL = f"""
+SELECT source, seq, line, shipped_at FROM {_DISTINCT_LINES}
+"""
+
+PARSE_LOG_LINES_SQL = f"""
+WITH p AS (SELECT source, seq, line, {_LOGGED_AT} AS logged_at FROM {_DISTINCT_LINES})
+SELECT source, seq, CAST(logged_at AS TIMESTAMP) AS logged_at,
+       CASE WHEN logged_at IS NOT NULL THEN regexp_extract(line, '{_PREFIX}', 1, 's') END
+         AS level,
+       CASE WHEN logged_at IS NOT NULL
+            THEN substr(line, length(regexp_extract(line, '{_PREFIX}', 0, 's')) + 1)
+            ELSE line END AS message
+FROM p
+"""
+
+TAIL_LOG_SQL = f"""
+WITH ranked AS (
+  SELECT source, seq, line, ROW_NUMBER() OVER (PARTITION BY source ORDER BY seq DESC) AS pos
+  FROM {_DISTINCT_LINES})
+SELECT source, CAST(pos AS INTEGER) AS pos, seq,
+       regexp_replace(line, '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g') AS line
+FROM ranked WHERE pos <= 50
+"""

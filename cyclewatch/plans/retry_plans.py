@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import failure_model as fm
+from cyclewatch.plans.log_plans import EDGE_SPACE_CLASS
 from cyclewatch.operators import retries as ops
 from cyclewatch.sources.tables import read_table
 
@@ -137,3 +138,18 @@ SELECT s.source, first_seq, failed_at, failures, failures // 5 AS give_ups, reco
          AS recovery_s
 FROM streaks s LEFT JOIN ends e ON s.source = e.source AND s.grp = e.grp
 """
+
+ATTEMPT_ERROR_COUNTS_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT source, seq, error FROM job_attempts WHERE NOT ok),
+h AS (
+  SELECT source,
+         CASE WHEN error IS NOT NULL THEN regexp_replace(
+           regexp_extract(error, '^[^\\r\\n]*', 0),
+           '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g') END AS error_head,
+         COALESCE(regexp_matches(error, '[\\r\\n]'), false) AS multi
+  FROM f)
+SELECT error_head, COUNT(*) AS failures, COUNT(DISTINCT source) AS sources,
+       COUNT(*) FILTER (WHERE multi) AS with_trace
+FROM h GROUP BY error_head
+"""

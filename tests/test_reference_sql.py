@@ -18,6 +18,9 @@ CASES = [
     (order_plans.top_customers_by_category, order_plans.TOP_CUSTOMERS_BY_CATEGORY_SQL),
     (order_plans.customer_spend_history, order_plans.CUSTOMER_SPEND_HISTORY_SQL),
     (order_plans.late_orders, order_plans.LATE_ORDERS_SQL),
+    (log_plans.dedupe_log_lines, log_plans.DEDUPE_LOG_LINES_SQL),
+    (log_plans.parse_log_lines, log_plans.PARSE_LOG_LINES_SQL),
+    (log_plans.tail_log, log_plans.TAIL_LOG_SQL),
     (log_plans.flag_log_lines, log_plans.FLAG_LOG_LINES_SQL),
     (log_plans.app_status, log_plans.APP_STATUS_SQL),
     (log_plans.restart_counts, log_plans.RESTART_COUNTS_SQL),
@@ -27,6 +30,7 @@ CASES = [
     (log_plans.log_gaps, log_plans.LOG_GAPS_SQL),
     (log_plans.log_delivery_lag, log_plans.LOG_DELIVERY_LAG_SQL),
     (retry_plans.recovery_times, retry_plans.RECOVERY_TIMES_SQL),
+    (retry_plans.attempt_error_counts, retry_plans.ATTEMPT_ERROR_COUNTS_SQL),
     (retry_plans.retry_audit, retry_plans.RETRY_AUDIT_SQL),
     (retry_plans.attempt_summary, retry_plans.ATTEMPT_SUMMARY_SQL),
     (retry_plans.daily_failure_rate, retry_plans.DAILY_FAILURE_RATE_SQL),
