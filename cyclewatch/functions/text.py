@@ -26,7 +26,9 @@ RESTART_KEYWORDS: tuple[str, ...] = (RESTART_WORD, "\U0001f504")
 # Log line layout written by the order job's logger:
 # "yyyy-MM-dd HH:mm:ss,SSS - LEVEL - message".
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
-LOG_LINE_PATTERN = r"(?s)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) - (.*)$"
+# The layout up to the message; the message is whatever follows. Matching only
+# this prefix keeps the cost of parsing independent of the message length.
+LOG_PREFIX_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) - "
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
 # information separators U+001C..U+001F.
@@ -58,7 +60,7 @@ def is_blank(col: Column | str) -> Column:
 
 def log_time_text(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract(c, LOG_LINE_PATTERN, 1)
+    return F.regexp_extract(c, LOG_PREFIX_PATTERN, 1)
 
 
 def parsed_log_time(line: Column | str) -> Column:
@@ -68,7 +70,7 @@ def parsed_log_time(line: Column | str) -> Column:
     calendar time; an impossible date such as Feb 30 makes it malformed.
     """
     c = F.col(line) if isinstance(line, str) else line
-    text = F.regexp_extract(c, LOG_LINE_PATTERN, 1)
+    text = F.regexp_extract(c, LOG_PREFIX_PATTERN, 1)
     ts = F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
     return F.when(text != F.lit(""), ts.cast("timestamp_ntz"))
 
@@ -83,10 +85,11 @@ def log_parts(line: Column | str) -> dict[str, Column]:
     c = F.col(line) if isinstance(line, str) else line
     logged_at = parsed_log_time(c)
     ok = logged_at.isNotNull()
+    prefix = F.regexp_extract(c, LOG_PREFIX_PATTERN, 0)
     return {
         "logged_at": logged_at,
-        "level": F.when(ok, F.regexp_extract(c, LOG_LINE_PATTERN, 2)),
-        "message": F.when(ok, F.regexp_extract(c, LOG_LINE_PATTERN, 3)).otherwise(c),
+        "level": F.when(ok, F.regexp_extract(c, LOG_PREFIX_PATTERN, 2)),
+        "message": F.when(ok, F.substring(c, F.length(prefix) + 1, F.length(c))).otherwise(c),
     }
 
 

@@ -220,19 +220,20 @@ def _timeline(lines: DataFrame, status_lines: int, tail: int,
     running totals, fetched by an equi-join on (source, index).
     """
     flags = keyword_flags("line")
-    distinct = dedupe_log_lines(lines.select(*LINE_KEY, "line"))
-    scanned = ordered_scan(distinct.withColumns(flags), ["source"], ["seq"], index="_i",
+    narrow = lines.select(*LINE_KEY, *[v.alias(k) for k, v in flags.items()],
+                          log_parts("line")["logged_at"].alias("logged_at"))
+    scanned = ordered_scan(keep_one(narrow, LINE_KEY), ["source"], ["seq"], index="_i",
                            sums={"_e": F.col("is_error"), "_s": F.col("is_success"),
                                  "_r": F.col("is_restart")},
                            rows_per_chunk=rows_per_chunk)
-    keep = scanned.select("source", "seq", "line", "_i", "_e", "_s", "_r")
+    keep = scanned.select("source", "seq", "logged_at", "_i", "_e", "_s", "_r")
     w = value_before(keep, ["source"], "_i", status_lines, {"_e": "_e0", "_s": "_s0"})
     w = value_before(w, ["source"], "_i", tail, {"_r": "_r0"})
     zero = F.lit(0)
     err = (F.col("_e") - F.coalesce(F.col("_e0"), zero)) > 0
     ok = (F.col("_s") - F.coalesce(F.col("_s0"), zero)) > 0
     return w.select(
-        "source", "seq", "line", "_i",
+        "source", "seq", "logged_at", "_i",
         health_status(err, ok).alias("status"),
         (F.col("_r") - F.coalesce(F.col("_r0"), zero)).cast("bigint").alias("restart_count"),
         F.least(F.col("_i"), F.lit(tail)).cast("bigint").alias("log_lines"))
@@ -249,12 +250,12 @@ def status_change_events_from_log(lines: DataFrame, status_lines: int = 10, tail
                                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Lines after which a source's log-derived status changed (first line included)."""
     t = _timeline(lines, status_lines, tail, rows_per_chunk)
-    t = t.select("source", "seq", "line", "_i", "status")
+    t = t.select("source", "seq", "logged_at", "_i", "status")
     prev = value_before(t, ["source"], "_i", 1, {"status": "from_status"})
     changed = prev.filter(F.col("from_status").isNull()
                           | (F.col("from_status") != F.col("status")))
     return changed.select("source", "seq", "from_status", F.col("status").alias("to_status"),
-                          log_parts("line")["logged_at"].alias("logged_at"))
+                          "logged_at")
 
 
 def log_gaps(lines: DataFrame, min_gap_s: int = 1800,

@@ -83,3 +83,21 @@ def test_tail_strips_and_numbers_newest_first(spark):
     got = logs.tail_log(_df(spark), n=3).filter("source = 'a'").orderBy("pos").collect()
     assert [(r.pos, r.seq) for r in got] == [(1, 7), (2, 6), (3, 5)]
     assert got[2].line == "2026-03-02 10:00:02,500 - INFO - ✓ cycle COMPLETED"
+
+
+def test_status_timeline_matches_brute_force_with_small_chunks(spark, small):
+    from cyclewatch.sources.tables import read_table
+
+    lines = read_table(spark, small, "app_log_lines")
+    by_source = {}
+    for r in lines.select("source", "seq", "line").distinct().collect():
+        by_source.setdefault(r.source, []).append((r.seq, r.line))
+    want = {}
+    for src, items in by_source.items():
+        items.sort()
+        for i in range(len(items)):
+            upto = [(src, q, line) for q, line in items[:i + 1]]
+            want[(src, items[i][0])] = _brute_status(upto)[src]
+    got = {(r.source, r.seq): (r.status, r.restart_count, r.log_lines)
+           for r in logs.app_status_timeline(lines, rows_per_chunk=97).collect()}
+    assert got == want
