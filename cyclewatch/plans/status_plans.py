@@ -12,6 +12,10 @@ from cyclewatch.sources.tables import (committed_versions, read_table, read_vers
                                        write_split, write_version)
 
 
+# Timestamps in status documents: ISO local date-time with microseconds.
+JSON_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def _probes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "probe_responses")
 
@@ -83,9 +87,11 @@ def status_payload(spark: SparkSession, tables_dir: str, as_of=None,
     as_of = resolve_as_of(spark, tables_dir, as_of)
     out_dir = out_dir or run_dir(spark, "status_payload")
     payload = ops.status_payload(_probes(spark, tables_dir), _lines(spark, tables_dir), as_of)
-    payload.write.mode("overwrite").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") \
-        .json(out_dir)
-    return payload
+    (payload.write.mode("overwrite").option("timestampNTZFormat", JSON_TIME_FORMAT)
+     .json(out_dir))
+    # The documents as written, read back: the plan is not run a second time.
+    return (spark.read.schema(payload.schema).option("timestampNTZFormat", JSON_TIME_FORMAT)
+            .json(out_dir))
 
 
 def dashboard_cards(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -114,7 +120,7 @@ def monitor_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     (ops.status_snapshot(probes, lines, as_of).write.mode("overwrite")
      .parquet(f"{out_dir}/snapshot"))
     (ops.status_payload(probes, lines, as_of).write.mode("overwrite")
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(f"{out_dir}/status"))
+     .option("timestampNTZFormat", JSON_TIME_FORMAT).json(f"{out_dir}/status"))
     return (spark.read.parquet(f"{out_dir}/snapshot")
             .select("source", "component", "status", "last_check", "restart_count"))
 

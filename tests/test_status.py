@@ -60,3 +60,22 @@ def test_latest_status_takes_the_greatest_seq_whole(spark):
         _probes(spark, "worker", WORKER_BODIES))
     got = {r.component: (r.seq, r.status) for r in status.latest_status(probes).collect()}
     assert got == {"master": (11, "healthy"), "worker": (5, "unhealthy")}
+
+
+def test_status_documents_read_back_whole(spark, odd):
+    from collections import Counter
+
+    from cyclewatch.plans import status_plans
+    from cyclewatch.plans.common import resolve_as_of
+    from cyclewatch.sources.tables import read_table
+
+    got = status_plans.status_payload(spark, odd)
+    want = status.status_payload(read_table(spark, odd, "probe_responses"),
+                                 read_table(spark, odd, "app_log_lines"),
+                                 resolve_as_of(spark, odd))
+
+    def norm(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r)
+                       for r in df.collect())
+
+    assert norm(got) == norm(want)
