@@ -61,22 +61,25 @@ def _fs(spark: SparkSession, path: str):
 
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers under ``table_dir`` whose write finished (``_SUCCESS`` present).
+    """Version numbers under ``table_dir`` whose write finished.
 
-    A versioned table keeps each full state in ``version=<n>``; a write that
-    failed midway leaves no marker and is never read.
+    A versioned table keeps each write in ``version=<n>``, and versions are
+    written one after another, each only once the one before it finished. So
+    only the newest folder can be an unfinished write; it counts once its
+    ``_SUCCESS`` marker exists. One listing and one marker check per call.
     """
     fs, root = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    found = sorted(int(st.getPath().getName().split("=", 1)[1])
+                   for st in fs.listStatus(root)
+                   if st.isDirectory() and st.getPath().getName().startswith("version="))
+    if found:
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{table_dir.rstrip('/')}/version={found[-1]}/_SUCCESS")
+        if not fs.exists(marker):
+            found.pop()
+    return found
 
 
 def read_version(spark: SparkSession, table_dir: str, schema: StructType,
