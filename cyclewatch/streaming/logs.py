@@ -11,8 +11,7 @@ from cyclewatch.functions.text import keyword_flags
 from cyclewatch.operators.dedupe import keep_one
 from cyclewatch.operators.logs import LINE_KEY, log_volume_hourly, newest_lines, status_of_tail
 from cyclewatch.schemas import TABLES
-from cyclewatch.streaming.tables import (insert_unseen, read_appended, read_snapshot,
-                                         run_to_end, write_batch)
+from cyclewatch.streaming.tables import read_appended, read_snapshot, run_to_end, write_batch
 
 LINES = TABLES["app_log_lines"]
 HOURLY = StructType([
@@ -29,17 +28,20 @@ STATUS = StructType([
 
 
 def ingest_log_stream(stream: DataFrame, out_dir: str) -> str:
-    """Merge streamed lines into the keyed log table ``<out_dir>/lines``.
+    """Append each streamed (source, seq) to the log table ``<out_dir>/lines`` once.
 
-    Each (source, seq) is inserted once, however late or often it comes.
-    Existing keys are looked up within each source's seq range in the batch.
+    Spark's streaming deduplication keeps the keys seen so far in the state
+    store (one small entry per line, nothing that grows per key), so a batch
+    checks only its own keys, however large the table is; lines are never
+    dropped for arriving late. Batch ``n`` writes ``version=n``, so a replay
+    rewrites the same rows.
     """
     table = f"{out_dir}/lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_unseen(batch, table, LINE_KEY, batch_id, LINES, range_col="seq")
+        write_batch(batch.select(*LINES.fieldNames()), table, batch_id)
 
-    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream.dropDuplicates(LINE_KEY), handle, f"{out_dir}/_checkpoint")
     return table
 
 
@@ -50,17 +52,16 @@ def read_log_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_log_volume_hourly(stream: DataFrame, out_dir: str) -> str:
     """Hourly line and keyword counts per source, by logged time, lateness no object.
 
-    Each batch first merges its lines into the keyed log table, so only
-    lines never seen before are counted; their hourly counts are appended as
-    the batch's delta. The current table is the sum of all deltas.
+    Streaming deduplication on (source, seq) passes each line once; each
+    batch's hourly counts of its new lines are appended as the batch's delta,
+    and the current table is the sum of all deltas.
     """
-    lines, deltas = f"{out_dir}/lines", f"{out_dir}/hourly_deltas"
+    deltas = f"{out_dir}/hourly_deltas"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = insert_unseen(batch, lines, LINE_KEY, batch_id, LINES, range_col="seq")
-        write_batch(log_volume_hourly(added), deltas, batch_id)
+        write_batch(log_volume_hourly(batch), deltas, batch_id)
 
-    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream.dropDuplicates(LINE_KEY), handle, f"{out_dir}/_checkpoint")
     return deltas
 
 
