@@ -35,9 +35,15 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Split each distinct line into logged_at, level and message."""
+    """Split each distinct line into logged_at, level and message.
+
+    Repeats are removed first: the parts are as wide as the line, so this
+    shuffles no more, and the parsing then runs spread over the shuffle's
+    partitions rather than in the tasks that happen to read the input.
+    """
     parts = log_parts("line")
-    return keep_one(lines.select(*LINE_KEY, *[v.alias(k) for k, v in parts.items()]), LINE_KEY)
+    distinct = keep_one(lines.select(*LINE_KEY, "line"), LINE_KEY)
+    return distinct.select(*LINE_KEY, *[v.alias(k) for k, v in parts.items()])
 
 
 def flag_log_lines(lines: DataFrame,
