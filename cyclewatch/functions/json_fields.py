@@ -86,7 +86,7 @@ def whole_number(f: Column | str, kind: Column | str) -> Column:
     text = F.try_variant_get(f, "$", "string")
     return (F.when(kind == "absent", F.lit(0).cast("bigint"))
             .when(kind == "integer", F.try_variant_get(f, "$", "bigint"))
-            .when((kind == "string") & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")))
+            .when((kind == "string") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")))
 
 
 def with_probe_fields(probes: DataFrame, keys: Iterable[str]) -> DataFrame:

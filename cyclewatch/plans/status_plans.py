@@ -146,3 +146,128 @@ def merge_latest_status(spark: SparkSession, table_dir: str, incoming: DataFrame
 def read_current_status(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest committed version of a current-status table."""
     return read_version(spark, table_dir, STATUS_RECORD)
+
+
+# Reference SQL over views named after the input tables, using DuckDB's JSON
+# functions. A body counts only when it is one valid JSON object.
+
+def _records_sql(component: str, columns: str) -> str:
+    return f"""
+WITH p AS (
+  SELECT DISTINCT source, seq, checked_at, http_status, body
+  FROM probe_responses WHERE component = '{component}'),
+j AS (
+  SELECT *, COALESCE(http_status = 200 AND CASE WHEN json_valid(body)
+                     THEN json_type(body) = 'OBJECT' END, false) AS obj
+  FROM p),
+o AS (SELECT source, seq, body FROM j WHERE obj),
+f AS (SELECT source, seq, {columns} FROM o)
+SELECT * FROM j LEFT JOIN f USING (source, seq)
+"""
+
+
+def _length(key: str) -> str:
+    t = f"json_type(body, '$.{key}')"
+    return f"""CASE WHEN {t} IS NULL THEN 0
+            WHEN {t} = 'ARRAY' THEN json_array_length(body, '$.{key}')
+            WHEN {t} = 'OBJECT' THEN len(json_keys(body, '$.{key}'))
+            WHEN {t} = 'VARCHAR' THEN length(json_extract_string(body, '$.{key}')) END"""
+
+
+def _whole(key: str) -> str:
+    t = f"json_type(body, '$.{key}')"
+    text = f"json_extract_string(body, '$.{key}')"
+    return f"""CASE WHEN {t} IS NULL THEN 0
+            WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({text} AS BIGINT)
+            WHEN {t} = 'VARCHAR' AND regexp_matches({text}, '^-?[0-9]+$')
+              THEN TRY_CAST({text} AS BIGINT) END"""
+
+
+MASTER_STATUS_SQL = f"""
+WITH r AS ({_records_sql("master", f"{_length('workers')} AS w, {_length('activeapps')} AS a, "
+                                   f"{_length('completedapps')} AS c")}),
+h AS (SELECT *, obj AND w IS NOT NULL AND a IS NOT NULL AND c IS NOT NULL AS healthy FROM r)
+SELECT source, seq, CASE WHEN healthy THEN 'healthy' ELSE 'unhealthy' END AS status,
+       checked_at AS last_check,
+       CAST(CASE WHEN healthy THEN w END AS BIGINT) AS workers,
+       CAST(CASE WHEN healthy THEN a END AS BIGINT) AS running_apps,
+       CAST(CASE WHEN healthy THEN c END AS BIGINT) AS completed_apps
+FROM h
+"""
+
+WORKER_STATUS_SQL = f"""
+WITH r AS ({_records_sql("worker", f"{_whole('cores')} AS cores, {_whole('memory')} AS memory, "
+                                   f"{_whole('coresused')} AS cores_used, "
+                                   f"{_whole('memoryused')} AS memory_used")})
+SELECT source, seq, CASE WHEN obj THEN 'healthy' ELSE 'unhealthy' END AS status,
+       checked_at AS last_check,
+       CASE WHEN obj THEN cores END AS cores, CASE WHEN obj THEN memory END AS memory,
+       CASE WHEN obj THEN cores_used END AS cores_used,
+       CASE WHEN obj THEN memory_used END AS memory_used
+FROM r
+"""
+
+_RECORDS_SQL = f"""
+  SELECT source, 'master' AS component, seq, status, last_check, workers, running_apps,
+         completed_apps, NULL::BIGINT AS cores, NULL::BIGINT AS memory,
+         NULL::BIGINT AS cores_used, NULL::BIGINT AS memory_used
+  FROM ({MASTER_STATUS_SQL})
+  UNION ALL
+  SELECT source, 'worker', seq, status, last_check, NULL, NULL, NULL, cores, memory,
+         cores_used, memory_used
+  FROM ({WORKER_STATUS_SQL})
+"""
+
+LATEST_STATUS_SQL = f"""
+WITH r AS ({_RECORDS_SQL})
+SELECT source, component, seq, status, last_check, workers, running_apps, completed_apps,
+       cores, memory, cores_used, memory_used
+FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY source, component ORDER BY seq DESC) AS k
+      FROM r)
+WHERE k = 1
+"""
+
+PROBE_STATUS_CHANGES_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+p AS (
+  SELECT source, component, seq, status, last_check,
+         LAG(seq) OVER (PARTITION BY source, component ORDER BY seq) AS previous_seq,
+         LAG(status) OVER (PARTITION BY source, component ORDER BY seq) AS from_status
+  FROM r)
+SELECT source, component, seq, previous_seq, from_status, status AS to_status,
+       last_check AS changed_at
+FROM p WHERE from_status IS NOT NULL AND from_status <> status
+"""
+
+HEALTH_INTERVALS_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+c AS (
+  SELECT *, CASE WHEN LAG(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS change
+  FROM r WINDOW w AS (PARTITION BY source, component ORDER BY seq)),
+g AS (
+  SELECT *, SUM(change) OVER (PARTITION BY source, component ORDER BY seq
+                              ROWS UNBOUNDED PRECEDING) AS run
+  FROM c),
+i AS (
+  SELECT source, component, run, MIN(seq) AS start_seq, arg_min(status, seq) AS status,
+         arg_min(last_check, seq) AS started_at, arg_max(last_check, seq) AS last_seen,
+         COUNT(*) AS probes
+  FROM g GROUP BY source, component, run)
+SELECT a.source, a.component, a.start_seq, a.status, a.started_at, a.last_seen,
+       b.started_at AS ended_at,
+       CAST(floor((epoch_us(b.started_at) - epoch_us(a.started_at)) / 1e6) AS BIGINT)
+         AS duration_s,
+       a.probes
+FROM i a LEFT JOIN i b
+  ON a.source = b.source AND a.component = b.component AND b.run = a.run + 1
+"""
+
+WORKER_USAGE_HOURLY_SQL = f"""
+WITH r AS ({WORKER_STATUS_SQL})
+SELECT source, CAST(date_trunc('hour', last_check) AS TIMESTAMP) AS hour,
+       COUNT(*) AS probes, MAX(cores_used) AS max_cores_used,
+       MAX(memory_used) AS max_memory_used,
+       AVG(CASE WHEN cores > 0 AND cores_used IS NOT NULL THEN cores_used / cores END)
+         AS avg_core_share
+FROM r WHERE status = 'healthy' GROUP BY source, hour
+"""

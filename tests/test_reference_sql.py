@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_same_rows, duckdb_rows, rows
-from cyclewatch.plans import fleet_plans, log_plans, order_plans, retry_plans
+from cyclewatch.plans import fleet_plans, log_plans, order_plans, retry_plans, status_plans
 
 CASES = [
     (order_plans.category_analysis, order_plans.CATEGORY_ANALYSIS_SQL),
@@ -31,6 +31,12 @@ CASES = [
     (log_plans.log_delivery_lag, log_plans.LOG_DELIVERY_LAG_SQL),
     (retry_plans.recovery_times, retry_plans.RECOVERY_TIMES_SQL),
     (retry_plans.attempt_error_counts, retry_plans.ATTEMPT_ERROR_COUNTS_SQL),
+    (status_plans.master_status, status_plans.MASTER_STATUS_SQL),
+    (status_plans.worker_status, status_plans.WORKER_STATUS_SQL),
+    (status_plans.latest_status, status_plans.LATEST_STATUS_SQL),
+    (status_plans.probe_status_changes, status_plans.PROBE_STATUS_CHANGES_SQL),
+    (status_plans.health_intervals, status_plans.HEALTH_INTERVALS_SQL),
+    (status_plans.worker_usage_hourly, status_plans.WORKER_USAGE_HOURLY_SQL),
     (retry_plans.retry_audit, retry_plans.RETRY_AUDIT_SQL),
     (retry_plans.attempt_summary, retry_plans.ATTEMPT_SUMMARY_SQL),
     (retry_plans.daily_failure_rate, retry_plans.DAILY_FAILURE_RATE_SQL),
