@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.text import ERROR_KEYWORDS, contains_any, log_parts
+from cyclewatch.functions.text import ERROR_KEYWORDS, contains_any, log_parts, strip_ws
 from cyclewatch.operators.dedupe import keep_one
 from cyclewatch.operators.logs import restart_counts_full_history
 from cyclewatch.operators.retries import attempt_summary, retry_audit
@@ -51,7 +51,8 @@ def silent_sources(fleet: DataFrame, lines: DataFrame, probes: DataFrame,
 
 
 def normalized_environment(col: str = "environment"):
-    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
+    """The environment trimmed of white space at both ends and lower-cased."""
+    return F.lower(strip_ws(col))
 
 
 def _per_source_snapshot(snapshot: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def source_overview(fleet: DataFrame, snapshot: DataFrame, attempts: DataFrame,
             .join(summary, "source", "left")
             .join(cycles, "source", "left")
             .select("source", normalized_environment().alias("environment"),
-                    F.regexp_replace("team", r"(?U)^\s+|\s+$", "").alias("team"),
+                    strip_ws("team").alias("team"),
                     F.coalesce("master_status", unknown).alias("master_status"),
                     F.coalesce("worker_status", unknown).alias("worker_status"),
                     F.coalesce("app_status", unknown).alias("app_status"),

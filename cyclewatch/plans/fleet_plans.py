@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import fleet as ops
-from cyclewatch.plans.status_plans import status_snapshot
+from cyclewatch.plans.log_plans import (APP_STATUS_SQL, EDGE_SPACE_CLASS,
+                                       RESTART_COUNTS_FULL_HISTORY_SQL)
+from cyclewatch.plans.retry_plans import RETRY_AUDIT_SQL
+from cyclewatch.plans.status_plans import (LATEST_STATUS_SQL, MASTER_STATUS_SQL,
+                                          WORKER_STATUS_SQL, status_snapshot)
 from cyclewatch.sources.tables import read_table
 
 
@@ -83,3 +87,59 @@ WHERE NOT EXISTS (SELECT 1 FROM app_log_lines x WHERE x.source = f.source)
   AND NOT EXISTS (SELECT 1 FROM job_attempts x WHERE x.source = f.source)
   AND NOT EXISTS (SELECT 1 FROM shop_orders x WHERE x.source = f.source)
 """
+
+STATUS_AT_ATTEMPT_SQL = f"""
+WITH a AS (SELECT DISTINCT source, seq, started_at, ok FROM job_attempts),
+m AS (SELECT source, seq, status, last_check FROM ({MASTER_STATUS_SQL})),
+w AS (SELECT source, seq, status, last_check FROM ({WORKER_STATUS_SQL})),
+am AS (
+  SELECT a.source, a.seq, m.status, m.last_check,
+         ROW_NUMBER() OVER (PARTITION BY a.source, a.seq
+                            ORDER BY m.last_check DESC, m.seq DESC) AS k
+  FROM a JOIN m ON m.source = a.source AND m.last_check <= a.started_at),
+aw AS (
+  SELECT a.source, a.seq, w.status, w.last_check,
+         ROW_NUMBER() OVER (PARTITION BY a.source, a.seq
+                            ORDER BY w.last_check DESC, w.seq DESC) AS k
+  FROM a JOIN w ON w.source = a.source AND w.last_check <= a.started_at)
+SELECT a.source, a.seq, a.started_at, a.ok, am.status AS master_status,
+       am.last_check AS master_checked_at, aw.status AS worker_status,
+       aw.last_check AS worker_checked_at
+FROM a
+LEFT JOIN am ON am.source = a.source AND am.seq = a.seq AND am.k = 1
+LEFT JOIN aw ON aw.source = a.source AND aw.seq = a.seq AND aw.k = 1
+"""
+
+RESTART_COUNT_CHECK_SQL = f"""
+WITH l AS ({RESTART_COUNTS_FULL_HISTORY_SQL}),
+r AS (
+  SELECT source, COUNT(*) FILTER (WHERE NOT ok AND NOT gave_up) AS attempt_restarts
+  FROM ({RETRY_AUDIT_SQL}) GROUP BY source),
+s AS (SELECT source FROM l UNION SELECT source FROM r)
+SELECT s.source, COALESCE(l.marker_lines, 0) AS log_marker_lines,
+       COALESCE(l.word_lines, 0) AS log_word_lines,
+       COALESCE(r.attempt_restarts, 0) AS attempt_restarts,
+       COALESCE(l.word_lines, 0) - COALESCE(r.attempt_restarts, 0) AS difference
+FROM s LEFT JOIN l ON l.source = s.source LEFT JOIN r ON r.source = s.source
+"""
+
+ENVIRONMENT_HEALTH_SUMMARY_SQL = f"""
+WITH f AS (
+  SELECT source, lower(regexp_replace(environment,
+           '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g')) AS environment
+  FROM fleet_sources),
+latest AS ({LATEST_STATUS_SQL}),
+apps AS ({APP_STATUS_SQL}),
+slots AS (
+  SELECT f.source, f.environment, c.component
+  FROM f, (VALUES ('master'), ('worker'), ('app')) c(component)),
+st AS (
+  SELECT s.environment, s.component,
+         COALESCE(CASE WHEN s.component = 'app' THEN a.status ELSE l.status END, 'unknown')
+           AS status
+  FROM slots s
+  LEFT JOIN latest l ON l.source = s.source AND l.component = s.component
+  LEFT JOIN apps a ON a.source = s.source)
+SELECT environment, component, status, COUNT(*) AS sources
+FROM st GROUP BY environment, component, status
+"""

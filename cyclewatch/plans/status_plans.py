@@ -271,3 +271,15 @@ SELECT source, CAST(date_trunc('hour', last_check) AS TIMESTAMP) AS hour,
          AS avg_core_share
 FROM r WHERE status = 'healthy' GROUP BY source, hour
 """
+
+PROBE_AVAILABILITY_SQL = f"""
+WITH r AS ({_RECORDS_SQL}),
+codes AS (SELECT DISTINCT source, seq, http_status FROM probe_responses)
+SELECT r.source, component, COUNT(*) AS probes,
+       COUNT(*) FILTER (WHERE http_status IS NULL) AS no_response,
+       COUNT(*) FILTER (WHERE status = 'healthy') AS healthy,
+       COUNT(*) FILTER (WHERE status = 'healthy') / COUNT(*) AS healthy_share,
+       MIN(last_check) AS first_check, MAX(last_check) AS last_check
+FROM r JOIN codes ON r.source = codes.source AND r.seq = codes.seq
+GROUP BY r.source, component
+"""

@@ -43,6 +43,10 @@ CASES = [
     (retry_plans.attempt_duration_stats, retry_plans.ATTEMPT_DURATION_STATS_SQL),
     (fleet_plans.unregistered_sources, fleet_plans.UNREGISTERED_SOURCES_SQL),
     (fleet_plans.silent_sources, fleet_plans.SILENT_SOURCES_SQL),
+    (fleet_plans.status_at_attempt, fleet_plans.STATUS_AT_ATTEMPT_SQL),
+    (fleet_plans.restart_count_check, fleet_plans.RESTART_COUNT_CHECK_SQL),
+    (fleet_plans.environment_health_summary, fleet_plans.ENVIRONMENT_HEALTH_SUMMARY_SQL),
+    (status_plans.probe_availability, status_plans.PROBE_AVAILABILITY_SQL),
 ]
 
 
