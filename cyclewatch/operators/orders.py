@@ -112,9 +112,9 @@ def validate_orders(orders: DataFrame, categories=CATEGORIES,
                     low: float = 10.0, high: float = 500.0) -> DataFrame:
     """Every row with ``valid`` and the first failed check as ``reason``."""
     amount = F.col("amount")
-    reason = (F.when(~F.coalesce(F.col("order_id").rlike(r"^ORD_[0-9]{4}$"), F.lit(False)),
+    reason = (F.when(~F.coalesce(F.col("order_id").rlike(r"^ORD_[0-9]{4}\z"), F.lit(False)),
                      F.lit("order_id"))
-              .when(~F.coalesce(F.col("customer_id").rlike(r"^CUST_[0-9]{3,}$"), F.lit(False)),
+              .when(~F.coalesce(F.col("customer_id").rlike(r"^CUST_[0-9]{3,}\z"), F.lit(False)),
                     F.lit("customer_id"))
               .when(~F.coalesce(F.col("product_category").isin(*categories), F.lit(False)),
                     F.lit("product_category"))

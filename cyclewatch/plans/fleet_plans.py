@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.operators import fleet as ops
 from cyclewatch.plans.log_plans import (APP_STATUS_SQL, EDGE_SPACE_CLASS,
                                        RESTART_COUNTS_FULL_HISTORY_SQL)
-from cyclewatch.plans.retry_plans import RETRY_AUDIT_SQL
+from cyclewatch.plans.log_plans import FLAG_LOG_LINES_SQL, PARSE_LOG_LINES_SQL
+from cyclewatch.plans.retry_plans import ATTEMPT_SUMMARY_SQL, RETRY_AUDIT_SQL
 from cyclewatch.plans.status_plans import (LATEST_STATUS_SQL, MASTER_STATUS_SQL,
-                                          WORKER_STATUS_SQL, status_snapshot)
+                                          STATUS_SNAPSHOT_SQL, WORKER_STATUS_SQL,
+                                          status_snapshot)
 from cyclewatch.sources.tables import read_table
 
 
@@ -143,3 +145,65 @@ st AS (
 SELECT environment, component, status, COUNT(*) AS sources
 FROM st GROUP BY environment, component, status
 """
+
+SOURCE_OVERVIEW_SQL = f"""
+WITH snap AS ({STATUS_SNAPSHOT_SQL}),
+per AS (
+  SELECT source, MAX(status) FILTER (WHERE component = 'master') AS master_status,
+         MAX(status) FILTER (WHERE component = 'worker') AS worker_status,
+         MAX(status) FILTER (WHERE component = 'app') AS app_status,
+         MAX(restart_count) FILTER (WHERE component = 'app') AS restart_count
+  FROM snap GROUP BY source),
+summary AS (SELECT source, attempts, failures, give_ups FROM ({ATTEMPT_SUMMARY_SQL})),
+cyc AS (SELECT source, COUNT(DISTINCT cycle_id) AS cycles FROM shop_orders GROUP BY source)
+SELECT f.source,
+       lower(regexp_replace(f.environment, '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '',
+                            'g')) AS environment,
+       regexp_replace(f.team, '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g') AS team,
+       COALESCE(master_status, 'unknown') AS master_status,
+       COALESCE(worker_status, 'unknown') AS worker_status,
+       COALESCE(app_status, 'unknown') AS app_status,
+       COALESCE(restart_count, 0) AS restart_count, COALESCE(attempts, 0) AS attempts,
+       COALESCE(failures, 0) AS failures, COALESCE(give_ups, 0) AS give_ups,
+       COALESCE(cycles, 0) AS cycles
+FROM fleet_sources f
+LEFT JOIN per ON per.source = f.source
+LEFT JOIN summary ON summary.source = f.source
+LEFT JOIN cyc ON cyc.source = f.source
+"""
+
+DAILY_SOURCE_REPORT_SQL = f"""
+WITH audit AS ({RETRY_AUDIT_SQL}),
+starts AS (SELECT DISTINCT source, seq, started_at FROM job_attempts),
+att AS (
+  SELECT a.source, CAST(s.started_at AS DATE) AS day, COUNT(*) AS attempts,
+         COUNT(*) FILTER (WHERE NOT a.ok) AS failures,
+         COUNT(*) FILTER (WHERE a.gave_up) AS give_ups
+  FROM audit a JOIN starts s ON s.source = a.source AND s.seq = a.seq GROUP BY ALL),
+probes AS (
+  SELECT source, CAST(last_check AS DATE) AS day, COUNT(*) AS unhealthy_probes
+  FROM (SELECT source, status, last_check FROM ({MASTER_STATUS_SQL})
+        UNION ALL SELECT source, status, last_check FROM ({WORKER_STATUS_SQL}))
+  WHERE status = 'unhealthy' GROUP BY ALL),
+errs AS (
+  SELECT p.source, CAST(p.logged_at AS DATE) AS day, COUNT(*) AS error_lines
+  FROM ({PARSE_LOG_LINES_SQL}) p
+  JOIN ({FLAG_LOG_LINES_SQL}) f ON f.source = p.source AND f.seq = p.seq
+  WHERE p.logged_at IS NOT NULL AND f.is_error GROUP BY ALL),
+cyc AS (
+  SELECT source, day, COUNT(*) AS cycles, SUM(n) AS orders
+  FROM (SELECT cycle_id, MAX(source) AS source, CAST(MAX(ordered_at) AS DATE) AS day,
+               COUNT(*) AS n
+        FROM (SELECT DISTINCT * FROM shop_orders) GROUP BY cycle_id)
+  GROUP BY ALL),
+keys AS (
+  SELECT source, day FROM att UNION SELECT source, day FROM probes
+  UNION SELECT source, day FROM errs UNION SELECT source, day FROM cyc)
+SELECT k.source, k.day, COALESCE(attempts, 0) AS attempts, COALESCE(failures, 0) AS failures,
+       COALESCE(give_ups, 0) AS give_ups, COALESCE(unhealthy_probes, 0) AS unhealthy_probes,
+       COALESCE(error_lines, 0) AS error_lines, COALESCE(cycles, 0) AS cycles,
+       CAST(COALESCE(orders, 0) AS BIGINT) AS orders
+FROM keys k
+LEFT JOIN att USING (source, day) LEFT JOIN probes USING (source, day)
+LEFT JOIN errs USING (source, day) LEFT JOIN cyc USING (source, day)
+"""

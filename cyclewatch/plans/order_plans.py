@@ -294,3 +294,18 @@ FROM shop_orders o JOIN starts s ON o.cycle_id = s.cycle_id
 WHERE epoch_us(s.started) - epoch_us(o.ordered_at) > 3600000000
 GROUP BY o.cycle_id
 """
+
+VALIDATE_ORDERS_SQL = """
+WITH r AS (
+  SELECT *, CASE
+    WHEN NOT COALESCE(regexp_full_match(order_id, 'ORD_[0-9]{4}'), false) THEN 'order_id'
+    WHEN NOT COALESCE(regexp_full_match(customer_id, 'CUST_[0-9]{3,}'), false)
+      THEN 'customer_id'
+    WHEN NOT COALESCE(product_category IN ('Electronics', 'Clothing', 'Books', 'Home'), false)
+      THEN 'product_category'
+    WHEN amount IS NULL OR amount < 10.0 OR amount > 500.0 THEN 'amount' END AS reason
+  FROM shop_orders)
+SELECT cycle_id, order_id, customer_id, product_category, amount, reason IS NULL AS valid,
+       reason
+FROM r
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import status as ops
 from cyclewatch.plans.common import resolve_as_of
+from cyclewatch.plans.log_plans import APP_STATUS_SQL
 from cyclewatch.session import run_dir
 from cyclewatch.schemas import STATUS_RECORD
 from cyclewatch.sources.tables import (committed_versions, read_table, read_version,
@@ -283,3 +284,37 @@ SELECT r.source, component, COUNT(*) AS probes,
 FROM r JOIN codes ON r.source = codes.source AND r.seq = codes.seq
 GROUP BY r.source, component
 """
+
+# The snapshot is taken at the last input time, the default of the plans.
+STATUS_SNAPSHOT_SQL = f"""
+WITH as_of AS (
+  SELECT MAX(t) AS t FROM (SELECT MAX(checked_at) AS t FROM probe_responses
+                           UNION ALL SELECT MAX(shipped_at) FROM app_log_lines)),
+src AS (SELECT source FROM probe_responses UNION SELECT source FROM app_log_lines),
+slots AS (
+  SELECT src.source, c.component
+  FROM src, (VALUES ('master'), ('worker'), ('app')) c(component)),
+latest AS ({LATEST_STATUS_SQL}),
+apps AS ({APP_STATUS_SQL}),
+j AS (
+  SELECT s.source, s.component, l.*, a.status AS app_status, a.restart_count AS app_restarts,
+         a.log_lines AS app_lines,
+         CASE WHEN s.component = 'app' THEN COALESCE(a.status, 'unknown')
+              ELSE COALESCE(l.status, 'unknown') END AS final_status
+  FROM slots s
+  LEFT JOIN latest l ON l.source = s.source AND l.component = s.component
+  LEFT JOIN apps a ON a.source = s.source AND s.component = 'app')
+SELECT j.source, j.component, final_status AS status, upper(final_status) AS status_label,
+       CASE WHEN j.component = 'app'
+            THEN CASE WHEN app_status IS NOT NULL THEN (SELECT t FROM as_of) END
+            ELSE last_check END AS last_check,
+       workers, running_apps, completed_apps, cores, memory, cores_used, memory_used,
+       CASE WHEN j.component = 'app' THEN COALESCE(app_restarts, 0) END AS restart_count,
+       CASE WHEN j.component = 'app' THEN app_lines END AS log_lines
+FROM j
+"""
+
+FLEET_HEALTH_COUNTS_SQL = f"""
+SELECT component, status, COUNT(DISTINCT source) AS sources
+FROM ({STATUS_SNAPSHOT_SQL}) GROUP BY component, status
+"""

@@ -47,6 +47,11 @@ CASES = [
     (fleet_plans.restart_count_check, fleet_plans.RESTART_COUNT_CHECK_SQL),
     (fleet_plans.environment_health_summary, fleet_plans.ENVIRONMENT_HEALTH_SUMMARY_SQL),
     (status_plans.probe_availability, status_plans.PROBE_AVAILABILITY_SQL),
+    (status_plans.status_snapshot, status_plans.STATUS_SNAPSHOT_SQL),
+    (status_plans.fleet_health_counts, status_plans.FLEET_HEALTH_COUNTS_SQL),
+    (fleet_plans.source_overview, fleet_plans.SOURCE_OVERVIEW_SQL),
+    (fleet_plans.daily_source_report, fleet_plans.DAILY_SOURCE_REPORT_SQL),
+    (order_plans.validate_orders, order_plans.VALIDATE_ORDERS_SQL),
 ]
 
 
