@@ -236,3 +236,44 @@ SELECT source, CAST(pos AS INTEGER) AS pos, seq,
        regexp_replace(line, '^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g') AS line
 FROM ranked WHERE pos <= 50
 """
+
+_TRIM_EDGES = f"'^{EDGE_SPACE_CLASS}+|{EDGE_SPACE_CLASS}+$', '', 'g'"
+
+TOP_ERROR_MESSAGES_SQL = f"""
+WITH p AS ({PARSE_LOG_LINES_SQL}),
+m AS (
+  SELECT regexp_replace(message, {_TRIM_EDGES}) AS message, COUNT(*) AS lines,
+         COUNT(DISTINCT source) AS sources
+  FROM p WHERE level IN ('ERROR', 'CRITICAL') GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY lines DESC, message) AS INTEGER) AS rank,
+       message, lines, sources
+FROM m ORDER BY lines DESC, message LIMIT 20
+"""
+
+UNPARSED_LOG_LINES_SQL = f"""
+SELECT source, seq,
+       CASE WHEN regexp_replace(message, {_TRIM_EDGES}) = '' THEN 'blank'
+            WHEN starts_with(message, ' ') OR starts_with(message, chr(9))
+                 OR starts_with(message, 'Traceback') THEN 'continuation'
+            ELSE 'other' END AS kind,
+       message AS line
+FROM ({PARSE_LOG_LINES_SQL}) WHERE logged_at IS NULL
+"""
+
+ASSEMBLE_LOG_RECORDS_SQL = f"""
+WITH p AS ({PARSE_LOG_LINES_SQL}),
+d AS (
+  SELECT l.source, l.seq, l.line, p.logged_at IS NOT NULL AS head,
+         regexp_replace(l.line, {_TRIM_EDGES}) = '' AS blank
+  FROM {_DISTINCT_LINES} l JOIN p ON p.source = l.source AND p.seq = l.seq),
+o AS (
+  SELECT *, MAX(CASE WHEN head THEN seq END)
+              OVER (PARTITION BY source ORDER BY seq ROWS UNBOUNDED PRECEDING) AS rec
+  FROM d),
+r AS (
+  SELECT source, rec, CAST(COUNT(*) FILTER (WHERE NOT head) AS INTEGER) AS extra_lines,
+         string_agg(line, chr(10) ORDER BY seq) AS text
+  FROM o WHERE rec IS NOT NULL AND (head OR NOT blank) GROUP BY source, rec)
+SELECT r.source, r.rec AS seq, p.logged_at, p.level, p.message, r.extra_lines, r.text
+FROM r JOIN p ON p.source = r.source AND p.seq = r.rec
+"""

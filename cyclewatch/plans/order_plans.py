@@ -309,3 +309,11 @@ SELECT cycle_id, order_id, customer_id, product_category, amount, reason IS NULL
        reason
 FROM r
 """
+
+CONFORM_ORDERS_SQL = """
+SELECT CASE WHEN o_orderkey IS NOT NULL THEN printf('ORD_%04d', o_orderkey) END AS order_id,
+       CASE WHEN o_custkey IS NOT NULL THEN printf('CUST_%03d', o_custkey) END AS customer_id,
+       o_orderpriority AS product_category, round_even(o_totalprice, 2) AS amount,
+       CAST(o_orderdate AS TIMESTAMP) AS timestamp
+FROM orders
+"""

@@ -318,3 +318,15 @@ FLEET_HEALTH_COUNTS_SQL = f"""
 SELECT component, status, COUNT(DISTINCT source) AS sources
 FROM ({STATUS_SNAPSHOT_SQL}) GROUP BY component, status
 """
+
+DASHBOARD_CARDS_SQL = f"""
+SELECT source, component, status_label, last_check,
+       CASE WHEN component = 'worker' AND cores IS NOT NULL AND cores_used IS NOT NULL
+            THEN cores_used || '/' || cores END AS cores_label,
+       CASE WHEN component = 'worker' AND memory IS NOT NULL AND memory_used IS NOT NULL
+            THEN memory_used || 'MB/' || memory || 'MB' END AS memory_label,
+       CASE WHEN component = 'master' THEN workers END AS workers,
+       CASE WHEN component = 'master' THEN running_apps END AS running_apps,
+       CASE WHEN component = 'app' THEN restart_count END AS restart_count
+FROM ({STATUS_SNAPSHOT_SQL})
+"""

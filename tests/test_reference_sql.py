@@ -52,6 +52,11 @@ CASES = [
     (fleet_plans.source_overview, fleet_plans.SOURCE_OVERVIEW_SQL),
     (fleet_plans.daily_source_report, fleet_plans.DAILY_SOURCE_REPORT_SQL),
     (order_plans.validate_orders, order_plans.VALIDATE_ORDERS_SQL),
+    (order_plans.conform_orders, order_plans.CONFORM_ORDERS_SQL),
+    (log_plans.top_error_messages, log_plans.TOP_ERROR_MESSAGES_SQL),
+    (log_plans.unparsed_log_lines, log_plans.UNPARSED_LOG_LINES_SQL),
+    (log_plans.assemble_log_records, log_plans.ASSEMBLE_LOG_RECORDS_SQL),
+    (status_plans.dashboard_cards, status_plans.DASHBOARD_CARDS_SQL),
 ]
 
 
