@@ -313,27 +313,39 @@ def approx_error_sources_hourly(lines: DataFrame, rsd: float = 0.01) -> DataFram
                  F.approx_count_distinct("source", rsd).cast("bigint").alias("sources")))
 
 
-def log_anomaly_scores(lines: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """Score each source-hour's volume and error share against the source's hours.
-
-    Per source, the mean and standard deviation of hourly line counts and of
-    hourly error shares are taken over all hours the source logged in; each
-    hour's z-scores are compared with ``threshold``. Hours of sources with a
-    single logged hour, or no spread, score 0.
+def log_anomaly_scores(lines: DataFrame, threshold: float = 3.0, min_history: int = 24,
+                       rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+    """Score each source-hour's volume and error share against the source's earlier hours.
+
+    For every logged hour, the mean and sample standard deviation of the
+    source's hourly line counts and error shares over its earlier logged
+    hours come from running sums (count, sum, sum of squares) of an ordered
+    scan, so a busy source is spread over many tasks and no hour sees the
+    future. The score is the larger absolute z-score; an hour is unusual
+    when it exceeds ``threshold``. Hours with fewer than ``min_history``
+    earlier hours, or whose history has no spread, score 0.
     """
     hourly = log_volume_hourly(lines).select(
         "source", "hour", "lines", "error_lines",
         (F.col("error_lines") / F.col("lines")).alias("error_share"))
-    stats = hourly.groupBy("source").agg(
-        F.avg("lines").alias("_ml"), F.stddev_samp("lines").alias("_sl"),
-        F.avg("error_share").alias("_me"), F.stddev_samp("error_share").alias("_se"),
-        F.count(F.lit(1)).alias("hours"))
-
-    def z(value, mean, sd):
-        return F.when(F.col(sd) > 0, (F.col(value) - F.col(mean)) / F.col(sd)).otherwise(0.0)
-
-    scored = hourly.join(stats, "source").select(
+    x, e = F.col("lines").cast("double"), F.col("error_share")
+    running = ordered_scan(hourly, ["source"], ["hour"],
+                           sums={"_n": F.lit(1), "_s": x, "_q": x * x, "_es": e, "_eq": e * e},
+                           rows_per_chunk=rows_per_chunk)
+    prior_n = F.col("_n") - 1
+
+    def z(value: str, total: str, squares: str):
+        v = F.col(value).cast("double")
+        s_prev, q_prev = F.col(total) - v, F.col(squares) - v * v
+        mean = F.try_divide(s_prev, prior_n.cast("double"))
+        var = F.try_divide(q_prev - prior_n * mean * mean, (prior_n - 1).cast("double"))
+        sd = F.sqrt(F.greatest(var, F.lit(0.0)))
+        enough = (prior_n >= F.lit(max(min_history, 2))) & (sd > F.lit(1e-12))
+        return F.coalesce(F.when(enough, F.try_divide(v - mean, sd)), F.lit(0.0))
+
+    scored = running.select(
         "source", "hour", "lines", "error_lines", "error_share",
-        z("lines", "_ml", "_sl").alias("volume_z"), z("error_share", "_me", "_se").alias("error_z"))
+        z("lines", "_s", "_q").alias("volume_z"),
+        z("error_share", "_es", "_eq").alias("error_z"))
     score = F.greatest(F.abs("volume_z"), F.abs("error_z"))
     return scored.select("*", score.alias("score"), (score > threshold).alias("unusual"))

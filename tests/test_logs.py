@@ -101,3 +101,31 @@ def test_status_timeline_matches_brute_force_with_small_chunks(spark, small):
     got = {(r.source, r.seq): (r.status, r.restart_count, r.log_lines)
            for r in logs.app_status_timeline(lines, rows_per_chunk=97).collect()}
     assert got == want
+
+
+def test_anomaly_scores_use_only_earlier_hours(spark):
+    import statistics
+
+    # Made up for the test: a steady hourly log with one burst of errors.
+    rows, seq = [], 0
+    base = dt.datetime(2026, 3, 2)
+    for h in range(40):
+        n = 100 if h == 30 else 10 + (h % 3)
+        for i in range(n):
+            seq += 1
+            level = "ERROR" if (h == 30 and i % 2) else "INFO"
+            stamp = (base + dt.timedelta(hours=h, seconds=i)).strftime("%Y-%m-%d %H:%M:%S,000")
+            rows.append(("s", seq, f"{stamp} - {level} - step {i}", T))
+    got = {r.hour: r for r in logs.log_anomaly_scores(
+        spark.createDataFrame(rows, SCHEMA), min_history=24, rows_per_chunk=7).collect()}
+    counts = [10 + (h % 3) if h != 30 else 100 for h in range(40)]
+    for h in range(40):
+        row = got[base + dt.timedelta(hours=h)]
+        if h < 24:
+            assert row.score == 0.0 and not row.unusual
+            continue
+        prior = counts[:h]
+        want = (counts[h] - statistics.mean(prior)) / statistics.stdev(prior)
+        assert abs(row.volume_z - want) < 1e-9
+    assert got[base + dt.timedelta(hours=30)].unusual
+    assert not any(r.unusual for hour, r in got.items() if hour < base + dt.timedelta(hours=30))
