@@ -14,7 +14,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,11 +88,30 @@ def fit_failure_model(train: DataFrame, reg: float = 0.01):
     return pipeline.fit(train)
 
 
+def score(model, data: DataFrame) -> DataFrame:
+    """Adds ``p_fail`` and ``prediction`` (1 when p_fail > 0.5) to rows carrying FEATURES.
+
+    The fitted scaler and coefficients are folded into one arithmetic column, so
+    scoring stays inside whole-stage code generation and no model object is shipped
+    to the tasks. A feature with zero spread scales to 0, as in the scaler itself.
+    """
+    scaler, lr = model.stages[1], model.stages[2]
+    stds = scaler.std.toArray()
+    means = scaler.mean.toArray() if scaler.getWithMean() else [0.0] * len(FEATURES)
+    logit = F.lit(float(lr.intercept))
+    for name, coef, std, mean in zip(FEATURES, lr.coefficients.toArray(), stds, means):
+        if std > 0:
+            logit = logit + (F.col(name).cast("double") - F.lit(float(mean))) * F.lit(
+                float(coef / std))
+    p_fail = 1.0 / (1.0 + F.exp(-logit))
+    return data.withColumn("p_fail", p_fail).withColumn(
+        "prediction", (F.col("p_fail") > 0.5).cast("int"))
+
+
 def evaluate(model, data: DataFrame, split: str) -> DataFrame:
     """rows, failures, AUC, accuracy at 0.5, majority-class accuracy and Brier score."""
-    scored = model.transform(data).withColumn(
-        "p_fail", vector_to_array("probability")[1])
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+    scored = score(model, data)
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="p_fail",
                                         metricName="areaUnderROC").evaluate(scored)
     stats = scored.agg(
         F.count(F.lit(1)).cast("bigint").alias("attempts"),

@@ -54,3 +54,22 @@ def test_held_out_accuracy_beats_majority_on_a_clear_signal(spark):
     report = fm.evaluate(fm.fit_failure_model(train), test, "test").first()
     assert report.accuracy > report.majority_accuracy + 0.2
     assert report.auc > 0.8
+
+
+def test_score_equals_the_fitted_model(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rng = random.Random(11)
+    # Made up for the test: a mix of flaky and steady jobs.
+    data = {f"j{i}": [rng.random() < (0.3 if i % 2 else 0.8) for _ in range(30)]
+            for i in range(6)}
+    feats = fm.attempt_features(_attempts(spark, data), _empty(spark, "app_log_lines"),
+                                _empty(spark, "probe_responses"))
+    model = fm.fit_failure_model(feats)
+    scaler, lr = model.stages[1], model.stages[2]
+    stds = scaler.std.toArray()
+    for row in fm.score(model, feats).collect():
+        scaled = [row[f] / s if s > 0 else 0.0 for f, s in zip(fm.FEATURES, stds)]
+        want = lr.predictProbability(Vectors.dense(scaled))[1]
+        assert abs(row.p_fail - want) < 1e-9
+        assert row.prediction == (1 if want > 0.5 else 0)
