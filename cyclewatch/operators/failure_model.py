@@ -71,9 +71,14 @@ def attempt_features(attempts: DataFrame, lines: DataFrame, probes: DataFrame,
             .select(*ATTEMPT_KEY, "started_at", "label", *FEATURES))
 
 
+def split_time(features: DataFrame, train_share: float = 0.75):
+    """The start time before which attempts train: an approximate time quantile."""
+    return features.agg(F.percentile_approx("started_at", train_share, 10_000)).first()[0]
+
+
 def time_split(features: DataFrame, train_share: float = 0.75) -> tuple[DataFrame, DataFrame]:
-    """Earlier attempts train, later ones test; the cut is an approximate time quantile."""
-    cut = features.agg(F.percentile_approx("started_at", train_share, 10_000)).first()[0]
+    """Earlier attempts train, later ones test."""
+    cut = split_time(features, train_share)
     return (features.filter(F.col("started_at") < F.lit(cut)),
             features.filter(F.col("started_at") >= F.lit(cut)))
 

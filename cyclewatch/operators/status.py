@@ -195,6 +195,25 @@ def approx_probe_latency_quantiles(probes: DataFrame, accuracy: int = 10_000) ->
                     F.col("_q")[2].cast("int").alias("p99_ms")))
 
 
+def probe_latency_hourly(probes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per source, component and hour: probes, timeouts and response times.
+
+    A timeout is a check that got no response at all. Slow answers with few
+    timeouts point at a loaded cluster, timeouts with few answers at one that is
+    down. Counts, mean and maximum are exact; p95_ms is approximate, and all of
+    them are combined map-side, so a source holding many probes is not a hot key.
+    """
+    distinct = keep_one(probes.select("source", "seq", "component", "checked_at",
+                                      "http_status", "elapsed_ms"), PROBE_KEY)
+    return (distinct.groupBy("source", "component", hour_of("checked_at").alias("hour"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("probes"),
+                 F.count_if(F.col("http_status").isNull()).cast("bigint").alias("timeouts"),
+                 F.count("elapsed_ms").cast("bigint").alias("timed"),
+                 F.avg("elapsed_ms").alias("mean_ms"),
+                 F.percentile_approx("elapsed_ms", 0.95, accuracy).cast("int").alias("p95_ms"),
+                 F.max("elapsed_ms").alias("max_ms")))
+
+
 def probe_body_quarantine(probes: DataFrame) -> DataFrame:
     """Every stored response with what came back; all but 'ok' are quarantined."""
     records = status_records(probes, keep=("http_status", "body", "_whole", "_v"),

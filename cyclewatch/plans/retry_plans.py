@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cyclewatch.operators import failure_model as fm
-from cyclewatch.plans.log_plans import EDGE_SPACE_CLASS
 from cyclewatch.operators import retries as ops
+from cyclewatch.plans.log_plans import EDGE_SPACE_CLASS
+from cyclewatch.session import materialize
 from cyclewatch.sources.tables import read_table
 
 
@@ -122,6 +124,24 @@ def attempt_failure_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     features.unpersist()
     return spark.createDataFrame(rows, report.schema)
 
+def attempt_failure_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per attempt: the predicted chance that it fails, from what was known at its start.
+
+    The model trains on the first three quarters of the timeline; ``split`` says
+    whether an attempt was in that part or in the held-out rest, where a high
+    ``p_fail`` is a warning before a job's next run.
+    """
+    features = materialize(fm.attempt_features(
+        _attempts(spark, tables_dir), read_table(spark, tables_dir, "app_log_lines"),
+        read_table(spark, tables_dir, "probe_responses")))
+    cut = fm.split_time(features)
+    model = fm.fit_failure_model(features.filter(F.col("started_at") < F.lit(cut)))
+    split = F.when(F.col("started_at") < F.lit(cut), "train").otherwise("test")
+    return fm.score(model, features).select(
+        "source", "seq", "started_at", split.alias("split"),
+        F.col("label").alias("failed"), "p_fail", "prediction")
+
+
 RECOVERY_TIMES_SQL = """
 WITH a AS (SELECT DISTINCT source, seq, started_at, ok FROM job_attempts),
 g AS (

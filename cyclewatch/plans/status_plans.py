@@ -65,6 +65,22 @@ def approx_probe_latency_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return ops.approx_probe_latency_quantiles(_probes(spark, tables_dir))
 
 
+def probe_latency_by_source_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job, component and hour: probes, timeouts, mean, p95 and maximum response time."""
+    return ops.probe_latency_hourly(_probes(spark, tables_dir))
+
+
+# Exact figures of probe_latency_by_source_hourly; p95_ms is approximate there and is
+# checked against the exact distribution separately.
+PROBE_LATENCY_BY_SOURCE_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT ON (source, seq) * FROM probe_responses)
+SELECT source, component, date_trunc('hour', checked_at) AS hour,
+       COUNT(*) AS probes, COUNT(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+       COUNT(elapsed_ms) AS timed, AVG(elapsed_ms) AS mean_ms, MAX(elapsed_ms) AS max_ms
+FROM d GROUP BY 1, 2, 3
+"""
+
+
 def probe_body_quarantine(spark: SparkSession, tables_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Classify every stored response; write clean and quarantined probes apart."""

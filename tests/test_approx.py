@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from rowcheck import assert_same_rows, duckdb_rows, rows
 from cyclewatch.plans import log_plans, order_plans, status_plans
 from cyclewatch.functions.text import ERROR_KEYWORDS
 from cyclewatch.sources.tables import read_table
@@ -118,3 +119,28 @@ def test_error_sources_hourly(spark, request, folder):
     for hour, n in per_hour.items():
         assert got[hour].error_lines == n
         assert _count_ok(got[hour].sources, len(sources[hour]))
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_probe_latency_by_source_hourly(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = status_plans.probe_latency_by_source_hourly(spark, tables_dir)
+    exact = [c for c in got.columns if c != "p95_ms"]
+    assert_same_rows(rows(got.select(*exact)),
+                     duckdb_rows(tables_dir, status_plans.PROBE_LATENCY_BY_SOURCE_HOURLY_SQL))
+    seen, groups = set(), defaultdict(list)
+    for r in read_table(spark, tables_dir, "probe_responses").collect():
+        if (r.source, r.seq) in seen:
+            continue
+        seen.add((r.source, r.seq))
+        key = (r.source, r.component, r.checked_at.replace(minute=0, second=0, microsecond=0))
+        groups[key]
+        if r.elapsed_ms is not None:
+            groups[key].append(r.elapsed_ms)
+    by_key = {(r.source, r.component, r.hour): r.p95_ms for r in got.collect()}
+    assert by_key.keys() == groups.keys()
+    for key, values in groups.items():
+        if values:
+            assert _rank_ok(values, by_key[key], 0.95)
+        else:
+            assert by_key[key] is None

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from cyclewatch.operators import failure_model as fm
 from cyclewatch.schemas import TABLES
 
@@ -73,3 +75,26 @@ def test_score_equals_the_fitted_model(spark):
         want = lr.predictProbability(Vectors.dense(scaled))[1]
         assert abs(row.p_fail - want) < 1e-9
         assert row.prediction == (1 if want > 0.5 else 0)
+
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_failure_scores_cover_every_attempt_once(spark, request, folder):
+    from cyclewatch.plans import retry_plans
+    from cyclewatch.sources.tables import read_table
+
+    tables_dir = request.getfixturevalue(folder)
+    outcome = {}
+    for r in read_table(spark, tables_dir, "job_attempts").collect():
+        outcome.setdefault((r.source, r.seq), (r.ok, r.started_at))
+    got = retry_plans.attempt_failure_scores(spark, tables_dir).collect()
+    assert sorted((r.source, r.seq) for r in got) == sorted(outcome)
+    for r in got:
+        ok, started = outcome[(r.source, r.seq)]
+        assert r.failed == (0 if ok else 1)
+        assert r.started_at == started
+        assert 0.0 < r.p_fail < 1.0
+        assert r.prediction == (1 if r.p_fail > 0.5 else 0)
+    train = [r.started_at for r in got if r.split == "train"]
+    test = [r.started_at for r in got if r.split == "test"]
+    assert train and test and max(train) < min(test)
