@@ -1,8 +1,8 @@
 """Column expressions that read stored status-page responses.
 
 Spark's JSON parser stops after the first value and accepts whatever follows,
-so a body is parsed wrapped in brackets: ``[body]`` holds exactly one element
-only when ``body`` is one JSON value with nothing but white space around it.
+so a body is parsed inside a list that ends in a marker: the marker is the
+second and last element only when ``body`` is one JSON value and nothing else.
 That single parse serves both the "whole value" check and field access.
 
 Expressions here are meant to be added as separate, staged columns (see
@@ -19,20 +19,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+END_MARKER = "~end~"
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def wrapped_parse(body: Column | str) -> Column:
-    """``[body]`` parsed as VARIANT, NULL when that is not valid JSON."""
-    return F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit("]")))
+    """The list of ``body`` and the end marker as VARIANT, NULL when that is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), _c(body), F.lit(f',"{END_MARKER}"]')))
 
 
 def single_value(wrapped: Column | str) -> Column:
-    """The one value of a wrapped parse, NULL unless there is exactly one."""
+    """The one value of a wrapped parse, NULL unless the end marker follows it at once."""
     w = _c(wrapped)
-    first = F.variant_get(w, "$[0]", "variant")
-    return F.when(F.variant_get(w, "$[1]", "variant").isNull(), first)
+    ended = ((F.try_variant_get(w, "$[1]", "string") == END_MARKER)
+             & F.variant_get(w, "$[2]", "variant").isNull())
+    return F.when(ended, F.variant_get(w, "$[0]", "variant"))
 
 
 def is_object(v: Column | str) -> Column:
@@ -40,10 +44,6 @@ def is_object(v: Column | str) -> Column:
                       F.lit(False))
 
 
-def ends_with_brace(body: Column | str) -> Column:
-    return F.coalesce(_c(body).rlike(r"\}[ \t\r\n]*$"), F.lit(False))
-
-
 def field(v: Column | str, key: str) -> Column:
     """The value under a top-level key as VARIANT; SQL NULL when the key is absent."""
     return F.variant_get(_c(v), f"$.{key}", "variant")
@@ -93,15 +93,17 @@ def with_probe_fields(probes: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Add the parsed body and, per key, its value and kind, in stages.
 
     Adds ``_v`` (the body's one JSON value), ``_whole`` (the body is exactly
-    one JSON value), ``_object`` (it is an object, closed by its last brace),
+    one JSON value), ``_object`` (it is an object),
     and ``_f_<key>`` / ``_k_<key>`` for every key.
     """
     keys = list(keys)
+    # An object that repeats a key is still valid JSON; its last value counts.
+    probes.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = probes.withColumn("_w", wrapped_parse("body"))
     staged = staged.withColumn("_v", single_value("_w")).drop("_w")
     staged = staged.withColumns({
         "_whole": F.col("_v").isNotNull(),
-        "_object": is_object("_v") & ends_with_brace("body"),
+        "_object": is_object("_v"),
         **{f"_f_{k}": field("_v", k) for k in keys},
     })
     return staged.withColumns({f"_k_{k}": value_kind(f"_f_{k}") for k in keys})

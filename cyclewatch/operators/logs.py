@@ -72,8 +72,9 @@ def newest_lines(lines: DataFrame, n: int, extra: dict) -> DataFrame:
 
 def tail_log(lines: DataFrame, n: int = 50) -> DataFrame:
     """The last ``n`` lines of each source, white space stripped at both ends."""
-    t = newest_lines(lines, n, {"line": strip_ws("line")})
-    return t.select("source", F.col("pos").cast("int").alias("pos"), "seq", "line")
+    t = newest_lines(lines, n, {"line": F.col("line")})
+    return t.select("source", F.col("pos").cast("int").alias("pos"), "seq",
+                    strip_ws("line").alias("line"))
 
 
 def app_status(lines: DataFrame, status_lines: int = 10, tail: int = 50,
@@ -310,7 +311,8 @@ def approx_error_sources_hourly(lines: DataFrame, rsd: float = 0.01) -> DataFram
               .filter(F.col("hour").isNotNull() & contains_any("line", ERROR_KEYWORDS)))
     return (keep_one(errors, LINE_KEY).groupBy("hour")
             .agg(F.count(F.lit(1)).cast("bigint").alias("error_lines"),
-                 F.approx_count_distinct("source", rsd).cast("bigint").alias("sources")))
+                 F.least(F.approx_count_distinct("source", rsd), F.count(F.lit(1)))
+                 .cast("bigint").alias("sources")))
 
 
 def log_anomaly_scores(lines: DataFrame, threshold: float = 3.0, min_history: int = 24,

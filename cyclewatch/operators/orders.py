@@ -28,7 +28,7 @@ def exact_sum(col: str) -> Column:
 
 def exact_mean(col: str) -> Column:
     """Mean of the non-NULL values, NULL when there are none; exact decimal sum."""
-    return (exact_sum(col) / F.count(col)).cast("double")
+    return exact_sum(col).cast("double") / F.count(col)
 
 
 def _report_aggs(with_max: bool) -> list[Column]:
@@ -119,8 +119,7 @@ def validate_orders(orders: DataFrame, categories=CATEGORIES,
               .when(~F.coalesce(F.col("product_category").isin(*categories), F.lit(False)),
                     F.lit("product_category"))
               .when(amount.isNull() | (amount < low) | (amount > high), F.lit("amount")))
-    return orders.select("cycle_id", "order_id", "customer_id", "product_category", "amount",
-                         reason.isNull().alias("valid"), reason.alias("reason"))
+    return orders.select("*", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def _padded(prefix: str, width: int, key: str) -> Column:

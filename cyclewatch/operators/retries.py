@@ -96,8 +96,8 @@ def attempt_duration_stats(attempts: DataFrame) -> DataFrame:
                  F.min("duration_ms").alias("min_ms"),
                  median.cast("bigint").alias("median_ms"),
                  F.max("duration_ms").alias("max_ms"),
-                 (F.sum(F.col("duration_ms").cast("decimal(38,0)")) / F.count("duration_ms"))
-                 .cast("double").alias("mean_ms"),
+                 (F.sum(F.col("duration_ms").cast("decimal(38,0)")).cast("double")
+                  / F.count("duration_ms")).alias("mean_ms"),
                  F.sum("duration_ms").cast("bigint").alias("total_ms")))
 
 

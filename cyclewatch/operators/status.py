@@ -106,8 +106,17 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def latest_status(probes: DataFrame) -> DataFrame:
-    """The newest master and worker record of every probed source."""
-    return latest_records(status_records(probes))
+    """The newest master and worker record of every probed source.
+
+    The newest response is picked first, so only that one is parsed.
+    """
+    fields = ["seq", "checked_at", "http_status", "body"]
+    newest = (probes.filter(F.col("component").isin("master", "worker"))
+              .groupBy("source", "component")
+              .agg(F.max_by(F.struct(*fields), "seq").alias("_r"))
+              .select("source", "component", *[F.col(f"_r.{f}").alias(f) for f in fields]))
+    return status_records(newest).select("source", "component", "seq", "status", "last_check",
+                                         *METRICS)
 
 
 def probe_availability(probes: DataFrame) -> DataFrame:
@@ -216,7 +225,7 @@ def probe_latency_hourly(probes: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def probe_body_quarantine(probes: DataFrame) -> DataFrame:
     """Every stored response with what came back; all but 'ok' are quarantined."""
-    records = status_records(probes, keep=("http_status", "body", "_whole", "_v"),
+    records = status_records(probes, keep=("http_status", "body", "elapsed_ms", "_whole", "_v"),
                              all_components=True)
     kind = (F.when(F.col("http_status").isNull(), F.lit("timeout"))
             .when(F.col("http_status") != 200, F.lit("http_error"))
@@ -227,7 +236,7 @@ def probe_body_quarantine(probes: DataFrame) -> DataFrame:
             .when(F.col("status") != "healthy", F.lit("bad_field"))
             .otherwise(F.lit("ok")))
     return records.select("source", "component", "seq",
-                          F.col("last_check").alias("checked_at"), "http_status",
+                          F.col("last_check").alias("checked_at"), "http_status", "body", "elapsed_ms",
                           kind.alias("kind"), (kind != "ok").alias("quarantined"))
 
 
@@ -274,7 +283,8 @@ def status_payload(probes: DataFrame, lines: DataFrame, as_of, log_lines: int =
         pick("master", "last_check").alias("master_last_check"),
         pick("worker", "last_check").alias("worker_last_check"),
         pick("app", "restart_count").alias("restart_count"))
-    recent = (newest_lines(lines, log_lines, {"line": strip_ws("line")})
+    recent = (newest_lines(lines, log_lines, {"line": F.col("line")})
+              .withColumn("line", strip_ws("line"))
               .groupBy("source")
               .agg(F.sort_array(F.collect_list(F.struct("seq", "line"))).alias("_lines")))
     return (per_source.join(recent, "source", "left")

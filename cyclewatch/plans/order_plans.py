@@ -29,19 +29,26 @@ def customer_analysis(spark: SparkSession, tables_dir: str, more_than: int = 5)
     return ops.customer_analysis(_shop(spark, tables_dir), more_than)
 
 
-def _write_per_cycle(report: DataFrame, out_dir: str) -> DataFrame:
-    """Write one report folder per cycle; rewriting a cycle replaces only that cycle."""
+def _write_per_cycle(report: DataFrame, orders: DataFrame, out_dir: str) -> DataFrame:
+    """Write one report folder per cycle of ``orders``; rewriting a cycle replaces only that cycle.
+
+    A cycle without report rows gets a row of NULLs, so that it replaces an older report
+    too; reading leaves such rows out.
+    """
+    schema = report.schema
+    report = report.join(orders.select("cycle_id").distinct(), "cycle_id", "right")
     (report.repartition("cycle_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("cycle_id").parquet(out_dir))
-    return report.sparkSession.read.parquet(out_dir)
+    return report.sparkSession.read.schema(schema).parquet(out_dir).where("total_orders IS NOT NULL")
 
 
 def category_analysis_by_cycle(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Category report of every cycle, kept as a history partitioned by cycle."""
     out_dir = out_dir or run_dir(spark, "category_analysis_by_cycle")
-    written = _write_per_cycle(ops.category_analysis_by_cycle(_shop(spark, tables_dir)), out_dir)
+    orders = _shop(spark, tables_dir)
+    written = _write_per_cycle(ops.category_analysis_by_cycle(orders), orders, out_dir)
     return written.select("cycle_id", "product_category", "total_orders", "avg_amount",
                           "max_amount")
 
@@ -50,8 +57,9 @@ def customer_analysis_by_cycle(spark: SparkSession, tables_dir: str, more_than:
                                out_dir: str | None = None) -> DataFrame:
     """Customer report of every cycle, kept as a history partitioned by cycle."""
     out_dir = out_dir or run_dir(spark, "customer_analysis_by_cycle")
-    report = ops.customer_analysis_by_cycle(_shop(spark, tables_dir), more_than)
-    written = _write_per_cycle(report, out_dir)
+    orders = _shop(spark, tables_dir)
+    report = ops.customer_analysis_by_cycle(orders, more_than)
+    written = _write_per_cycle(report, orders, out_dir)
     return written.select("cycle_id", "customer_id", "total_orders", "avg_amount")
 
 

@@ -132,8 +132,7 @@ def monitor_refresh(spark: SparkSession, tables_dir: str, as_of=None,
     """
     as_of = resolve_as_of(spark, tables_dir, as_of)
     out_dir = out_dir or run_dir(spark, "monitor_refresh")
-    probes = ops.keep_one(_probes(spark, tables_dir), ops.PROBE_KEY)
-    lines = ops.keep_one(_lines(spark, tables_dir), ops.PROBE_KEY)
+    probes, lines = _probes(spark, tables_dir), _lines(spark, tables_dir)
     (ops.status_snapshot(probes, lines, as_of).write.mode("overwrite")
      .parquet(f"{out_dir}/snapshot"))
     (ops.status_payload(probes, lines, as_of).write.mode("overwrite")

@@ -27,15 +27,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a file stream in storage order.
 
-    A stream source must be a folder, so the folder is streamed with a glob
-    that keeps only this table's file or files.
+    A stream source must be a folder. A table stored as a folder of files is streamed
+    itself; of a single file, the folder around it is, with a filter on its name.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet")
-              .option("recursiveFileLookup", "false"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir.rstrip("/"))
+    path = table_path(tables_dir, name)
+    fs, stored = _fs(spark, path)
+    if fs.getFileStatus(stored).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
 
 
 def write_split(df: DataFrame, to_quarantine: str, out_dir: str,

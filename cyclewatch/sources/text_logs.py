@@ -29,7 +29,7 @@ def read_log_files(spark: SparkSession, folder: str, glob: str | None = None) ->
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     in_split = Window.partitionBy("_path", "_split").orderBy("_pos")
     numbered = scanned.withColumn("_n", F.row_number().over(in_split))
