@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.llm import (byte_bpe, exact_dedup, jaccard_join, language_model, nn_descent,
-                            packing, pseudonyms, toxicity)
+                            packing, pseudonyms, repeated_passages, toxicity)
 from cyclewatch.llm.token_bytes import read_ranks, tokenizer_file
 from cyclewatch.sources.tables import table_path
 
@@ -56,6 +56,11 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nn_descent.near_duplicate_vectors(spark.read.parquet(table_path(tables_dir, "embeddings")))
 
 
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    return repeated_passages.remove_repeated_passages(documents(spark, tables_dir)).drop("kept")
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, the one that stays of those with its text."""
     return exact_dedup.exact_duplicates(documents(spark, tables_dir))
