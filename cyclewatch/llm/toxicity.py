@@ -23,7 +23,7 @@ FEATURE_BITS = 20
 #: At most so many labelled documents are learned from, chosen by a hash of their ids.
 TRAINING_DOCUMENTS = 16_384
 EPOCHS = 3
-ALPHA, BETA, L1, L2 = 0.1, 1.0, 2.0, 1.0
+ALPHA, BETA, L1, L2 = 0.6, 1.0, 6.0, 0.0
 
 
 @dataclass(frozen=True)
