@@ -11,7 +11,8 @@ from cyclewatch.functions.text import keyword_flags
 from cyclewatch.operators.dedupe import keep_one
 from cyclewatch.operators.logs import LINE_KEY, log_volume_hourly, newest_lines, status_of_tail
 from cyclewatch.schemas import TABLES
-from cyclewatch.streaming.tables import read_appended, read_snapshot, run_to_end, write_batch
+from cyclewatch.streaming.tables import (append_unseen, read_appended, read_snapshot, run_to_end,
+                                         write_batch)
 
 LINES = TABLES["app_log_lines"]
 HOURLY = StructType([
@@ -30,18 +31,16 @@ STATUS = StructType([
 def ingest_log_stream(stream: DataFrame, out_dir: str) -> str:
     """Append each streamed (source, seq) to the log table ``<out_dir>/lines`` once.
 
-    Spark's streaming deduplication keeps the keys seen so far in the state
-    store (one small entry per line, nothing that grows per key), so a batch
-    checks only its own keys, however large the table is; lines are never
-    dropped for arriving late. Batch ``n`` writes ``version=n``, so a replay
-    rewrites the same rows.
+    A batch is checked against the parts of the table that its ``seq`` values fall in, however
+    late they arrive, so no state is kept beside the table. Batch ``n`` writes
+    ``version=n``, so a replay rewrites the same rows.
     """
     table = f"{out_dir}/lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*LINES.fieldNames()), table, batch_id)
+        append_unseen(batch, table, LINES, LINE_KEY, "seq", batch_id)
 
-    run_to_end(stream.dropDuplicates(LINE_KEY), handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
     return table
 
 
@@ -52,16 +51,18 @@ def read_log_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_log_volume_hourly(stream: DataFrame, out_dir: str) -> str:
     """Hourly line and keyword counts per source, by logged time, lateness no object.
 
-    Streaming deduplication on (source, seq) passes each line once; each
+    A table of the (source, seq) counted so far tells new lines from repeats; each
     batch's hourly counts of its new lines are appended as the batch's delta,
     and the current table is the sum of all deltas.
     """
     deltas = f"{out_dir}/hourly_deltas"
+    keys = StructType([LINES[c] for c in LINE_KEY])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(log_volume_hourly(batch), deltas, batch_id)
+        new = append_unseen(batch, f"{out_dir}/counted", keys, LINE_KEY, "seq", batch_id)
+        write_batch(log_volume_hourly(batch.join(new, LINE_KEY, "left_semi")), deltas, batch_id)
 
-    run_to_end(stream.dropDuplicates(LINE_KEY), handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
     return deltas
 
 

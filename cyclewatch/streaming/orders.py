@@ -8,24 +8,24 @@ from pyspark.sql import functions as F
 from cyclewatch.operators.orders import ORDER_KEY, category_analysis, customer_analysis, EXACT
 from cyclewatch.schemas import CATEGORY_REPORT, CUSTOMER_REPORT, SHOP_ORDERS
 from cyclewatch.sources.csv import read_csv, write_csv
-from cyclewatch.streaming.tables import read_appended, read_snapshot, run_to_end, write_batch
+from cyclewatch.streaming.tables import (append_unseen, read_appended, read_snapshot, run_to_end,
+                                         write_batch)
 
 
 def ingest_order_cycles(stream: DataFrame, out_dir: str) -> str:
     """Append each streamed (cycle_id, order_id) to the orders table ``<out_dir>/orders`` once.
 
-    Streaming deduplication keeps the keys seen so far in the state store, so
-    repeated rows, replayed cycles and redelivered batches add nothing, and a
-    batch looks up only its own keys. Batch ``n`` writes ``version=n``, so a
-    replay rewrites the same rows. Returns the table folder; read it with
+    Repeated rows, replayed cycles and redelivered batches add nothing: a batch is checked
+    against the part of the table that holds its cycles. Batch ``n`` writes ``version=n``,
+    so a replay rewrites the same rows. Returns the table folder; read it with
     :func:`read_orders_table`.
     """
     table = f"{out_dir}/orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*SHOP_ORDERS.fieldNames()), table, batch_id)
+        append_unseen(batch, table, SHOP_ORDERS, ORDER_KEY, "cycle_id", batch_id)
 
-    run_to_end(stream.dropDuplicates(ORDER_KEY), handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
     return table
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
                                StructType)
 
 from cyclewatch.operators.retries import ATTEMPT_KEY, retry_audit
-from cyclewatch.streaming.tables import VERSION, read_appended, run_to_end, write_batch
+from cyclewatch.streaming.tables import VERSION, append_unseen, read_appended, run_to_end, write_batch
 
 ATTEMPT = StructType([StructField("source", StringType()), StructField("seq", LongType()),
                       StructField("ok", BooleanType())])
@@ -20,8 +20,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
                        base: int = 2, cap_s: int = 60) -> str:
     """Audit rows kept current in an append table of corrections.
 
-    Streaming deduplication passes each (source, seq) once; each batch appends
-    its new attempts to the table of distinct attempts.
+    Each batch appends the attempts that are new to the table of distinct attempts.
     For every touched source, the audit is recomputed from the last success
     before its earliest new attempt (or from its first attempt): a success
     resets the streak, so nothing before it can change. Rows from the
@@ -32,8 +31,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        path = write_batch(batch.select(*ATTEMPT.fieldNames()), attempts, batch_id)
-        added = spark.read.schema(ATTEMPT).parquet(path)
+        added = append_unseen(batch, attempts, ATTEMPT, ATTEMPT_KEY, "seq", batch_id)
         first_new = added.groupBy("source").agg(F.min("seq").alias("_from"))
         known = read_appended(spark, attempts, ATTEMPT, before=batch_id + 1).join(
             first_new, "source")
@@ -46,7 +44,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
                  .filter(F.col("seq") >= F.col("_from")).select(*AUDIT_COLUMNS))
         write_batch(fixed, audit, batch_id)
 
-    run_to_end(stream.dropDuplicates(ATTEMPT_KEY), handle, f"{out_dir}/_checkpoint")
+    run_to_end(stream, handle, f"{out_dir}/_checkpoint")
     return audit
 
 
