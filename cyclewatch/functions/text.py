@@ -25,7 +25,6 @@ RESTART_KEYWORDS: tuple[str, ...] = (RESTART_WORD, "\U0001f504")
 
 # Log line layout written by the order job's logger:
 # "yyyy-MM-dd HH:mm:ss,SSS - LEVEL - message".
-LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 # The layout up to the message; the message is whatever follows. Matching only
 # this prefix keeps the cost of parsing independent of the message length.
 LOG_PREFIX_PATTERN = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) - ([^ ]+) - "
@@ -71,8 +70,7 @@ def parsed_log_time(line: Column | str) -> Column:
     """
     c = F.col(line) if isinstance(line, str) else line
     text = F.regexp_extract(c, LOG_PREFIX_PATTERN, 1)
-    ts = F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT))
-    return F.when(text != F.lit(""), ts.cast("timestamp_ntz"))
+    return F.replace(text, F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 
 def log_parts(line: Column | str) -> dict[str, Column]:

@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-
-
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
 def micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a timestamp_ntz, as bigint."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), _c(ts))
+    ts = _c(ts)
+    minutes = F.unix_date(ts.cast("date")).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def micros_between(start: Column | str, end: Column | str) -> Column:
-    return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
+    return micros(end) - micros(start)
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -35,4 +35,6 @@ def whole_millis_between(start: Column | str, end: Column | str) -> Column:
 
 def hour_of(ts: Column | str) -> Column:
     """The timestamp truncated to its clock hour, still timestamp_ntz."""
-    return F.date_trunc("hour", _c(ts)).cast("timestamp_ntz")
+    ts = _c(ts)
+    zero = F.lit(0)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.day(ts), F.hour(ts), zero, zero)

@@ -218,46 +218,42 @@ def assemble_log_records(lines: DataFrame,
         F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"))
 
 
-def _timeline(lines: DataFrame, status_lines: int, tail: int,
-              rows_per_chunk: int) -> DataFrame:
-    """Per distinct line: running keyword counts, index and the derived status.
+def _timeline(lines: DataFrame, status_lines: int, rows_per_chunk: int) -> DataFrame:
+    """Per distinct line: its index, the running count of restart lines and the status.
 
-    Errors among the last ``status_lines`` lines are E(i) - E(i - status_lines)
-    where E is the running error count, so each line needs only two earlier
-    running totals, fetched by an equi-join on (source, index).
+    The last ``status_lines`` lines hold an error if the latest error line is
+    fewer than that many places back.
     """
     flags = keyword_flags("line")
     narrow = lines.select(*LINE_KEY, *[v.alias(k) for k, v in flags.items()],
                           log_parts("line")["logged_at"].alias("logged_at"))
     scanned = ordered_scan(keep_one(narrow, LINE_KEY), ["source"], ["seq"], index="_i",
-                           sums={"_e": F.col("is_error"), "_s": F.col("is_success"),
-                                 "_r": F.col("is_restart")},
+                           sums={"_r": F.col("is_restart")},
+                           last={"_e": F.col("is_error"), "_s": F.col("is_success")},
                            rows_per_chunk=rows_per_chunk)
-    keep = scanned.select("source", "seq", "logged_at", "_i", "_e", "_s", "_r")
-    w = value_before(keep, ["source"], "_i", status_lines, {"_e": "_e0", "_s": "_s0"})
-    w = value_before(w, ["source"], "_i", tail, {"_r": "_r0"})
-    zero = F.lit(0)
-    err = (F.col("_e") - F.coalesce(F.col("_e0"), zero)) > 0
-    ok = (F.col("_s") - F.coalesce(F.col("_s0"), zero)) > 0
-    return w.select(
-        "source", "seq", "logged_at", "_i",
-        health_status(err, ok).alias("status"),
-        (F.col("_r") - F.coalesce(F.col("_r0"), zero)).cast("bigint").alias("restart_count"),
-        F.least(F.col("_i"), F.lit(tail)).cast("bigint").alias("log_lines"))
+    recent = [F.coalesce(F.col(c) > F.col("_i") - status_lines, F.lit(False)) for c in ("_e", "_s")]
+    return scanned.select("source", "seq", "logged_at", "_i", "_r",
+                          health_status(*recent).alias("status"))
 
 
 def app_status_timeline(lines: DataFrame, status_lines: int = 10, tail: int = 50,
                         rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
-    """The app status each source would have shown right after each of its lines."""
-    t = _timeline(lines, status_lines, tail, rows_per_chunk)
-    return t.select("source", "seq", "status", "restart_count", "log_lines")
+    """The app status each source would have shown right after each of its lines.
+
+    Restart lines among the last ``tail`` are the running count less that of ``tail``
+    lines earlier.
+    """
+    t = _timeline(lines, status_lines, rows_per_chunk).drop("logged_at")
+    t = value_before(t, ["source"], "_i", tail, {"_r": "_r0"})
+    return t.select("source", "seq", "status",
+                    (F.col("_r") - F.coalesce(F.col("_r0"), F.lit(0))).cast("bigint").alias("restart_count"),
+                    F.least(F.col("_i"), F.lit(tail)).cast("bigint").alias("log_lines"))
 
 
-def status_change_events_from_log(lines: DataFrame, status_lines: int = 10, tail: int = 50,
+def status_change_events_from_log(lines: DataFrame, status_lines: int = 10,
                                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Lines after which a source's log-derived status changed (first line included)."""
-    t = _timeline(lines, status_lines, tail, rows_per_chunk)
-    t = t.select("source", "seq", "logged_at", "_i", "status")
+    t = _timeline(lines, status_lines, rows_per_chunk).drop("_r")
     prev = value_before(t, ["source"], "_i", 1, {"status": "from_status"})
     changed = prev.filter(F.col("from_status").isNull()
                           | (F.col("from_status") != F.col("status")))
@@ -271,9 +267,8 @@ def log_gaps(lines: DataFrame, min_gap_s: int = 1800,
     parts = log_parts("line")
     timed = keep_one(lines.select(*LINE_KEY, parts["logged_at"].alias("logged_at"))
                      .filter(F.col("logged_at").isNotNull()), LINE_KEY)
-    indexed = ordered_scan(timed, ["source"], ["seq"], index="_i",
-                           rows_per_chunk=rows_per_chunk)
-    paired = value_before(indexed, ["source"], "_i", 1, {"logged_at": "gap_start"})
+    paired = ordered_scan(timed, ["source"], ["seq"], previous={"gap_start": F.col("logged_at")},
+                          rows_per_chunk=rows_per_chunk)
     gap_us = micros_between("gap_start", "logged_at")
     return (paired.filter(F.col("gap_start").isNotNull()
                           & (gap_us > F.lit(min_gap_s * 1_000_000)))

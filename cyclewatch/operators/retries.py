@@ -38,18 +38,13 @@ def retry_audit(attempts: DataFrame, max_restarts: int = 5, base: int = 2, cap_s
     """Per distinct attempt: failure_streak, restart_count, backoff_s and gave_up.
 
     failure_streak is the attempt's index in its source minus the index of
-    the latest success at or before it: a running row number, then a running
-    maximum of the success indices, each an ordered scan that splits busy
-    sources over many tasks.
+    the latest success at or before it, both from one ordered scan that splits
+    busy sources over many tasks.
     """
     distinct = keep_one(attempts.select(*ATTEMPT_KEY, "ok", *keep), ATTEMPT_KEY)
-    indexed = ordered_scan(distinct, ["source"], ["seq"], index="_i",
+    scanned = ordered_scan(distinct, ["source"], ["seq"], index="_i", last={"_ok_i": F.col("ok")},
                            rows_per_chunk=rows_per_chunk)
-    scanned = ordered_scan(indexed, ["source"], ["seq"],
-                           maxes={"_ok_i": F.when(F.col("ok"), F.col("_i"))},
-                           rows_per_chunk=rows_per_chunk)
-    streak = F.when(F.col("ok"), F.lit(0)).otherwise(
-        F.col("_i") - F.coalesce(F.col("_ok_i"), F.lit(0))).cast("bigint")
+    streak = (F.col("_i") - F.coalesce(F.col("_ok_i"), F.lit(0))).cast("bigint")
     streaked = scanned.select(*ATTEMPT_KEY, "ok", streak.alias("failure_streak"), *keep)
     out = audit_columns(streaked, max_restarts, base, cap_s)
     return out.select(*ATTEMPT_KEY, "ok", "failure_streak", "restart_count", "backoff_s",

@@ -15,7 +15,7 @@ from cyclewatch.functions.text import is_blank, strip_ws
 from cyclewatch.functions.time import hour_of, whole_seconds_between
 from cyclewatch.operators.dedupe import keep_one
 from cyclewatch.operators.logs import app_status, newest_lines
-from cyclewatch.operators.scan import DEFAULT_ROWS_PER_CHUNK, ordered_scan, value_before
+from cyclewatch.operators.scan import DEFAULT_ROWS_PER_CHUNK, ordered_scan
 
 PROBE_KEY = ["source", "seq"]
 COMPONENTS = ("master", "worker", "app")
@@ -132,19 +132,17 @@ def probe_availability(probes: DataFrame) -> DataFrame:
                     "first_check", "last_check"))
 
 
-def _indexed_records(probes: DataFrame, rows_per_chunk: int) -> DataFrame:
-    records = keep_one(status_records(probes).select(
+def _distinct_records(probes: DataFrame) -> DataFrame:
+    return keep_one(status_records(probes).select(
         "source", "component", "seq", "status", "last_check"), PROBE_KEY)
-    return ordered_scan(records, ["source", "component"], ["seq"], index="_i",
-                        rows_per_chunk=rows_per_chunk)
 
 
 def probe_status_changes(probes: DataFrame,
                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Records whose status differs from the previous record of the same component."""
-    indexed = _indexed_records(probes, rows_per_chunk)
-    paired = value_before(indexed, ["source", "component"], "_i", 1,
-                          {"status": "from_status", "seq": "previous_seq"})
+    paired = ordered_scan(_distinct_records(probes), ["source", "component"], ["seq"],
+                          previous={"from_status": F.col("status"), "previous_seq": F.col("seq")},
+                          rows_per_chunk=rows_per_chunk)
     return (paired.filter(F.col("from_status").isNotNull()
                           & (F.col("from_status") != F.col("status")))
             .select("source", "component", "seq", "previous_seq", "from_status",
@@ -155,25 +153,26 @@ def health_intervals(probes: DataFrame,
                      rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Maximal runs of one status per (source, component), with start, end and length.
 
-    A run number is the running count of status changes; the interval ends
-    where the next run starts, found by an equi-join on the run number.
+    A status is healthy or not, so the records of one run share the latest record of the
+    other status, after which the run began. The interval ends where the next run
+    starts, which is one place after its own last record.
     """
     key = ["source", "component"]
-    indexed = _indexed_records(probes, rows_per_chunk)
-    paired = value_before(indexed, key, "_i", 1, {"status": "_prev"})
-    changes = paired.withColumn(
-        "_change", F.col("_prev").isNull() | (F.col("_prev") != F.col("status")))
-    runs = ordered_scan(changes.drop("_i"), key, ["seq"], sums={"_run": F.col("_change")},
-                        rows_per_chunk=rows_per_chunk)
+    healthy = F.col("status") == "healthy"
+    scanned = ordered_scan(_distinct_records(probes), key, ["seq"], index="_i",
+                           last={"_well": healthy, "_ill": ~healthy}, rows_per_chunk=rows_per_chunk)
+    runs = scanned.withColumn(
+        "_run", F.coalesce(F.when(healthy, F.col("_ill")).otherwise(F.col("_well")), F.lit(0)))
     intervals = (runs.groupBy(*key, "_run")
                  .agg(F.min("seq").alias("start_seq"),
                       F.min_by("status", "seq").alias("status"),
                       F.min_by("last_check", "seq").alias("started_at"),
                       F.max_by("last_check", "seq").alias("last_seen"),
+                      F.max("_i").alias("_end"),
                       F.count(F.lit(1)).cast("bigint").alias("probes")))
-    following = intervals.select(*key, (F.col("_run") - 1).alias("_run"),
+    following = intervals.select(*key, F.col("_run").alias("_end"),
                                  F.col("started_at").alias("ended_at"))
-    return (intervals.join(following, [*key, "_run"], "left")
+    return (intervals.join(following, [*key, "_end"], "left")
             .select(*key, "start_seq", "status", "started_at", "last_seen", "ended_at",
                     whole_seconds_between("started_at", "ended_at").alias("duration_s"),
                     "probes"))

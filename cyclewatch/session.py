@@ -20,6 +20,8 @@ _CONF_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Checkpoints go once no DataFrame needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (deduplication keys, running aggregates) in RocksDB, so
     # it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":

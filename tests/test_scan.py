@@ -43,3 +43,35 @@ def test_value_before_pairs_neighbours(spark):
     got = value_before(indexed, ["g"], "i", 1, {"v": "prev"})
     assert {(r.g, r.seq, r.prev) for r in got.collect()} == {
         ("a", 1, None), ("a", 5, "x"), ("a", 9, "y"), ("b", 2, None)}
+
+
+def test_latest_and_previous_rows_match_brute_force(spark):
+    rng = random.Random(3)
+    data = [("hot", s, rng.random() < 0.1) for s in range(300)] + [("hot", 10**15, True)]
+    data += [(g, s, rng.random() < 0.5) for g in ("a", None, "z") for s in range(9)]
+    want, groups = {}, {}
+    for g, seq, ok in data:
+        groups.setdefault(g, []).append((seq, ok))
+    for g, items in groups.items():
+        latest, before = None, None
+        for i, (seq, ok) in enumerate(items, start=1):
+            latest = i if ok else latest
+            want[(g, seq)] = (i, latest, before)
+            before = seq
+    df = spark.createDataFrame(rng.sample(data, len(data)), "g string, seq long, ok boolean")
+    for rows in (1, 7, 1000):
+        got = ordered_scan(df, ["g"], ["seq"], index="i", last={"l": F.col("ok")},
+                           previous={"p": F.col("seq")}, rows_per_chunk=rows)
+        assert {(r.g, r.seq): (r.i, r.l, r.p) for r in got.collect()} == want
+
+
+def test_one_outlying_key_leaves_tasks_balanced(spark):
+    df = spark.range(1000).union(spark.range(10**15, 10**15 + 1)).selectExpr("'g' AS g", "id AS seq")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        scanned = ordered_scan(df, ["g"], ["seq"], index="i", rows_per_chunk=20)
+        sizes = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset(setting)
+    assert sum(sizes) == 1001 and max(sizes) < 500
