@@ -24,10 +24,12 @@ from pyspark.sql.types import LongType, StructType
 ROUNDS = 8
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 2099
 
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:]"
+
 _PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
-                  r"|(?i:password|passwd|secret|token|api_?key)[=:] ?[A-Za-z0-9/+_-]{6,})",
+                  rf"|{_SECRET_NAME}[ \t]*[\"']?[A-Za-z0-9/+_-]{{6,}})",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
     "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)"
@@ -37,7 +39,7 @@ _PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
-_MAY_HOLD = r"[0-9@]|(?i:password|passwd|secret|token|api_?key)[=:]"
+_MAY_HOLD = rf"[0-9@]|{_SECRET_NAME}"
 
 
 def permute(value: int, size: int, key: bytes, kind: str,
@@ -61,9 +63,9 @@ def permute(value: int, size: int, key: bytes, kind: str,
 
 
 def _characters(text: str, key: bytes, kind: str,
-                valid: Callable[[str], bool] = lambda _: True) -> str:
-    """Permute letters and digits among their own classes; other characters stay."""
-    classes = [(10, 48) if c in "0123456789" else (26, 97) if "a" <= c <= "z" else (26, 65)
+                valid: Callable[[str], bool] = lambda _: True, letters: int = 26) -> str:
+    """Permute digits and the first ``letters`` letters among their own classes; the rest stays."""
+    classes = [(10, 48) if c in "0123456789" else (letters, 97) if "a" <= c <= "z" else (letters, 65)
                if "A" <= c <= "Z" else (1, ord(c)) for c in text]
     size, value = 1, 0
     for (radix, zero), c in zip(classes, text):
@@ -164,8 +166,14 @@ def _email(text: str, key: bytes) -> str:
 
 
 def _credential(text: str, key: bytes) -> str:
-    name = re.match(r"AKIA|\w+[=:] ?", text)[0]
-    return name + _characters(text[len(name):], key, "credential")
+    def hexadecimal(x: str) -> bool:
+        return re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", x) is not None
+
+    name = re.match(rf"AKIA|{_SECRET_NAME}[ \t]*[\"']?", text)[0]
+    value = text[len(name):]
+    if hexadecimal(value):
+        return name + _characters(value, key, "credential", letters=6)
+    return name + _characters(value, key, "credential", lambda x: not hexadecimal(x))
 
 
 _RULES = {"email": _email, "credential": _credential, "iban": _iban, "ip": _ip, "phone": _phone,
