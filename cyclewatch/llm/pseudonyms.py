@@ -39,6 +39,7 @@ _PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
+_USUAL_CARD = r"\d{13,19}|(?:\d{4}[ -]){3}\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _MAY_HOLD = rf"[0-9@]|{_SECRET_NAME}"
 
 
@@ -185,18 +186,57 @@ def _pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _RULES[kind](text, key)
 
 
+def _starts_other(text: str, at: int, key: bytes) -> bool:
+    """Does an address, a date or a card number start at ``at``?"""
+    for kind in ("ip", "date", "card"):
+        match = re.compile(_PATTERNS[kind]).match(text, at)
+        if match and _value(text, at, match.end(), kind, key):
+            return True
+    return False
+
+
+def _value(text: str, start: int, end: int, kind: str, key: bytes,
+           usual: bool = False) -> tuple[int, str] | None:
+    """Where the value at ``start`` ends, and its pseudonym; None if no value passes its check.
+
+    The patterns of cards, phone numbers and IBANs can run on into what follows a value, so
+    it may also end before any separator up to ``end``. Card numbers cut out that way, or all if
+    ``usual``, need the usual grouping: a row of small numbers often has a valid checksum somewhere.
+    """
+    cuts = [i for i in range(end - 1, start, -1) if text[i] in " .-"] if kind in ("card", "phone", "iban") else []
+
+    def likely(stop: int) -> bool:
+        digits = sum(c.isdigit() for c in text[start:stop])
+        if kind == "card":
+            return digits == 16
+        return kind == "phone" and (digits == 11 if text.startswith("+1", start) else
+                                    stop < end and _starts_other(text, stop + 1, key))
+
+    for stop in sorted([end, *cuts], key=lambda x: not likely(x)) if cuts else [end]:
+        piece = text[start:stop]
+        if stop < end and not re.fullmatch(_PATTERNS[kind], piece):
+            continue
+        if kind == "card" and (usual or stop < end) and not re.fullmatch(_USUAL_CARD, piece):
+            continue
+        new = _pseudonym(kind, piece, key)
+        if new is not None:
+            return stop, new
+    return None
+
+
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, int]:
     """``text`` with its personal data replaced, and how many values were replaced."""
-    count = 0
-
-    def replace(match: re.Match) -> str:
-        nonlocal count
+    parts, done, at, failed = [], 0, 0, 0
+    while match := _ANY.search(text, at):
+        start, end = match.span()
         kind = next(k for k in _RULES if match[k] is not None)
-        new = _pseudonym(kind, match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
-    return _ANY.sub(replace, text), count
+        found = _value(text, start, end, kind, key, usual=start < failed)
+        if found is None:  # a value may still start inside the match
+            at, failed = start + 1, max(failed, end)
+            continue
+        parts += text[done:start], found[1]
+        done = at = found[0]
+    return "".join([*parts, text[done:]]), len(parts) // 2
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
