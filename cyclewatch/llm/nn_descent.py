@@ -4,7 +4,8 @@ Random projection trees give every vector a first list of near neighbours.
 Then neighbours of neighbours are compared until that finds hardly any new
 link. A list full of links is saturated: there may be more than it holds, so it
 is enlarged to the vector's whole component, in blocks. A brute-force audit of some
-vectors measures recall, and more trees are grown until it is high enough.
+vectors measures recall, and more trees are grown until it is high enough. If it never
+is, all vectors are compared with all others.
 """
 
 from __future__ import annotations
@@ -24,7 +25,9 @@ NEIGHBOURS = 8
 LEAF = 1_000
 TREES = 12
 #: Vectors whose links are searched exhaustively, the recall to reach and the most attempts.
-AUDITED, RECALL, ATTEMPTS = 512, 0.98, 4
+AUDITED, RECALL, ATTEMPTS = 2_048, 0.98, 4
+#: Rows of a block, and of the parts it is compared in, when all vectors are compared.
+WIDE, TILE = 50_000, 2_000
 _LINKS = "a bigint, b bigint, cosine double"
 
 
@@ -57,6 +60,21 @@ def _links(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
                                       ["a", "b", "cosine"])
 
 
+def _planes(count: int) -> int:
+    """How many planes cut ``count`` vectors into leaves."""
+    return max(0, math.ceil(math.log2(max(1, count / LEAF))))
+
+
+def _trees_needed(count: int, threshold: float) -> int:
+    """Trees that bring two vectors at the threshold into one leaf with a chance of ``RECALL``.
+
+    A random plane parts them in proportion to their angle. More vectors need more planes, so
+    one tree keeps fewer pairs together. The cut along the last projection counts as a plane.
+    """
+    together = (1 - math.acos(min(1.0, max(-1.0, threshold))) / math.pi) ** (_planes(count) + 1)
+    return TREES if together > RECALL else max(TREES, math.ceil(math.log(1 - RECALL) / math.log1p(-together)))
+
+
 def _grow_trees(vectors: DataFrame, count: int, trees: int, seed: int, k: int,
                 threshold: float) -> DataFrame:
     """Each vector's nearest ones in the leaf it falls into, over several trees.
@@ -64,7 +82,7 @@ def _grow_trees(vectors: DataFrame, count: int, trees: int, seed: int, k: int,
     A leaf is a run of vectors in the order of their sides of random planes, then of one
     more projection, so a dense spot is cut up like any other.
     """
-    planes = max(0, math.ceil(math.log2(max(1, count / LEAF))))
+    planes = _planes(count)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,6 +182,59 @@ def _count_links(threshold: float):
     return compare
 
 
+def _tie_links(threshold: float):
+    """Counts of links (``n``), and links that tie each component together, never all of them."""
+    none = np.iinfo(np.int64).max
+
+    def compare(left: pa.Table, right: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, others, sizes = left["id"].to_numpy(), right["id"].to_numpy(), right["size"].to_numpy()
+        rows, columns = (_matrix(x["vector"].combine_chunks()) for x in (left, right))
+        counts = np.zeros(len(ids), np.int64)
+        for i in range(0, len(ids), TILE):
+            for j in range(0, len(others), TILE):
+                a, b = ids[i:i + TILE], others[j:j + TILE]
+                linked = (rows[i:i + TILE] @ columns[j:j + TILE].T >= threshold) & (a[:, None] != b[None, :])
+                some, met = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+                if not len(some):
+                    continue
+                linked, a, b = linked[np.ix_(some, met)], a[some], b[met]
+                counts[i + some] += linked @ sizes[j + met]
+                least, before = a, None
+                while before is None or (least != before).any():
+                    across = np.where(linked, least[:, None], none).min(axis=0)
+                    before, least = least, np.where(linked, across[None, :], none).min(axis=1)
+                yield _ties(np.concatenate([a, b]), np.concatenate([least, across]), 0)
+        some = np.flatnonzero(counts)
+        yield _ties(ids[some], ids[some], counts[some])
+    return compare
+
+
+def _ties(a: np.ndarray, b: np.ndarray, n: np.ndarray | int) -> pa.RecordBatch:
+    n = np.broadcast_to(n, a.shape).astype(np.int64)
+    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "n"])
+
+
+def _compare_all(same: DataFrame, count: int, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What ``_counted`` returns, from comparing every vector with every other."""
+    blocks = max(1, math.ceil(count / WIDE), min(16, count // TILE))
+    every = same.withColumn("part", F.lit(0)).withColumn("blocks", F.lit(blocks).cast("bigint"))
+    found = materialize(_in_blocks(every, every, "a bigint, b bigint, n bigint", _tie_links(threshold)))
+    counts = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    return counts, connected_components(found.select("a", "b"))
+
+
+def _recall(counts: DataFrame, truth: DataFrame, k: int) -> float:
+    """Mean share of its links that an audited vector with links has in ``counts``.
+
+    Vectors with few links are judged apart from those with many, which a large
+    group of near copies can outnumber; the lower mean counts.
+    """
+    seen = (truth.where("n > 0").withColumnRenamed("n", "true").join(counts, "id", "left")
+            .withColumn("share", F.least(F.coalesce("n", F.lit(0)), "true") / F.col("true")))
+    return min((r.share for r in seen.groupBy(F.col("true") > k).agg(F.avg("share").alias("share")).collect()),
+               default=1.0)
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int = NEIGHBOURS) -> DataFrame:
     """Groups of vectors linked by a cosine of ``threshold`` or more.
 
@@ -188,9 +259,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
     truth = materialize(_in_blocks(*(x.withColumn("part", F.lit(0)).withColumn("blocks", blocks)
                                      for x in (audited, same)), "id bigint, n bigint",
                                    _count_links(threshold)).groupBy("id").agg(F.sum("n").alias("n")))
-    grown = None
+    grown, first = None, _trees_needed(count, threshold)
     for attempt in range(ATTEMPTS):
-        trees = materialize(_grow_trees(points, count, TREES << attempt, attempt, k, threshold))
+        trees = materialize(_grow_trees(points, count, first << attempt, attempt, k, threshold))
         grown = trees if grown is None else grown.union(trees)
         links = grown.where(F.col("cosine") >= threshold)
         graph, known = materialize(_nearest(grown, k)), 0
@@ -202,10 +273,10 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
             if known <= 1.01 * before:
                 break
         counts, component = _counted(same, graph, links, threshold, k)
-        seen = counts.join(truth.withColumnRenamed("n", "true"), "id").agg(
-            F.sum(F.least("n", "true")), F.sum("true")).first()
-        if not seen[1] or seen[0] >= RECALL * seen[1]:
+        if _recall(counts, truth, k) >= RECALL:
             break
+    else:
+        counts, component = _compare_all(same, count, threshold)
 
     named = (same.join(counts, "id", "left").join(component, F.col("id") == F.col("node"), "left")
              .select("vector", (F.coalesce("n", F.lit(0)) + F.col("size") - 1).alias("n_links"),
