@@ -136,12 +136,15 @@ def _iban(text: str, key: bytes) -> str | None:
 
 
 def _ip(text: str, key: bytes) -> str | None:
-    def valid(x: int) -> bool:
-        return 0 < x >> 24 < 224 and x >> 24 != 127
+    def reserved(x: int) -> bool:
+        return x >> 24 in (0, 127) or x >> 24 >= 224
 
     octets = [int(x) for x in text.split(".")]
-    value = int.from_bytes(bytes(octets), "big") if max(octets) < 256 else 0
-    return ".".join(map(str, permute(value, 1 << 32, key, "ip", valid).to_bytes(4, "big"))) if valid(value) else None
+    if max(octets) > 255:
+        return None
+    value = int.from_bytes(bytes(octets), "big")
+    new = permute(value, 1 << 32, key, "ip", lambda x: reserved(x) == reserved(value))
+    return ".".join(map(str, new.to_bytes(4, "big")))
 
 
 def _date(text: str, key: bytes) -> str | None:
