@@ -4,7 +4,8 @@ A byte goes if a string of ``LENGTH`` bytes around it also starts earlier. To fi
 such strings without an index of every byte, each one is represented by an
 anchor: of the short grams inside it, the one with the smallest hash. Equal
 strings have equal anchors, so only the surroundings of anchors that occur
-more than once need to be brought together and compared.
+more than once need to be brought together and compared. Those of a very common
+anchor would be too many for one task: their strings are compared one by one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ LENGTH, GRAM = 100, 32
 PLACES = LENGTH - GRAM + 1
 AROUND = PLACES - 1 + LENGTH
 BITS = 23
+#: Anchors that occur more often are common; they have a smaller table of flags.
+COMMON, COMMON_BITS = 4_000, 20
 ROWS_PER_STEP = 2_000
 
 
@@ -53,8 +56,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, grams[at]
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes.astype(U64)) >> U64(64 - BITS)).astype(np.int64)
+def _cells(hashes: np.ndarray, bits: int = BITS) -> np.ndarray:
+    return (mix(hashes.astype(U64)) >> U64(64 - bits)).astype(np.int64)
 
 
 def _flags(df: DataFrame, column: str):
@@ -64,14 +67,81 @@ def _flags(df: DataFrame, column: str):
     return df.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
 
 
-def _surroundings(docs: DataFrame, repeated) -> DataFrame:
+def _anchor_flags(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Flags of the cells of all repeated anchors, and of the common ones among them."""
+    def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        anchors = batch["anchor"].to_numpy().view(np.uint64)
+        yield np.concatenate([_cells(anchors), (1 << BITS) + _cells(
+            anchors[batch["common"].to_numpy(zero_copy_only=False)], COMMON_BITS)])
+
+    found = summed_cells(repeated.select("anchor", (F.col("count") > COMMON).alias("common")),
+                         (1 << BITS) + (1 << COMMON_BITS), cells) > 0
+    return found[:1 << BITS], found[1 << BITS:]
+
+
+def _common_strings(docs: DataFrame, common) -> DataFrame:
+    """The parts said before around common anchors.
+
+    The first place of each string is its minimum, which Spark takes in part before the
+    shuffle. Every other place is a repeat, so places only have to meet the first places
+    of their own document, never all places of a string.
+    """
+    def places(strings: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = np.unpackbits(common.value).astype(bool)
+            for batch in batches:
+                ids = batch["doc_id"].to_numpy()
+                for first, data, offsets in text_chunks(batch["text"]):
+                    at, hashes = _anchors(data, offsets)
+                    hit = wanted[_cells(hashes, COMMON_BITS)]
+                    at, hashes = at[hit], hashes[hit]
+                    order = np.lexsort((at, hashes))
+                    at, hashes = at[order], hashes[order]
+                    row = np.searchsorted(offsets, at, side="right") - 1
+                    low = np.maximum(at - (PLACES - 1), offsets[row])
+                    high = np.minimum(at, offsets[row + 1] - LENGTH)
+                    # a string that holds its anchor twice belongs to the first of them
+                    again = 1 + np.flatnonzero(hashes[1:] == hashes[:-1])
+                    low[again] = np.maximum(low[again], at[again - 1] + 1)
+                    real = low <= high
+                    at, hashes, row, low, high = (x[real] for x in (at, hashes, row, low, high))
+                    doc, begin = ids[first + row], offsets[row]
+                    if not strings:
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(x) for x in (doc, at - begin, low - begin, high - begin)],
+                            ["doc_id", "place", "low", "high"])
+                        continue
+                    size = high - low + 1
+                    of = np.repeat(np.arange(len(at)), size)
+                    start = np.arange(len(of)) - np.repeat(np.cumsum(size) - size, size) + low[of]
+                    string = mix(piece_hash(prefix_hash(data), start, start + LENGTH) ^ hashes[of])
+                    order = np.lexsort((start, doc[of], string))
+                    one = order[np.unique(string[order], return_index=True)[1]]
+                    of, start = of[one], start[one]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (string[one].view(np.int64), doc[of], start - begin[of],
+                                               (at - begin)[of])], ["string", "doc_id", "start", "place"])
+        return docs.mapInArrow(run, "string bigint, doc_id bigint, start bigint, place bigint" if strings
+                               else "doc_id bigint, place bigint, low bigint, high bigint")
+
+    firsts = (places(True).groupBy("string").agg(F.min(F.struct("doc_id", "start", "place")).alias("first"))
+              .groupBy("first.doc_id", "first.place").agg(F.collect_set("first.start").alias("firsts")))
+    return places(False).join(firsts, ["doc_id", "place"], "left").selectExpr("doc_id", f"""inline(
+        if(firsts IS NULL, array(struct(low AS start, high + {LENGTH} AS stop)),
+           transform(filter(sequence(low, high), s -> NOT array_contains(firsts, s)),
+                     s -> struct(s AS start, s + {LENGTH} AS stop))))""")
+
+
+def _surroundings(docs: DataFrame, repeated, common) -> DataFrame:
+    """The text around each repeated anchor that is not common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(repeated.value).astype(bool)
+        left_out = np.unpackbits(common.value).astype(bool)
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
                 at, hashes = _anchors(data, offsets)
-                hit = wanted[_cells(hashes)]
+                hit = wanted[_cells(hashes)] & ~left_out[_cells(hashes, COMMON_BITS)]
                 at, hashes = at[hit], hashes[hit]
                 row = np.searchsorted(offsets, at, side="right") - 1
                 for a in range(0, len(at), ROWS_PER_STEP):
@@ -169,9 +239,13 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     repeated = (known.select("text").mapInArrow(hashes, "anchor bigint").groupBy("anchor").count()
                 .where("count > 1"))
-    spans = (_surroundings(known, _flags(repeated, "anchor")).repartition("anchor")
+    flags = _anchor_flags(repeated)
+    wanted, common = (docs.sparkSession.sparkContext.broadcast(np.packbits(x)) for x in flags)
+    spans = (_surroundings(known, wanted, common).repartition("anchor")
              .sortWithinPartitions("anchor", "doc_id", "place")
              .mapInArrow(_said_before, "doc_id bigint, start bigint, stop bigint"))
+    if flags[1].any():
+        spans = spans.union(_common_strings(known, common))
     spans = materialize(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     changed = _flags(spans, "doc_id")
 
