@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.llm import (byte_bpe, exact_dedup, jaccard_join, language_model, nn_descent,
-                            packing, pseudonyms, repeated_passages, toxicity)
+                            packing, pseudonyms, repeated_passages, sharding, toxicity)
 from cyclewatch.llm.token_bytes import read_ranks, tokenizer_file
+from cyclewatch.session import run_dir
 from cyclewatch.sources.tables import table_path
 
 TOXIC_FROM = 0.3
@@ -85,3 +86,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens go in sequences of 2048."""
     ranks = read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     return packing.pack(packing.token_pieces(documents(spark, tables_dir), ranks))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The shard and slot of every document, read back from the shuffled shards as written."""
+    written = sharding.write_shards(
+        sharding.shuffle_into_shards(documents(spark, tables_dir).select("doc_id", "text")),
+        run_dir(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    return written.select("doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"),
+                          F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+                          "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
