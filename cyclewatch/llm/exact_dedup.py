@@ -71,13 +71,15 @@ def exact_duplicates(docs: DataFrame, runs_per_merge: int = RUNS_PER_MERGE) -> D
               .sortWithinPartitions("digest", F.asc_nulls_last("keep_id"))
               .mapInArrow(_merge, _SCHEMA))
     slices = 1
-    while slices < n_runs:
+    while True:  # even one shuffle partition has runs from several input partitions to merge
         slices *= runs_per_merge
         part = F.pmod(F.xxhash64("digest"), F.lit(slices))
         groups = (groups.withColumn("run", F.floor(F.col("run") / runs_per_merge).cast("int"))
                   .repartition(n_runs, "run", part)
                   .sortWithinPartitions("digest", F.asc_nulls_last("keep_id"))
                   .mapInArrow(_merge, _SCHEMA))
+        if slices >= n_runs:
+            break
     return (hashed.join(groups.drop("run"), "digest")
             .select("doc_id", "keep_id", "group_size",
                     F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull())
