@@ -1,6 +1,6 @@
 """Personal data replaced by pseudonyms of the same format.
 
-Card numbers, phone numbers, IBANs, social security numbers, IPv4 addresses,
+Card numbers, phone numbers, IBANs, social security numbers, IP addresses,
 e-mail addresses, dates and credentials are found by pattern and checked
 (checksum, ranges, calendar). A keyed Feistel permutation then maps each value
 to another valid one of its kind. One key maps equal values to equal
@@ -26,21 +26,28 @@ _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049  # 1900 to 209
 
 _SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)[\"']?[ \t]*[=:]"
 
+_KEY_PREFIX = r"(?:gh[opsu]_|sk[-_]|xox[abps]-|AIza)(?:(?:live|test|proj)[-_])?"
+_HEX4 = "[0-9A-Fa-f]{1,4}"
+
 _PATTERNS = {
     "email": r"(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "credential": r"(?<![A-Za-z0-9])(?:AKIA[0-9A-Z]{16}(?![0-9A-Za-z])"
+                  rf"|{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}"
                   rf"|{_SECRET_NAME}[ \t]*[\"']?[A-Za-z0-9/+_-]{{6,}})",
-    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)",
-    "phone": r"(?<![\w+])\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\w)"
-             r"|(?<![\w.-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
-    "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}(?P<mark>[./-])\d{2}(?P=mark)\d{4})(?![\w/-]|\.\w)",
-    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "ip": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w)",
+    "ip6": rf"(?<![\w:.])(?:{_HEX4}(?::{_HEX4}){{7}}|{_HEX4}(?::{_HEX4}){{0,5}}::(?:{_HEX4}(?::{_HEX4}){{0,5}})?)(?![\w:])",
+    "phone": r"(?<![\w+])\+[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,4}\)?){2,5}(?!\w)"
+             r"|(?<![\w.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])"
+             r"|(?<![\w.-])\(?0[0-9]{2,4}\)?[ -][0-9]{3,4}[ -]?[0-9]{3,4}(?![\w-])",
+    "date": r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?P<mark>[./-])[0-9]{2}(?P=mark)[0-9]{4})"
+            r"(?!(?!T[0-9]{2}:)[\w/-]|\.\w)",
+    "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",
+    "card": r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _PATTERNS.items()))
-_USUAL_CARD = r"\d{13,19}|(?:\d{4}[ -]){3}\d{1,4}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
-_MAY_HOLD = rf"[0-9@]|{_SECRET_NAME}"
+_USUAL_CARD = r"[0-9]{13,19}|(?:[0-9]{4}[ -]){3}[0-9]{1,4}(?:[ -][0-9]{1,3})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+_MAY_HOLD = rf"[0-9@]|::|{_KEY_PREFIX}|{_SECRET_NAME}"
 
 
 def permute(value: int, size: int, key: bytes, kind: str,
@@ -108,7 +115,7 @@ def _card(text: str, key: bytes) -> str | None:
 
 def _phone(text: str, key: bytes) -> str | None:
     digits = re.sub(r"[^0-9]", "", text)
-    code = re.match(r"\+(\d{1,3})(?!\d)|\+(1)|\+(\d\d)|", text)
+    code = re.match(r"\+([0-9]{1,3})(?![0-9])|\+(1)|\+([0-9]{2})|", text)
     code = next(filter(None, code.groups()), "")
     rest = digits[len(code):]
     if not 8 <= len(digits) <= 15 or len(rest) < 6:
@@ -147,6 +154,12 @@ def _ip(text: str, key: bytes) -> str | None:
     return ".".join(map(str, new.to_bytes(4, "big")))
 
 
+def _ip6(text: str, key: bytes) -> str | None:
+    if not any(c in "0123456789" for c in text) or text.count(":") < 3 and not text.startswith(("fe80", "FE80")):
+        return None  # more likely a name in a program
+    return _characters(text, key, "ip6", letters=6)
+
+
 def _date(text: str, key: bytes) -> str | None:
     mark = re.search(r"[^0-9]", text)[0]
     parts = [int(x) for x in text.split(mark)]
@@ -166,21 +179,22 @@ def _date(text: str, key: bytes) -> str | None:
 
 def _email(text: str, key: bytes) -> str:
     name, _, host = text.partition("@")
-    return f"{_characters(name, key, 'email')}@{host}"
+    host, _, last = host.rpartition(".")  # the domain's ending stays
+    return f"{_characters(name, key, 'email')}@{_characters(host, key, 'host')}.{last}"
 
 
 def _credential(text: str, key: bytes) -> str:
     def hexadecimal(x: str) -> bool:
         return re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", x) is not None
 
-    name = re.match(rf"AKIA|{_SECRET_NAME}[ \t]*[\"']?", text)[0]
+    name = re.match(rf"AKIA|{_KEY_PREFIX}|{_SECRET_NAME}[ \t]*[\"']?", text)[0]
     value = text[len(name):]
     if hexadecimal(value):
         return name + _characters(value, key, "credential", letters=6)
     return name + _characters(value, key, "credential", lambda x: not hexadecimal(x))
 
 
-_RULES = {"email": _email, "credential": _credential, "iban": _iban, "ip": _ip, "phone": _phone,
+_RULES = {"email": _email, "credential": _credential, "iban": _iban, "ip": _ip, "ip6": _ip6, "phone": _phone,
           "date": _date, "ssn": _ssn, "card": _card}
 
 
