@@ -4,6 +4,7 @@ Categories and customers are compared exactly as stored: case, spaces and
 other Unicode make different groups, and NULL is a group of its own. Means
 are exact: amounts are summed as decimals, so the result does not depend on
 how rows are split over tasks, then divided by the count of non-NULL amounts.
+Amounts too large for that (or NaN) are summed apart, as doubles.
 """
 
 from __future__ import annotations
@@ -11,24 +12,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.functions.time import whole_seconds_between
+from cyclewatch.functions.time import micros, whole_seconds_between
 from cyclewatch.operators.dedupe import keep_one
 from cyclewatch.operators.scan import DEFAULT_ROWS_PER_CHUNK, ordered_scan
 
 ORDER_KEY = ["cycle_id", "order_id"]
-# Decimal used for order-independent sums of amounts.
-EXACT = "decimal(38,9)"
+# Decimal used for order-independent sums of amounts; a sum of it holds ten more digits.
+EXACT = "decimal(28,9)"
 # The product categories the order job generates.
 CATEGORIES = ("Electronics", "Clothing", "Books", "Home")
 
 
+def sum_parts(col: str) -> tuple[Column, Column]:
+    """Two sums that make up the whole: amounts that fit a decimal, exactly, and all others."""
+    exact = F.col(col).try_cast(EXACT)
+    return F.sum(exact), F.sum(F.when(exact.isNull(), F.col(col)))
+
+
+def whole_sum(exact: Column, others: Column) -> Column:
+    """The double that both parts of a sum make; NULL if neither has a value."""
+    return F.coalesce(exact.cast("double") + others, exact.cast("double"), others)
+
+
 def exact_sum(col: str) -> Column:
-    return F.sum(F.col(col).cast(EXACT))
+    return whole_sum(*sum_parts(col))
 
 
 def exact_mean(col: str) -> Column:
-    """Mean of the non-NULL values, NULL when there are none; exact decimal sum."""
-    return exact_sum(col).cast("double") / F.count(col)
+    """Mean of the non-NULL values, NULL when there are none."""
+    return F.try_divide(exact_sum(col), F.count(col))
 
 
 def _report_aggs(with_max: bool) -> list[Column]:
@@ -69,14 +81,15 @@ def customer_analysis_by_cycle(orders: DataFrame, more_than: int = 5) -> DataFra
 
 def category_analysis_by_source(orders: DataFrame) -> DataFrame:
     """The category report per generating job, with the number of cycles behind it."""
+    exact, others = sum_parts("amount")
     per_cycle = (orders.groupBy("source", "product_category", "cycle_id")
                  .agg(F.count(F.lit(1)).alias("_n"),
-                      exact_sum("amount").alias("_sum"),
+                      exact.alias("_sum"), others.alias("_others"),
                       F.count("amount").alias("_cnt"),
                       F.max("amount").alias("_max")))
     return (per_cycle.groupBy("source", "product_category")
             .agg(F.sum("_n").cast("bigint").alias("total_orders"),
-                 (F.sum("_sum") / F.sum("_cnt")).cast("double").alias("avg_amount"),
+                 F.try_divide(whole_sum(F.sum("_sum"), F.sum("_others")), F.sum("_cnt")).alias("avg_amount"),
                  F.max("_max").alias("max_amount"),
                  F.count(F.lit(1)).cast("bigint").alias("cycles")))
 
@@ -172,9 +185,8 @@ def late_orders(orders: DataFrame, late_after_s: int = 3600) -> DataFrame:
 
     The start is the lower median of the cycle's ordered_at values.
     """
-    start_us = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY "
-                      "timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ordered_at))")
-    starts = (orders.groupBy("cycle_id")
+    start_us = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _us)")
+    starts = (orders.select("cycle_id", micros("ordered_at").alias("_us")).groupBy("cycle_id")
               .agg(F.timestamp_add("MICROSECOND", start_us.cast("bigint"),
                                    F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("_start")))
     late = (orders.join(starts, "cycle_id")
@@ -193,7 +205,7 @@ def top_customers_by_category(orders: DataFrame, k: int = 10) -> DataFrame:
     counts = (orders.filter(F.col("product_category").isNotNull())
               .groupBy("product_category", "customer_id")
               .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"),
-                   exact_sum("amount").cast("double").alias("total_amount")))
+                   exact_sum("amount").alias("total_amount")))
     ranking = Window.partitionBy("product_category").orderBy(
         F.col("order_count").desc(), F.col("customer_id").asc_nulls_first())
     return (counts.withColumn("rank", F.row_number().over(ranking).cast("int"))
@@ -235,14 +247,15 @@ def approx_hot_customers(orders: DataFrame, share: float = 0.05) -> DataFrame:
 def customer_spend_history(orders: DataFrame,
                            rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Per customer and cycle: orders and spend, with running totals over cycles."""
+    exact, others = sum_parts("amount")
     per_cycle = (orders.groupBy("customer_id", "cycle_id")
                  .agg(F.count(F.lit(1)).cast("bigint").alias("orders"),
-                      F.coalesce(exact_sum("amount"), F.lit(0).cast(EXACT)).alias("_spend")))
+                      F.coalesce(exact, F.lit(0)).alias("_spend"), F.coalesce(others, F.lit(0.0)).alias("_others")))
     running = ordered_scan(per_cycle, ["customer_id"], ["cycle_id"],
                            sums={"running_orders": F.col("orders"),
-                                 "_running_spend": F.col("_spend")},
+                                 "_running_spend": F.col("_spend"), "_running_others": F.col("_others")},
                            rows_per_chunk=rows_per_chunk)
     return running.select("customer_id", "cycle_id", "orders",
-                          F.col("_spend").cast("double").alias("spend"),
+                          whole_sum(F.col("_spend"), F.col("_others")).alias("spend"),
                           F.col("running_orders").cast("bigint").alias("running_orders"),
-                          F.col("_running_spend").cast("double").alias("running_spend"))
+                          whole_sum(F.col("_running_spend"), F.col("_running_others")).alias("running_spend"))

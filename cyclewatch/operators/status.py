@@ -132,7 +132,8 @@ def probe_availability(probes: DataFrame) -> DataFrame:
                     "first_check", "last_check"))
 
 
-def _distinct_records(probes: DataFrame) -> DataFrame:
+def distinct_records(probes: DataFrame) -> DataFrame:
+    """Status and check time of every distinct master and worker probe."""
     return keep_one(status_records(probes).select(
         "source", "component", "seq", "status", "last_check"), PROBE_KEY)
 
@@ -140,7 +141,7 @@ def _distinct_records(probes: DataFrame) -> DataFrame:
 def probe_status_changes(probes: DataFrame,
                          rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Records whose status differs from the previous record of the same component."""
-    paired = ordered_scan(_distinct_records(probes), ["source", "component"], ["seq"],
+    paired = ordered_scan(distinct_records(probes), ["source", "component"], ["seq"],
                           previous={"from_status": F.col("status"), "previous_seq": F.col("seq")},
                           rows_per_chunk=rows_per_chunk)
     return (paired.filter(F.col("from_status").isNotNull()
@@ -159,7 +160,7 @@ def health_intervals(probes: DataFrame,
     """
     key = ["source", "component"]
     healthy = F.col("status") == "healthy"
-    scanned = ordered_scan(_distinct_records(probes), key, ["seq"], index="_i",
+    scanned = ordered_scan(distinct_records(probes), key, ["seq"], index="_i",
                            last={"_well": healthy, "_ill": ~healthy}, rows_per_chunk=rows_per_chunk)
     runs = scanned.withColumn(
         "_run", F.coalesce(F.when(healthy, F.col("_ill")).otherwise(F.col("_well")), F.lit(0)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import fleet as ops
+from cyclewatch.operators import outages
 from cyclewatch.plans.log_plans import (APP_STATUS_SQL, EDGE_SPACE_CLASS,
                                        RESTART_COUNTS_FULL_HISTORY_SQL)
 from cyclewatch.plans.log_plans import FLAG_LOG_LINES_SQL, PARSE_LOG_LINES_SQL
@@ -69,6 +70,12 @@ def status_at_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL over views named after the input tables.
 
+def cluster_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages of every master and worker page, pooled from all jobs that use it."""
+    return outages.cluster_outages(*(read_table(spark, tables_dir, name)
+                                     for name in ("fleet_sources", "probe_responses", "job_attempts")))
+
+
 UNREGISTERED_SOURCES_SQL = """
 WITH seen AS (
   SELECT source, 'logs' AS t FROM app_log_lines
@@ -207,3 +214,29 @@ FROM keys k
 LEFT JOIN att USING (source, day) LEFT JOIN probes USING (source, day)
 LEFT JOIN errs USING (source, day) LEFT JOIN cyc USING (source, day)
 """
+
+CLUSTER_OUTAGES_SQL = f"""
+WITH pages AS (
+  SELECT 'master' AS component, master_url AS url, source FROM fleet_sources
+  UNION SELECT 'worker', worker_url, source FROM fleet_sources),
+checks AS (
+  SELECT 'master' AS component, source, status, last_check FROM ({MASTER_STATUS_SQL})
+  UNION ALL SELECT 'worker', source, status, last_check FROM ({WORKER_STATUS_SQL})),
+times AS (
+  SELECT component, url, last_check AS moment, bool_or(status = 'healthy') AS up, COUNT(*) AS n
+  FROM checks JOIN pages USING (component, source) GROUP BY ALL),
+marked AS (
+  SELECT *, COUNT(*) FILTER (WHERE up) OVER (PARTITION BY component, url ORDER BY moment) AS run,
+         MIN(CASE WHEN up THEN moment END) OVER (PARTITION BY component, url ORDER BY moment
+                                             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_up
+  FROM times),
+outages AS (
+  SELECT component, url, MIN(moment) AS started_at, MAX(next_up) AS ended_at, SUM(n)::BIGINT AS checks
+  FROM marked WHERE NOT up GROUP BY component, url, run),
+failed AS (SELECT DISTINCT source, seq, started_at AS moment FROM job_attempts WHERE NOT ok)
+SELECT o.*, (SELECT COUNT(*) FROM pages p WHERE p.component = o.component AND p.url = o.url) AS jobs,
+       (SELECT COUNT(*) FROM pages p JOIN failed f USING (source)
+        WHERE p.component = o.component AND p.url = o.url AND f.moment >= o.started_at
+          AND (o.ended_at IS NULL OR f.moment < o.ended_at)) AS failed_attempts
+FROM outages o
+"""

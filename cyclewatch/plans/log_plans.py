@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclewatch.functions.text import (ERROR_KEYWORDS, RESTART_KEYWORDS, RESTART_WORD,
                                        SUCCESS_KEYWORDS)
 from cyclewatch.operators import logs as ops
+from cyclewatch.operators import runs
 from cyclewatch.session import run_dir
 from cyclewatch.sources.tables import read_table
 
@@ -15,6 +16,11 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "app_log_lines")
 
 
+def job_runs_from_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job's run history, from its log alone."""
+    return runs.job_runs_from_log(_lines(spark, tables_dir))
+
+
 def dedupe_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each shipped line, by (source, seq)."""
     return ops.dedupe_log_lines(_lines(spark, tables_dir))
@@ -277,3 +283,28 @@ r AS (
 SELECT r.source, r.rec AS seq, p.logged_at, p.level, p.message, r.extra_lines, r.text
 FROM r JOIN p ON p.source = r.source AND p.seq = r.rec
 """
+
+JOB_RUNS_FROM_LOG_SQL = f"""
+WITH m AS (
+  SELECT source, seq, logged_at, regexp_replace(message, {_TRIM_EDGES}) AS message
+  FROM ({PARSE_LOG_LINES_SQL}) WHERE level IS NOT NULL),
+s AS (
+  SELECT *, MAX(CASE WHEN regexp_full_match(message, '🔄 attempt #[0-9]{{1,9}} starting') THEN seq END)
+              OVER (PARTITION BY source ORDER BY seq) AS start_seq,
+         message = '✓ processing COMPLETED' OR starts_with(message, '💥 job error:') AS is_end
+  FROM m),
+r AS (
+  SELECT source, start_seq, arg_min(logged_at, seq) AS started_at, arg_min(message, seq) AS start,
+         arg_min(message, seq) FILTER (WHERE is_end) AS ending, arg_min(logged_at, seq) FILTER (WHERE is_end) AS ended_at,
+         arg_min(message, seq) FILTER (WHERE regexp_full_match(message, '✓ [0-9]{{1,9}} orders generated')) AS orders,
+         arg_min(message, seq) FILTER (WHERE regexp_full_match(message, '- categories: [0-9]{{1,9}} rows')) AS categories,
+         arg_min(message, seq) FILTER (WHERE regexp_full_match(message, '- customers: [0-9]{{1,9}} rows')) AS customers
+  FROM s WHERE start_seq IS NOT NULL GROUP BY source, start_seq)
+SELECT source, start_seq, started_at, CAST(regexp_extract(start, '[0-9]+') AS INTEGER) AS attempt_no,
+       CASE WHEN ending IS NULL THEN 'unfinished' WHEN starts_with(ending, '✓') THEN 'completed' ELSE 'failed' END AS outcome,
+       ended_at, CAST(regexp_extract(orders, '[0-9]+') AS BIGINT) AS orders,
+       CAST(regexp_extract(categories, '[0-9]+') AS BIGINT) AS category_rows,
+       CAST(regexp_extract(customers, '[0-9]+') AS BIGINT) AS customer_rows,
+       CASE WHEN starts_with(ending, '💥') THEN regexp_replace(substr(ending, 13), {_TRIM_EDGES}) END AS error
+FROM r
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cyclewatch.operators import orders as ops
+from cyclewatch.operators.cycles import cycle_completeness as completeness
 from cyclewatch.schemas import CATEGORY_REPORT, CUSTOMER_REPORT, SHOP_ORDERS
 from cyclewatch.session import run_dir
 from cyclewatch.sources.csv import read_csv, write_csv
@@ -73,6 +74,11 @@ def cycle_report_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.cycle_report_sizes(_shop(spark, tables_dir))
 
 
+def cycle_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cycle: expected against received orders, and the time from first to last."""
+    return completeness(_shop(spark, tables_dir))
+
+
 def dedupe_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each (cycle_id, order_id)."""
     return ops.dedupe_orders(_shop(spark, tables_dir))
@@ -256,6 +262,21 @@ SELECT o.cycle_id, MAX(o.source) AS source, COUNT(*) AS order_rows,
 FROM shop_orders o GROUP BY o.cycle_id
 """
 
+CYCLE_COMPLETENESS_SQL = """
+WITH expected AS (SELECT printf('ORD_%04d', range) AS order_id FROM range(1000)),
+missing AS (
+  SELECT cycle_id, COUNT(*) AS n
+  FROM (SELECT c.cycle_id, e.order_id FROM (SELECT DISTINCT cycle_id FROM shop_orders) c CROSS JOIN expected e
+        EXCEPT SELECT cycle_id, order_id FROM shop_orders)
+  GROUP BY cycle_id)
+SELECT o.cycle_id, 1000 AS expected_orders, COUNT(DISTINCT order_id) AS received_orders,
+       COALESCE(MAX(n), 0) AS missing_orders, MAX(n) IS NULL AS complete,
+       MIN(ordered_at) AS first_ordered_at, MAX(ordered_at) AS last_ordered_at,
+       CAST(floor((epoch_us(MAX(ordered_at)) - epoch_us(MIN(ordered_at))) / 1000) AS BIGINT) AS span_ms
+FROM shop_orders o LEFT JOIN missing m ON o.cycle_id IS NOT DISTINCT FROM m.cycle_id
+GROUP BY o.cycle_id
+"""
+
 DEDUPE_ORDERS_SQL = """
 SELECT DISTINCT cycle_id, source, order_id, customer_id, product_category, amount, ordered_at
 FROM shop_orders

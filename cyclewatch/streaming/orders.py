@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cyclewatch.operators.orders import ORDER_KEY, category_analysis, customer_analysis, EXACT
+from cyclewatch.operators.orders import (ORDER_KEY, category_analysis, customer_analysis,
+                                         sum_parts, whole_sum)
 from cyclewatch.schemas import CATEGORY_REPORT, CUSTOMER_REPORT, SHOP_ORDERS
 from cyclewatch.sources.csv import read_csv, write_csv
 from cyclewatch.streaming.tables import (append_unseen, read_appended, read_snapshot, run_to_end,
@@ -84,15 +85,16 @@ def stream_category_totals(stream: DataFrame, out_dir: str) -> str:
     after each batch the complete totals replace ``<out_dir>/totals``.
     """
     table = f"{out_dir}/totals"
+    exact, others = sum_parts("amount")
     totals = (stream.groupBy("product_category")
               .agg(F.count(F.lit(1)).cast("bigint").alias("total_orders"),
-                   F.sum(F.col("amount").cast(EXACT)).alias("_sum"),
+                   exact.alias("_sum"), others.alias("_others"),
                    F.count("amount").alias("_n"),
                    F.max("amount").alias("max_amount")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         (batch.select("product_category", "total_orders",
-                      (F.col("_sum") / F.col("_n")).cast("double").alias("avg_amount"),
+                      F.try_divide(whole_sum(F.col("_sum"), F.col("_others")), F.col("_n")).alias("avg_amount"),
                       "max_amount")
          .write.mode("overwrite").parquet(table))
 

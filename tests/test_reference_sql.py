@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_same_rows, duckdb_rows, rows
-from cyclewatch.plans import fleet_plans, log_plans, order_plans, retry_plans, status_plans
+from cyclewatch.plans import cycle_publisher, fleet_plans, log_plans, order_plans, retry_plans, status_plans
 
 CASES = [
     (order_plans.category_analysis, order_plans.CATEGORY_ANALYSIS_SQL),
@@ -14,6 +14,8 @@ CASES = [
     (order_plans.customer_analysis_by_cycle, order_plans.CUSTOMER_ANALYSIS_BY_CYCLE_SQL),
     (order_plans.category_analysis_by_source, order_plans.CATEGORY_ANALYSIS_BY_SOURCE_SQL),
     (order_plans.cycle_report_sizes, order_plans.CYCLE_REPORT_SIZES_SQL),
+    (order_plans.cycle_completeness, order_plans.CYCLE_COMPLETENESS_SQL),
+    (cycle_publisher.publish_complete_cycles, cycle_publisher.PUBLISH_COMPLETE_CYCLES_SQL),
     (order_plans.dedupe_orders, order_plans.DEDUPE_ORDERS_SQL),
     (order_plans.top_customers_by_category, order_plans.TOP_CUSTOMERS_BY_CATEGORY_SQL),
     (order_plans.customer_spend_history, order_plans.CUSTOMER_SPEND_HISTORY_SQL),
@@ -43,6 +45,8 @@ CASES = [
     (retry_plans.attempt_duration_stats, retry_plans.ATTEMPT_DURATION_STATS_SQL),
     (fleet_plans.unregistered_sources, fleet_plans.UNREGISTERED_SOURCES_SQL),
     (fleet_plans.silent_sources, fleet_plans.SILENT_SOURCES_SQL),
+    (fleet_plans.cluster_outages, fleet_plans.CLUSTER_OUTAGES_SQL),
+    (log_plans.job_runs_from_log, log_plans.JOB_RUNS_FROM_LOG_SQL),
     (fleet_plans.status_at_attempt, fleet_plans.STATUS_AT_ATTEMPT_SQL),
     (fleet_plans.restart_count_check, fleet_plans.RESTART_COUNT_CHECK_SQL),
     (fleet_plans.environment_health_summary, fleet_plans.ENVIRONMENT_HEALTH_SUMMARY_SQL),
