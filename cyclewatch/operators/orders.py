@@ -43,7 +43,7 @@ def exact_mean(col: str) -> Column:
     return F.try_divide(exact_sum(col), F.count(col))
 
 
-def _report_aggs(with_max: bool) -> list[Column]:
+def report_aggs(with_max: bool) -> list[Column]:
     aggs = [F.count(F.lit(1)).cast("bigint").alias("total_orders"),
             exact_mean("amount").alias("avg_amount")]
     if with_max:
@@ -57,25 +57,25 @@ def category_analysis(orders: DataFrame) -> DataFrame:
     total_orders counts every row, NULL amounts included; ties are ordered by
     category so the output order is stable.
     """
-    return (orders.groupBy("product_category").agg(*_report_aggs(True))
+    return (orders.groupBy("product_category").agg(*report_aggs(True))
             .orderBy(F.col("total_orders").desc(), F.col("product_category").asc_nulls_first()))
 
 
 def customer_analysis(orders: DataFrame, more_than: int = 5) -> DataFrame:
     """Per customer with more than ``more_than`` orders: total_orders, avg_amount."""
-    return (orders.groupBy("customer_id").agg(*_report_aggs(False))
+    return (orders.groupBy("customer_id").agg(*report_aggs(False))
             .filter(F.col("total_orders") > more_than)
             .orderBy(F.col("total_orders").desc(), F.col("customer_id").asc_nulls_first()))
 
 
 def category_analysis_by_cycle(orders: DataFrame) -> DataFrame:
     """The category report of every cycle: one row per (cycle_id, category)."""
-    return orders.groupBy("cycle_id", "product_category").agg(*_report_aggs(True))
+    return orders.groupBy("cycle_id", "product_category").agg(*report_aggs(True))
 
 
 def customer_analysis_by_cycle(orders: DataFrame, more_than: int = 5) -> DataFrame:
     """The customer report of every cycle: customers with more than ``more_than`` orders."""
-    return (orders.groupBy("cycle_id", "customer_id").agg(*_report_aggs(False))
+    return (orders.groupBy("cycle_id", "customer_id").agg(*report_aggs(False))
             .filter(F.col("total_orders") > more_than))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from rowcheck import assert_same_rows, duckdb_rows, rows
-from cyclewatch.plans import cycle_publisher, fleet_plans, log_plans, order_plans, retry_plans, status_plans
+from cyclewatch.plans import cycle_publisher, fleet_plans, log_plans, order_plans, order_releases, retry_plans, status_plans
 
 CASES = [
     (order_plans.category_analysis, order_plans.CATEGORY_ANALYSIS_SQL),
@@ -16,6 +16,7 @@ CASES = [
     (order_plans.cycle_report_sizes, order_plans.CYCLE_REPORT_SIZES_SQL),
     (order_plans.cycle_completeness, order_plans.CYCLE_COMPLETENESS_SQL),
     (cycle_publisher.publish_complete_cycles, cycle_publisher.PUBLISH_COMPLETE_CYCLES_SQL),
+    (order_releases.release_order_reports, order_releases.RELEASE_ORDER_REPORTS_SQL),
     (order_plans.dedupe_orders, order_plans.DEDUPE_ORDERS_SQL),
     (order_plans.top_customers_by_category, order_plans.TOP_CUSTOMERS_BY_CATEGORY_SQL),
     (order_plans.customer_spend_history, order_plans.CUSTOMER_SPEND_HISTORY_SQL),
