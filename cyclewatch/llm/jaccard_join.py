@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cyclewatch.llm.cells import summed_cells
+from cyclewatch.llm.cells import flagged_cells, summed_cells
 from cyclewatch.llm.components import connected_components
 from cyclewatch.llm.words import U64, mix, shingle_hashes, text_chunks, word_hashes
 from cyclewatch.session import materialize
@@ -138,7 +138,9 @@ def _postings(docs: DataFrame, rank) -> DataFrame:
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows ordered by shingle and then at random, those whose shingle has several groups.
 
-    ``previous`` is the group before in the list, if their sizes allow the similarity.
+    ``list_id`` stands for the groups in the list, not for the shingle: near copies share many
+    shingles, which would all lead to the same pairs. ``previous`` is the group before in the list,
+    if their sizes allow the similarity.
     """
     held = None
     for batch in chain(batches, [None]):
@@ -160,9 +162,12 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, most = np.minimum(done[1, 1:], done[1, :-1]), np.maximum(done[1, 1:], done[1, :-1])
         fits = same & np.r_[False, least * 100 >= SIMILARITY_PERCENT * most]
         previous = np.r_[0, done[2, :-1]]
+        starts = np.flatnonzero(~same)
+        lists = np.bitwise_xor.reduceat(mix(done[2].astype(U64)), starts).view(np.int64)
+        lists = np.repeat(lists, np.diff(np.r_[starts, len(same)]))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(done[0][several]), pa.array(done[2][several]),
-             pa.array(previous[several], mask=~fits[several])], ["shingle", "group_id", "previous"])
+            [pa.array(lists[several]), pa.array(done[2][several]),
+             pa.array(previous[several], mask=~fits[several])], ["list_id", "group_id", "previous"])
 
 
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -215,8 +220,8 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def cells(ids: np.ndarray) -> np.ndarray:
         return (mix(ids.astype(U64)) >> U64(42)).astype(np.int64)
 
-    wanted = summed_cells(pairs, bits, lambda batch: (cells(batch[c].to_numpy()) for c in "ab"))
-    wanted = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted > 0))
+    wanted = docs.sparkSession.sparkContext.broadcast(
+        flagged_cells(pairs, bits, lambda batch: (cells(batch[c].to_numpy()) for c in "ab")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = np.unpackbits(wanted.value).astype(bool)
@@ -261,7 +266,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = rows.drop("bitmap")
     shared = materialize(_postings(docs.where("doc_id IS NOT NULL"), rank).repartition("shingle")
                          .sortWithinPartitions("shingle", F.xxhash64("group_id", F.col("shingle") % ORDERS), "group_id")
-                         .mapInArrow(_shared, "shingle bigint, group_id bigint, previous bigint"))
+                         .mapInArrow(_shared, "list_id bigint, group_id bigint, previous bigint").distinct())
 
     heads = sets.groupBy("group_id").agg(F.min("doc_id").alias("head"))
     inner = sets.join(heads, "group_id").where("doc_id > head").select(
@@ -282,17 +287,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
               .select("group_id", "doc_id", "size", "bitmap", F.coalesce("component", "doc_id").alias("component")))
-    lists = (shared.select(F.col("shingle").alias("list_id"), "group_id").join(placed, "group_id")
-             .unionByName(placed.withColumn("list_id", F.col("group_id"))))
+    placed = materialize(placed)
+    lists = materialize(shared.select("list_id", "group_id").distinct().join(placed, "group_id")
+                        .unionByName(placed.withColumn("list_id", F.col("group_id"))))
     mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"))
              .where("least < most").select("list_id"))
-    rest = (lists.join(mixed, "list_id").repartition("list_id").sortWithinPartitions("list_id", "size")
+    # Partitioned by a hash of its own: Spark would take the join's partitions for those of list_id,
+    # and then give them up if the join turns into a broadcast.
+    rest = (lists.join(mixed, "list_id").repartition(F.xxhash64("list_id")).sortWithinPartitions("list_id", "size")
             .select("list_id", "size", "doc_id", "component", "bitmap")
             .mapInArrow(_apart, "a bigint, b bigint").distinct())
-    component = connected_components(links.union(_similar(docs, rest)))
-
-    names = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
-             .select("set_id", "size", F.coalesce("component", "doc_id").alias("component")))
+    # What is left to join are components, not documents.
+    at = placed.select("doc_id", "component")
+    joined = connected_components(_similar(docs, rest).join(at.toDF("a", "x"), "a").join(at.toDF("b", "y"), "b")
+                                  .select(F.col("x").alias("a"), F.col("y").alias("b")))
+    names = (sets.select("set_id", "size", "doc_id").join(at, "doc_id")
+             .join(joined.toDF("component", "whole"), "component", "left")
+             .select("set_id", "size", F.coalesce("whole", "component").alias("component")))
     return (rows.join(names, (rows.set_id == names.set_id) & (rows.n_shingles == names.size)
                       & rows.doc_id.isNotNull(), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
