@@ -37,6 +37,8 @@ BITMAP_BITS = 512
 #: Random orders of the lists, and pairs per document that the first step compares.
 ORDERS, FIRST_PAIRS = 16, 2
 PAIRS_PER_BATCH = 50_000
+#: Pairs that a task holds to leave out repeated ones, and tasks that share the lists of one document.
+PAIRS_HELD, SHARES = 1_000_000, 16
 _DOCS = "doc_id bigint, n_shingles bigint, group_id bigint, set_id bigint, bitmap binary"
 
 
@@ -171,9 +173,13 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows ordered by list and size, the pairs in one list that may join two components."""
-    def pairs(rows: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-        _, size, doc, component = rows
+    """Of rows ordered by head, list and size, the pairs in one list that may join two components.
+
+    Similar documents meet in many lists. Lists with one head (their smallest document) follow
+    each other, so most pairs are given once.
+    """
+    def pairs(rows: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
+        _, _, size, doc, component = rows
         ends = np.searchsorted(size * SIMILARITY_PERCENT, size * 100, side="right")
         todo = np.cumsum(ends - np.arange(len(doc)) - 1)
         first = 0
@@ -186,23 +192,36 @@ def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             other = component[left] != component[right]
             left, right = left[other], right[other]
             near = _may_link(size[left], size[right], bits[left], bits[right])
-            a, b = doc[left[near]], doc[right[near]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield np.sort(np.stack([doc[left[near]], doc[right[near]]]), axis=0)
             first = last
 
-    held, bits = np.zeros((4, 0), dtype=np.int64), np.zeros((0, BITMAP_BITS // 64), np.uint64)
-    for batch in batches:
-        rows = np.stack([batch[c].to_numpy().astype(np.int64)
-                         for c in ("list_id", "size", "doc_id", "component")])
-        held, bits = np.concatenate([held, rows], axis=1), np.concatenate([bits, _bits(batch["bitmap"])])
-        cuts = np.flatnonzero(np.diff(held[0])) + 1
-        *lists, held = np.split(held, cuts, axis=1)
-        *maps, bits = np.split(bits, cuts)
+    def once(found: list[np.ndarray]) -> pa.RecordBatch:
+        a, b = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    held, bits = np.zeros((5, 0), dtype=np.int64), np.zeros((0, BITMAP_BITS // 64), np.uint64)
+    found: list[np.ndarray] = []
+    head, waiting = None, 0
+    for batch in chain(batches, [None]):
+        if batch is None:
+            lists, maps = [held], [bits]
+        else:
+            rows = np.stack([batch[c].to_numpy().astype(np.int64)
+                             for c in ("head", "list_id", "size", "doc_id", "component")])
+            held, bits = np.concatenate([held, rows], axis=1), np.concatenate([bits, _bits(batch["bitmap"])])
+            cuts = np.flatnonzero((held[:2, 1:] != held[:2, :-1]).any(axis=0)) + 1
+            *lists, held = np.split(held, cuts, axis=1)
+            *maps, bits = np.split(bits, cuts)
         for rows, own in zip(lists, maps):
-            yield from pairs(rows, own)
-    if held.shape[1]:
-        yield from pairs(held, bits)
+            if not rows.shape[1]:
+                continue
+            if rows[0, 0] != head or waiting > PAIRS_HELD:
+                yield once(found)
+                found, head, waiting = [], rows[0, 0], 0
+            for some in pairs(rows, own):
+                found.append(some)
+                waiting += some.shape[1]
+    yield once(found)
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,14 +307,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
               .select("group_id", "doc_id", "size", "bitmap", F.coalesce("component", "doc_id").alias("component")))
     placed = materialize(placed)
-    lists = materialize(shared.select("list_id", "group_id").distinct().join(placed, "group_id")
-                        .unionByName(placed.withColumn("list_id", F.col("group_id"))))
-    mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-             .where("least < most").select("list_id"))
-    # Partitioned by a hash of its own: Spark would take the join's partitions for those of list_id,
+    narrow = placed.select("group_id", "doc_id", "component")
+    lists = materialize(shared.select("list_id", "group_id").distinct().join(narrow, "group_id").drop("group_id")
+                        .unionByName(narrow.withColumnRenamed("group_id", "list_id")))
+    mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.min("doc_id").alias("head"))
+             .where("least < most").select("list_id", "head"))
+    # Partitioned by a hash of its own: Spark could take the partitions of a join for these,
     # and then give them up if the join turns into a broadcast.
-    rest = (lists.join(mixed, "list_id").repartition(F.xxhash64("list_id")).sortWithinPartitions("list_id", "size")
-            .select("list_id", "size", "doc_id", "component", "bitmap")
+    rest = (lists.join(mixed, "list_id").join(placed.select("doc_id", "size", "bitmap"), "doc_id")
+            .repartition(F.xxhash64("head", F.col("list_id") % SHARES)).sortWithinPartitions("head", "list_id", "size")
+            .select("head", "list_id", "size", "doc_id", "component", "bitmap")
             .mapInArrow(_apart, "a bigint, b bigint").distinct())
     # What is left to join are components, not documents.
     at = placed.select("doc_id", "component")
