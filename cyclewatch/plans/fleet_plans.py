@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cyclewatch.operators import fleet as ops
-from cyclewatch.operators import outages
+from cyclewatch.operators import incidents, outages
 from cyclewatch.plans.log_plans import (APP_STATUS_SQL, EDGE_SPACE_CLASS,
                                        RESTART_COUNTS_FULL_HISTORY_SQL)
 from cyclewatch.plans.log_plans import FLAG_LOG_LINES_SQL, PARSE_LOG_LINES_SQL
-from cyclewatch.plans.retry_plans import ATTEMPT_SUMMARY_SQL, RETRY_AUDIT_SQL
-from cyclewatch.plans.status_plans import (LATEST_STATUS_SQL, MASTER_STATUS_SQL,
+from cyclewatch.plans.retry_plans import ATTEMPT_SUMMARY_SQL, RECOVERY_TIMES_SQL, RETRY_AUDIT_SQL
+from cyclewatch.plans.status_plans import (HEALTH_INTERVALS_SQL, LATEST_STATUS_SQL, MASTER_STATUS_SQL,
                                           STATUS_SNAPSHOT_SQL, WORKER_STATUS_SQL,
                                           status_snapshot)
 from cyclewatch.sources.tables import read_table
@@ -76,6 +76,16 @@ def cluster_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      for name in ("fleet_sources", "probe_responses", "job_attempts")))
 
 
+def job_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every job's overlapping troubles, merged into incidents."""
+    return incidents.job_incidents(_t(spark, tables_dir, "probe_responses"), _t(spark, tables_dir, "job_attempts"))
+
+
+def daily_cluster_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long every job's master and worker were both healthy, per day."""
+    return incidents.daily_cluster_uptime(_t(spark, tables_dir, "probe_responses"))
+
+
 UNREGISTERED_SOURCES_SQL = """
 WITH seen AS (
   SELECT source, 'logs' AS t FROM app_log_lines
@@ -240,3 +250,45 @@ SELECT o.*, (SELECT COUNT(*) FROM pages p WHERE p.component = o.component AND p.
           AND (o.ended_at IS NULL OR f.moment < o.ended_at)) AS failed_attempts
 FROM outages o
 """
+
+JOB_INCIDENTS_SQL = f"""
+WITH t AS (
+  SELECT source, CASE component WHEN 'master' THEN 0 ELSE 1 END AS kind, started_at AS s, ended_at AS e, 0 AS failures
+  FROM ({HEALTH_INTERVALS_SQL}) WHERE status = 'unhealthy'
+  UNION ALL SELECT source, 2, failed_at, recovered_at, failures FROM ({RECOVERY_TIMES_SQL})),
+u AS (SELECT *, GREATEST(s, COALESCE(e, 'infinity'::TIMESTAMP)) AS until FROM t),
+b AS (
+  SELECT *, COALESCE(s > MAX(until) OVER (PARTITION BY source ORDER BY s, kind, until
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS begins FROM u),
+n AS (
+  SELECT *, COUNT(*) FILTER (WHERE begins) OVER (PARTITION BY source ORDER BY s, kind, until ROWS UNBOUNDED PRECEDING) AS i
+  FROM b)
+SELECT source, MIN(s) AS started_at, CASE WHEN bool_and(e IS NOT NULL) THEN MAX(until) END AS ended_at,
+       ['master', 'worker', 'attempts'][1 + arg_min(kind, (s, kind))] AS first_signal,
+       COUNT(*) FILTER (WHERE kind = 0) AS master_troubles, COUNT(*) FILTER (WHERE kind = 1) AS worker_troubles,
+       COUNT(*) FILTER (WHERE kind = 2) AS failure_streaks, SUM(failures)::BIGINT AS failures
+FROM n GROUP BY source, i
+"""
+
+DAILY_CLUSTER_UPTIME_SQL = f"""
+WITH r AS (
+  SELECT 'master' AS component, source, seq, status, last_check AS t FROM ({MASTER_STATUS_SQL})
+  UNION ALL SELECT 'worker', source, seq, status, last_check FROM ({WORKER_STATUS_SQL})),
+s AS (
+  SELECT source, t, COALESCE(LEAD(t) OVER w, (SELECT MAX(checked_at) FROM probe_responses)) AS n,
+         LAST_VALUE(CASE WHEN component = 'master' THEN status END IGNORE NULLS) OVER w AS m,
+         LAST_VALUE(CASE WHEN component = 'worker' THEN status END IGNORE NULLS) OVER w AS k
+  FROM r WINDOW w AS (PARTITION BY source ORDER BY t, seq, component)),
+d AS (
+  SELECT *, CAST(day AS DATE) AS on_day,
+         epoch_us(LEAST(n, day + INTERVAL 1 DAY)) - epoch_us(GREATEST(t, day)) AS us
+  FROM s, unnest(generate_series(date_trunc('day', t), n, INTERVAL 1 DAY)) x(day)),
+z AS (
+  SELECT source, on_day AS day,
+         COALESCE(SUM(us) FILTER (WHERE m = 'healthy' AND k = 'healthy'), 0)::BIGINT AS up_us,
+         COALESCE(SUM(us) FILTER (WHERE m = 'unhealthy' OR k = 'unhealthy'), 0)::BIGINT AS down_us, SUM(us)::BIGINT AS us
+  FROM d WHERE us > 0 GROUP BY source, on_day)
+SELECT source, day, up_us, down_us, us - up_us - down_us AS partial_us,
+       CASE WHEN up_us + down_us > 0 THEN up_us / (up_us + down_us) END AS availability
+FROM z
+"""

@@ -8,9 +8,11 @@ import re
 
 import pytest
 
+from cyclewatch.operators.incidents import daily_cluster_uptime, job_incidents
 from cyclewatch.operators.outages import cluster_outages
 from cyclewatch.operators.runs import job_runs_from_log
 from cyclewatch.schemas import APP_LOG_LINES, FLEET_SOURCES, JOB_ATTEMPTS, PROBE_RESPONSES
+from cyclewatch.sources.tables import read_table
 
 AT = dt.datetime(2026, 3, 2)
 
@@ -102,3 +104,26 @@ def test_runs_equal_a_loop_over_lines(spark, rows_per_chunk):
     table = spark.createDataFrame(draw.sample(lines * 2, 1_200), APP_LOG_LINES).repartition(4)
     got = [tuple(r) for r in job_runs_from_log(table, rows_per_chunk).collect()]
     assert sorted(got, key=str) == want and {r[4] for r in want} == {"completed", "failed", "unfinished"}
+
+
+def test_incidents_and_uptime_do_not_depend_on_chunks(spark, odd):
+    probes, attempts = (read_table(spark, odd, name) for name in ("probe_responses", "job_attempts"))
+    for made in (lambda n: job_incidents(probes, attempts, n), lambda n: daily_cluster_uptime(probes, n)):
+        assert sorted(map(tuple, made(40).collect()), key=str) == sorted(map(tuple, made(1_000_000).collect()), key=str)
+
+
+def test_troubles_that_touch_are_one_incident(spark):
+    def probe(minute, healthy, component="worker"):
+        return "a", component, minute, _minute(minute), 200 if healthy else 500, "{}", 1
+
+    probes = [probe(1, False), probe(5, True), probe(9, False, "master"), probe(11, True, "master")]
+    attempts = [("a", 1, _minute(5), False, None, 1), ("a", 2, _minute(6), False, None, 1),
+                ("a", 3, _minute(8), True, None, 1), ("a", 4, _minute(20), False, None, 1)]
+    got = job_incidents(spark.createDataFrame(probes, PROBE_RESPONSES), spark.createDataFrame(attempts, JOB_ATTEMPTS))
+    assert sorted(map(tuple, got.collect())) == [
+        ("a", _minute(1), _minute(8), "worker", 0, 1, 1, 2), ("a", _minute(9), _minute(11), "master", 1, 0, 0, 0),
+        ("a", _minute(20), None, "attempts", 0, 0, 1, 1)]
+    days = daily_cluster_uptime(spark.createDataFrame(probes, PROBE_RESPONSES)).collect()
+    assert [tuple(r)[2:5] for r in days] == [(0, 6 * 60_000_000, 4 * 60_000_000)]
+    empty = spark.createDataFrame([], PROBE_RESPONSES)
+    assert daily_cluster_uptime(empty).isEmpty() and job_incidents(empty, spark.createDataFrame([], JOB_ATTEMPTS)).isEmpty()

@@ -46,6 +46,8 @@ CASES = [
     (retry_plans.attempt_duration_stats, retry_plans.ATTEMPT_DURATION_STATS_SQL),
     (fleet_plans.unregistered_sources, fleet_plans.UNREGISTERED_SOURCES_SQL),
     (fleet_plans.silent_sources, fleet_plans.SILENT_SOURCES_SQL),
+    (fleet_plans.job_incidents, fleet_plans.JOB_INCIDENTS_SQL),
+    (fleet_plans.daily_cluster_uptime, fleet_plans.DAILY_CLUSTER_UPTIME_SQL),
     (fleet_plans.cluster_outages, fleet_plans.CLUSTER_OUTAGES_SQL),
     (log_plans.job_runs_from_log, log_plans.JOB_RUNS_FROM_LOG_SQL),
     (fleet_plans.status_at_attempt, fleet_plans.STATUS_AT_ATTEMPT_SQL),
