@@ -7,9 +7,9 @@ looked up once. Groups that share a prefix shingle and fit in size are
 candidates; only then are members compared.
 
 Members of one family are similar to many others, and comparing all of them
-would grow with the square of its size. So links are found in two steps: first
+would grow with the square of its size. So links are found in steps: first, twice,
 between a few random candidates of each document, which joins most families,
-then between all candidates that the first step left in different components.
+then between all candidates that this left in different components.
 No pair that could join two components is passed over. Small bitmaps rule out
 most other pairs before whole sets are compared; they never rule out a link.
 """
@@ -17,6 +17,7 @@ most other pairs before whole sets are compared; they never rule out a link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -172,28 +173,40 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(previous[several], mask=~fits[several])], ["list_id", "group_id", "previous"])
 
 
-def _apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _apart(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> Iterator[pa.RecordBatch]:
     """Of rows ordered by head, list and size, the pairs in one list that may join two components.
 
+    With ``partners``, only so many for each document and list, drawn at random.
+
     Similar documents meet in many lists. Lists with one head (their smallest document) follow
     each other, so most pairs are given once.
     """
     def pairs(rows: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
         _, _, size, doc, component = rows
         ends = np.searchsorted(size * SIMILARITY_PERCENT, size * 100, side="right")
-        todo = np.cumsum(ends - np.arange(len(doc)) - 1)
-        first = 0
-        while first < len(doc):
-            done = todo[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(todo, done + PAIRS_PER_BATCH)))
-            n = ends[first:last] - np.arange(first, min(last, len(doc))) - 1
-            left = np.repeat(np.arange(first, first + len(n)), n)
-            right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+        after = ends - np.arange(len(doc)) - 1
+        todo = np.cumsum(after)
+
+        def all_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            first = 0
+            while first < len(doc):
+                done = todo[first - 1] if first else 0
+                last = max(first + 1, int(np.searchsorted(todo, done + PAIRS_PER_BATCH)))
+                n = after[first:last]
+                left = np.repeat(np.arange(first, first + len(n)), n)
+                yield left, left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
+                first = last
+
+        def drawn() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            draw = np.random.default_rng(abs(int(rows[1, 0])))
+            left = np.repeat(np.flatnonzero(after), partners)
+            yield left, left + 1 + draw.integers(0, after[left])
+
+        for left, right in drawn() if partners else all_pairs():
             other = component[left] != component[right]
             left, right = left[other], right[other]
             near = _may_link(size[left], size[right], bits[left], bits[right])
             yield np.sort(np.stack([doc[left[near]], doc[right[near]]]), axis=0)
-            first = last
 
     def once(found: list[np.ndarray]) -> pa.RecordBatch:
         a, b = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
@@ -262,6 +275,20 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
         .select("a", "b"))
 
 
+def _few(pairs: DataFrame) -> DataFrame:
+    """At most ``FIRST_PAIRS`` random pairs chosen by each document."""
+    few = Window.partitionBy("doc").orderBy(F.xxhash64("a", "b"))
+    return (pairs.withColumn("doc", F.explode(F.array("a", "b")))
+            .withColumn("place", F.row_number().over(few)).where(F.col("place") <= FIRST_PAIRS)
+            .select("a", "b").distinct())
+
+
+def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with each component that became part of a ``whole`` under its new name."""
+    return materialize(rows.join(joined, "component", "left").select(
+        *[F.coalesce("whole", c).alias(c) if c == "component" else c for c in rows.columns]))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by similar text.
 
@@ -297,12 +324,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     maps = sets.select("doc_id", "size", "bitmap")
     near = (near.join(maps.toDF("a", "size_a", "bitmap_a"), "a").join(maps.toDF("b", "size_b", "bitmap_b"), "b")
             .mapInArrow(_promising, "a bigint, b bigint"))
-    few = Window.partitionBy("doc").orderBy(F.xxhash64("a", "b"))
-    near = (near.withColumn("doc", F.explode(F.array("a", "b")))
-            .withColumn("place", F.row_number().over(few)).where(F.col("place") <= FIRST_PAIRS)
-            .select("a", "b").distinct())
-    links = _similar(docs, near)
-    component = connected_components(links)
+    component = connected_components(_similar(docs, _few(near)))
 
     placed = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
               .select("group_id", "doc_id", "size", "bitmap", F.coalesce("component", "doc_id").alias("component")))
@@ -310,22 +332,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     narrow = placed.select("group_id", "doc_id", "component")
     lists = materialize(shared.select("list_id", "group_id").distinct().join(narrow, "group_id").drop("group_id")
                         .unionByName(narrow.withColumnRenamed("group_id", "list_id")))
-    mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                          F.min("doc_id").alias("head"))
-             .where("least < most").select("list_id", "head"))
-    # Partitioned by a hash of its own: Spark could take the partitions of a join for these,
-    # and then give them up if the join turns into a broadcast.
-    rest = (lists.join(mixed, "list_id").join(placed.select("doc_id", "size", "bitmap"), "doc_id")
-            .repartition(F.xxhash64("head", F.col("list_id") % SHARES)).sortWithinPartitions("head", "list_id", "size")
-            .select("head", "list_id", "size", "doc_id", "component", "bitmap")
-            .mapInArrow(_apart, "a bigint, b bigint").distinct())
-    # What is left to join are components, not documents.
-    at = placed.select("doc_id", "component")
-    joined = connected_components(_similar(docs, rest).join(at.toDF("a", "x"), "a").join(at.toDF("b", "y"), "b")
-                                  .select(F.col("x").alias("a"), F.col("y").alias("b")))
-    names = (sets.select("set_id", "size", "doc_id").join(at, "doc_id")
-             .join(joined.toDF("component", "whole"), "component", "left")
-             .select("set_id", "size", F.coalesce("whole", "component").alias("component")))
+    at, own = placed.select("doc_id", "component"), placed.select("doc_id", "size", "bitmap")
+    for partners in (1, None):  # a few pairs once more, for families that the first few left in parts
+        mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                              F.min("doc_id").alias("head"))
+                 .where("least < most").select("list_id", "head"))
+        # Partitioned by a hash of its own: Spark could take the partitions of a join for these,
+        # and then give them up if the join turns into a broadcast.
+        rest = (lists.join(mixed, "list_id").join(own, "doc_id")
+                .repartition(F.xxhash64("head", F.col("list_id") % SHARES)).sortWithinPartitions("head", "list_id", "size")
+                .select("head", "list_id", "size", "doc_id", "component", "bitmap")
+                .mapInArrow(partial(_apart, partners=partners), "a bigint, b bigint").distinct())
+        # What is left to join are components, not documents.
+        joined = connected_components(
+            _similar(docs, _few(rest) if partners else rest)
+            .join(at.toDF("a", "x"), "a").join(at.toDF("b", "y"), "b")
+            .select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("component", "whole")
+        at = _renamed(at, joined)
+        if partners:
+            lists = _renamed(lists, joined)
+    names = sets.select("set_id", "size", "doc_id").join(at, "doc_id").drop("doc_id")
     return (rows.join(names, (rows.set_id == names.set_id) & (rows.n_shingles == names.size)
                       & rows.doc_id.isNotNull(), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
