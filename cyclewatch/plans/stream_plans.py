@@ -65,8 +65,8 @@ def stream_app_status(spark: SparkSession, tables_dir: str,
                       out_dir: str | None = None) -> DataFrame:
     """Every source's log health status after the last batch."""
     out_dir = _run(spark, "stream_app_status", out_dir)
-    tails = logs.stream_app_status(stream_table(spark, tables_dir, "app_log_lines"), out_dir)
-    return logs.read_app_status(spark, tails)
+    table = logs.stream_app_status(stream_table(spark, tables_dir, "app_log_lines"), out_dir)
+    return logs.read_app_status(spark, table)
 
 
 def stream_latest_status(spark: SparkSession, tables_dir: str,

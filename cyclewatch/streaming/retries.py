@@ -8,12 +8,14 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
                                StructType)
 
 from cyclewatch.operators.retries import ATTEMPT_KEY, retry_audit
-from cyclewatch.streaming.tables import VERSION, append_unseen, read_appended, run_to_end, write_batch
+from cyclewatch.streaming.tables import VERSION, append_batch, append_unseen, read_appended, run_to_end
 
 ATTEMPT = StructType([StructField("source", StringType()), StructField("seq", LongType()),
                       StructField("ok", BooleanType())])
-AUDIT_COLUMNS = ["source", "seq", "ok", "failure_streak", "restart_count", "backoff_s",
-                 "gave_up"]
+AUDIT = StructType([
+    *ATTEMPT.fields, StructField("failure_streak", LongType()), StructField("restart_count", IntegerType()),
+    StructField("backoff_s", LongType()), StructField("gave_up", BooleanType())])
+AUDIT_COLUMNS = AUDIT.fieldNames()
 
 
 def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
@@ -31,7 +33,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = append_unseen(batch, attempts, ATTEMPT, ATTEMPT_KEY, "seq", batch_id)
+        added = append_unseen(batch, attempts, ATTEMPT, ATTEMPT_KEY, "seq", batch_id, within="source")
         first_new = added.groupBy("source").agg(F.min("seq").alias("_from"))
         known = read_appended(spark, attempts, ATTEMPT, before=batch_id + 1).join(
             first_new, "source")
@@ -42,7 +44,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
                  .select("source", "seq", "ok"))
         fixed = (retry_audit(scope, max_restarts, base, cap_s).join(first_new, "source")
                  .filter(F.col("seq") >= F.col("_from")).select(*AUDIT_COLUMNS))
-        write_batch(fixed, audit, batch_id)
+        append_batch(fixed, audit, AUDIT, batch_id)
 
     run_to_end(stream, handle, f"{out_dir}/_checkpoint")
     return audit
@@ -50,12 +52,7 @@ def stream_retry_audit(stream: DataFrame, out_dir: str, max_restarts: int = 5,
 
 def read_retry_audit(spark: SparkSession, audit: str) -> DataFrame:
     """The newest audit row of every attempt."""
-    schema = StructType([
-        StructField("source", StringType()), StructField("seq", LongType()),
-        StructField("ok", BooleanType()), StructField("failure_streak", LongType()),
-        StructField("restart_count", IntegerType()), StructField("backoff_s", LongType()),
-        StructField("gave_up", BooleanType())])
-    rows = read_appended(spark, audit, schema, with_version=True)
+    rows = read_appended(spark, audit, AUDIT, with_version=True)
     newest = rows.groupBy(*ATTEMPT_KEY).agg(
         F.max_by(F.struct(*AUDIT_COLUMNS[2:]), VERSION).alias("_r"))
     return newest.select(*ATTEMPT_KEY, "_r.ok", "_r.failure_streak",

@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cyclewatch.operators import logs as log_ops
 from cyclewatch.operators import orders as order_ops
@@ -15,7 +16,7 @@ from cyclewatch.operators import retries as retry_ops
 from cyclewatch.operators import status as status_ops
 from cyclewatch.schemas import TABLES
 from cyclewatch.sources.tables import read_table
-from cyclewatch.streaming import logs, orders, retries, status
+from cyclewatch.streaming import logs, orders, retries, status, tables
 
 PARTS = 4
 
@@ -122,7 +123,7 @@ def test_stream_log_volume_hourly(spark, small, tmp_path):
 def test_stream_app_status(spark, request, folder, tmp_path):
     tables_dir = request.getfixturevalue(folder)
     out = _run_in_two_halves(spark, tmp_path, tables_dir, "app_log_lines", logs.stream_app_status)
-    _same(logs.read_app_status(spark, f"{out}/tails"),
+    _same(logs.read_app_status(spark, f"{out}/current"),
           log_ops.app_status(read_table(spark, tables_dir, "app_log_lines")))
 
 
@@ -140,3 +141,34 @@ def test_stream_retry_audit(spark, request, folder, tmp_path):
                              retries.stream_retry_audit)
     _same(retries.read_retry_audit(spark, f"{out}/audit"),
           retry_ops.retry_audit(read_table(spark, tables_dir, "job_attempts")))
+
+
+@pytest.mark.parametrize("merged", [2, 3])
+def test_merged_versions_hold_every_row_once(spark, tmp_path, monkeypatch, merged):
+    monkeypatch.setattr(tables, "MERGED", merged)
+    table, schema = str(tmp_path / "lines"), StructType([StructField("source", StringType()),
+                                                         StructField("seq", LongType())])
+    for n in [*range(9), 8]:  # the last batch comes twice, as after a crash
+        rows = [("a", n), ("a", n - 1), ("b", 100 - n), ("b", 100)]
+        added = tables.append_unseen(spark.createDataFrame(rows, schema), table, schema, ["source", "seq"], "seq", n,
+                                     within="source")
+        assert {tuple(r) for r in added.collect()} == ({("a", n), ("b", 100 - n)} if n else set(rows))
+        folders = tables._folders(spark, table, None)
+        assert sum(map(len, folders)) <= 5 and (n < merged or folders[0])
+    got = tables.read_appended(spark, table, schema, with_version=True).collect()
+    want = {("a", n, n) for n in range(9)} | {("b", 100 - n, n) for n in range(9)} | {("a", -1, 0)}
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+    early = tables.read_appended(spark, table, schema, before=5, with_version=True).collect()
+    assert {tuple(r) for r in early} == {r for r in want if r[2] < 5}
+
+
+def test_current_table_writes_only_changed_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MERGED", 4)
+    table, schema = str(tmp_path / "current"), StructType([StructField("source", StringType()),
+                                                           StructField("seen", LongType())])
+    for n in range(7):
+        changed = spark.createDataFrame([(None if n % 3 == 2 else f"s{n % 3}", n)], schema)
+        tables.write_current(changed, table, schema, ["source"], n)
+    assert {tuple(r) for r in tables.read_current(spark, table, schema, ["source"]).collect()} == {
+        ("s0", 6), ("s1", 4), (None, 5)}
+    assert [spark.read.parquet(f"{table}/version={n}").count() for n in range(7)] == [1, 1, 1, 1, 3, 1, 1]
