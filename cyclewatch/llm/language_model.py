@@ -1,11 +1,12 @@
 """Document scores from a language model that sees the words on both sides.
 
-Words are hashed into cells, and cells are grouped into classes: the most
-frequent cells get one each, the others share. Over all documents, Spark counts
-the cells and how often each class stands between each pair of neighbours.
-Those counts are all that a one-word window network needs: it is trained on
-them as if on every position of the corpus. A document's score sums the log
-probability of each of its words given both neighbours.
+A window network, trained in Spark tasks, predicts every word from its two neighbours. It
+spells a word as five symbols of its hash, one after another, so each word of any
+vocabulary has a probability of its own and the network's size stays fixed. What
+the corpus itself says about a pair of neighbours is kept in a Spark table of all its
+windows, which grows with the corpus: the more often a pair was seen, the more its
+counts weigh against the network. A document's score sums the log probability
+of each of its words given both neighbours.
 """
 
 from __future__ import annotations
@@ -18,137 +19,278 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.llm.cells import summed_cells
-from cyclewatch.llm.words import U64, text_chunks, word_hashes
+from cyclewatch.llm.words import U64, mix, text_chunks, word_hashes
 
-CELL_BITS = 18
-#: Class 0 stands for the edge of a text; half of the others hold a single frequent cell.
-CLASSES = 128
-HIDDEN = 48
-STEPS = 300
-LEARNING_RATE = 0.02
+#: A word is spelled by so many symbols, each one of so many.
+SYMBOLS, KINDS = 5, 64
+HIDDEN = 32
+#: Every document trains the network on one position in STRIDE, in each of ROUNDS passes.
+STRIDE, ROUNDS, BATCH, LEARNING_RATE = 16, 3, 1024, 0.01
+#: The network's prediction weighs as much as this many sightings of a pair of neighbours.
+PRIOR = 1.0
+#: Windows counted by one task; there are as many buckets as the corpus needs.
+BUCKET_WINDOWS = 4_000_000
+_EDGE = SYMBOLS * KINDS
+_SHAPES = [(_EDGE + 1, HIDDEN), (_EDGE + 1, HIDDEN), (HIDDEN,), (SYMBOLS, KINDS, HIDDEN),
+           (SYMBOLS, HIDDEN, KINDS), (SYMBOLS, KINDS)]
+_SLICES = 16
+_WORD_BITS = U64(24)
+_PIECE = 1 << 18
+_ROWS = "bucket bigint, place int, keys binary, values binary, docs binary"
 
 
 @dataclass(frozen=True)
 class WindowModel:
-    """``class_of`` and ``within`` (log share of its class) by cell; log probabilities by window."""
+    """``network`` weights and, by bucket, ``windows`` seen: how often each word stood between two others."""
 
-    class_of: np.ndarray
-    within: np.ndarray
-    log_prob: np.ndarray  # [left, right, word]
+    network: list[np.ndarray]
+    windows: DataFrame
+    buckets: int
 
 
-def _cells(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    words, rows = word_hashes(data, offsets)
-    return (words >> U64(64 - CELL_BITS)).astype(np.int64), rows
+def _symbols(words: np.ndarray) -> np.ndarray:
+    return np.stack([(words >> U64(58 - 6 * i)).astype(np.int64) % KINDS for i in range(SYMBOLS)])
 
 
-def _windows(classes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Left and right neighbour of each word; beyond a text's edges stands class 0."""
-    left, right = np.zeros_like(classes), np.zeros_like(classes)
-    left[1:], right[:-1] = classes[:-1], classes[1:]
+def _neighbours(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the words to the left and right of each word; beyond a text's edges, ``len(words)``."""
+    left, right = np.arange(len(words)) - 1, np.arange(len(words)) + 1
     full = np.flatnonzero(np.diff(rows))
-    left[rows[full]] = 0
-    right[rows[full + 1] - 1] = 0
+    left[rows[full]] = right[rows[full + 1] - 1] = len(words)
     return left, right
 
 
-def _counted(docs: DataFrame, size: int, keys) -> np.ndarray:
-    return summed_cells(docs.select("text"), size, lambda batch: (
-        keys(data, offsets) for _, data, offsets in text_chunks(batch["text"])))
+def _log_probs(network: list[np.ndarray], words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Log probability of every word of a chunk given its neighbours."""
+    lefts, rights, start, spelled, out, bias = network
+    symbols = _symbols(words)
+    seen = [np.vstack([sum(table[i * KINDS + s] for i, s in enumerate(symbols)), table[_EDGE:]])
+            for table in (lefts, rights)]
+    result = np.zeros(len(words))
+    for a in range(0, len(words), 4096):
+        part = slice(a, a + 4096)
+        inner = seen[0][left[part]] + seen[1][right[part]] + start
+        for i in range(SYMBOLS):
+            scores = np.clip(np.tanh(inner) @ out[i] + bias[i], -60, 60)
+            at = symbols[i, part]
+            result[part] += scores[np.arange(len(at)), at] - np.log(np.exp(scores).sum(axis=1))
+            inner += spelled[i][at]
+    return result
 
 
-def _train(counts: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Fit the network to ``counts[left, right, word]``; returns its log probabilities.
+def _gradients(network: list[np.ndarray], symbols: np.ndarray, sides: list[np.ndarray]) -> list[np.ndarray]:
+    """Of the mean loss. ``sides`` mark, in a row for each position, the neighbour's symbols."""
+    lefts, rights, start, spelled, out, bias = network
+    n, grads = symbols.shape[1], [np.zeros_like(p) for p in network]
+    inner, back = sides[0] @ lefts + sides[1] @ rights + start, []
+    own = [np.eye(KINDS, dtype=np.float32)[s] for s in symbols]
+    for i in range(SYMBOLS):
+        hidden = np.tanh(inner)
+        error = np.exp(np.clip(hidden @ out[i] + bias[i], -60, 60))
+        error = (error / error.sum(axis=1, keepdims=True) - own[i]) / n
+        grads[4][i], grads[5][i] = hidden.T @ error, error.sum(axis=0)
+        back.append((error @ out[i].T) * (1 - hidden * hidden))
+        inner = inner + spelled[i][symbols[i]]
+    for i in range(SYMBOLS - 1):
+        grads[3][i] = own[i].T @ sum(back[i + 1:])
+    whole = sum(back)
+    grads[0], grads[1], grads[2] = sides[0].T @ whole, sides[1].T @ whole, whole.sum(axis=0)
+    return grads
 
-    Each neighbour adds its own vector to a hidden layer, from which a softmax predicts the
-    word between. Adam minimises the loss over all positions at once.
-    """
-    size = counts.shape[0]
-    random = np.random.default_rng(seed)
-    seen = counts.sum(axis=2)
-    lefts, rights = np.nonzero(seen)
-    target = counts[lefts, rights].astype(np.float32)
-    total = max(1.0, float(target.sum()))
-    weight = target.sum(axis=1, keepdims=True)
-    start = np.log((counts.sum(axis=(0, 1)) + 0.5) / (total + 0.5 * size))
-    params = [random.normal(0, 0.3, (size, HIDDEN)), random.normal(0, 0.3, (size, HIDDEN)),
-              np.zeros(HIDDEN), random.normal(0, 0.1, (HIDDEN, size)), start]
-    params = [p.astype(np.float32) for p in params]
-    mean, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-    one_left = np.eye(size, dtype=np.float32)[lefts].T
-    one_right = np.eye(size, dtype=np.float32)[rights].T
-
-    def forward(a, b):
-        hidden = np.tanh(params[0][a] + params[1][b] + params[2])
-        scores = hidden @ params[3] + params[4]
-        scores -= scores.max(axis=1, keepdims=True)
-        return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    for step in range(1, STEPS + 1 if len(lefts) else 1):
-        hidden, log_prob = forward(lefts, rights)
-        error = (np.exp(log_prob) * weight - target) / total
-        back = (error @ params[3].T) * (1 - hidden * hidden)
-        for i, grad in enumerate((one_left @ back, one_right @ back, back.sum(axis=0),
-                                  hidden.T @ error, error.sum(axis=0))):
-            mean[i] = 0.9 * mean[i] + 0.1 * grad
-            square[i] = 0.99 * square[i] + 0.01 * grad * grad
-            params[i] -= (LEARNING_RATE * (1 - step / (STEPS + 1)) * mean[i] / (1 - 0.9 ** step)
-                          / (np.sqrt(square[i] / (1 - 0.99 ** step)) + 1e-10))
-    every = np.repeat(np.arange(size), size), np.tile(np.arange(size), size)
-    return forward(*every)[1].reshape(size, size, size)
-
-
-def fit_window_model(docs: DataFrame, classes: int = CLASSES) -> WindowModel:
-    """Count all words and windows of ``docs`` (column ``text``) and train on the counts.
-
-    What reaches the driver is bounded by the number of cells and of class triples.
+
+def _marks(symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """One row per position, 1 at each symbol of the word ``at`` there or at the edge's mark."""
+    marks = np.zeros((len(at), _EDGE + 1), dtype=np.float32)
+    edge = at == symbols.shape[1]
+    marks[edge, _EDGE] = 1
+    some = np.flatnonzero(~edge)
+    for i in range(SYMBOLS):
+        marks[some, i * KINDS + symbols[i, at[some]]] = 1
+    return marks
+
+
+def _trained(docs: DataFrame, network: list[np.ndarray], turn: int) -> tuple[list[np.ndarray], int]:
+    """The mean of the networks that all tasks reach from ``network``, and the number of words.
+
+    Tasks train on their own documents. Their weights are added up slice by slice in Spark.
     """
-    cells = 1 << CELL_BITS
-    counts = _counted(docs, cells, lambda data, offsets: _cells(data, offsets)[0])
-    single = (classes - 1) // 2
-    order = np.argsort(-counts, kind="stable")
-    class_of = np.empty(cells, dtype=np.int64)
-    class_of[order[:single]] = 1 + np.arange(single)
-    class_of[order[single:]] = 1 + single + np.arange(cells - single) % (classes - 1 - single)
-
-    def triples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        words, rows = _cells(data, offsets)
-        middle = class_of[words]
-        left, right = _windows(middle, rows)
-        return (left * classes + right) * classes + middle
-
-    windows = _counted(docs, classes ** 3, triples).reshape(classes, classes, classes)
-    smoothed = counts + 0.5  # a word that was never counted still has some chance
-    in_class = np.bincount(class_of, weights=smoothed, minlength=classes)
-    return WindowModel(class_of, np.log(smoothed / in_class[class_of]).astype(np.float32),
-                       _train(windows))
-
-
-def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
-    """``doc_id``, ``n_words``, ``log_prob`` (summed over all words) and ``perplexity`` per row.
-
-    NULL, empty and blank texts have no words: ``log_prob`` 0 and ``perplexity`` NULL.
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        params = [p.copy() for p in network]
+        mean, square = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+        words_seen = examples = step = 0
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch["text"]):
+                words, rows = word_hashes(data, offsets)
+                words_seen += len(words)
+                left, right = _neighbours(words, rows)
+                symbols = _symbols(words)
+                chosen = np.arange((turn * 5 + words_seen) % STRIDE, len(words), STRIDE)
+                for a in range(0, len(chosen), BATCH):
+                    at = chosen[a:a + BATCH]
+                    step, examples = step + 1, examples + len(at)
+                    grads = _gradients(params, symbols[:, at], [_marks(symbols, left[at]), _marks(symbols, right[at])])
+                    for p, m, s, grad in zip(params, mean, square, grads):
+                        m += 0.1 * (grad - m)
+                        s += 0.01 * (grad * grad - s)
+                        p -= (LEARNING_RATE / (turn + 1) * (m / (1 - 0.9 ** step))
+                              / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6))
+        flat = np.concatenate([p.ravel() for p in params]).astype(np.float64) * examples
+        parts = np.array_split(np.concatenate([flat, [examples, words_seen]]), _SLICES)
+        yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES)), pa.array([p.tobytes() for p in parts])],
+                                         ["slice", "sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, values in zip(batch["slice"].to_pylist(), batch["sums"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values.as_buffer(), np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()),
+                                          pa.array([x.tobytes() for x in sums.values()], pa.binary())],
+                                         ["slice", "sums"])
+
+    kind = "slice bigint, sums binary"
+    found = docs.select("text").mapInArrow(learn, kind).repartition("slice").mapInArrow(add, kind).toArrow()
+    slices = dict(zip(found["slice"].to_pylist(), found["sums"].to_pylist()))
+    if not slices:
+        return network, 0
+    flat = np.concatenate([np.frombuffer(slices[i], np.float64) for i in range(_SLICES)])
+    if not flat[-2]:
+        return network, int(flat[-1])
+    ends = np.cumsum([np.prod(s) for s in _SHAPES])
+    return [part.reshape(s).astype(np.float32) for part, s in
+            zip(np.split(flat[:ends[-1]] / flat[-2], ends[:-1]), _SHAPES)], int(flat[-1])
+
+
+def _windows(words: np.ndarray, left: np.ndarray, right: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bucket and key of each word's window. A key's upper bits stand for the neighbours, the lower for the word."""
+    padded = np.append(words, U64(0))
+    around = mix(mix(padded[left] + U64(1)) + padded[right])
+    low = (U64(1) << _WORD_BITS) - U64(1)
+    return ((around & low) % U64(buckets)).astype(np.int64), (around & ~low) | (words & low)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first, dtype=counts.dtype) if len(first) else counts
+
+
+def _row(bucket: int, place: int, keys: np.ndarray, values: np.ndarray, docs: np.ndarray | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([bucket], pa.int64()), pa.array([place], pa.int32()), pa.array([keys.tobytes()], pa.binary()),
+         pa.array([values.tobytes()], pa.binary()), pa.array([None if docs is None else docs.tobytes()], pa.binary())],
+        ["bucket", "place", "keys", "values", "docs"])
+
+
+def _count_windows(docs: DataFrame, buckets: int) -> DataFrame:
+    """How often every window comes up and its neighbours do, for neighbours seen more than once."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_chunks(batch["text"], _PIECE * 16):
+                words, rows = word_hashes(data, offsets)
+                bucket, keys = _windows(words, *_neighbours(words, rows), buckets)
+                order = np.argsort(bucket, kind="stable")
+                ends = np.searchsorted(bucket[order], np.arange(buckets + 1)) if buckets < len(words) else None
+                for b in (np.unique(bucket) if ends is None else np.flatnonzero(np.diff(ends))):
+                    some = keys[bucket == b] if ends is None else keys[order[ends[b]:ends[b + 1]]]
+                    yield _row(int(b), 0, *_summed(some, np.ones(len(some), np.int32)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list] = {}
+        for batch in batches:
+            for b, keys, counts in zip(batch["bucket"].to_pylist(), batch["keys"], batch["values"]):
+                found = held.setdefault(b, [])
+                found.append((np.frombuffer(keys.as_buffer(), U64).copy(), np.frombuffer(counts.as_buffer(), np.int32)
+                              .astype(np.int64)))
+                if len(found) > 1 and sum(len(k) for k, _ in found[1:]) > BUCKET_WINDOWS // 4 + len(found[0][0]):
+                    held[b] = [_summed(*map(np.concatenate, zip(*found)))]
+        for b in list(held):
+            keys, counts = _summed(*map(np.concatenate, zip(*held.pop(b))))
+            around = keys >> _WORD_BITS
+            first = np.flatnonzero(np.append(True, around[1:] != around[:-1]))
+            total = np.repeat(np.add.reduceat(counts, first), np.diff(np.append(first, len(keys))))
+            often = total > 1
+            keys, values = keys[often], np.stack([counts[often], total[often]], axis=1)
+            for a in range(0, len(keys), _PIECE):
+                yield _row(b, a // _PIECE, keys[a:a + _PIECE], values[a:a + _PIECE])
+
+    return docs.select("text").mapInArrow(count, _ROWS).repartition(buckets, "bucket").mapInArrow(add, _ROWS)
+
+
+def fit_window_model(docs: DataFrame) -> WindowModel:
+    """Train on the texts of ``docs`` and count all their windows. NULL, empty and blank texts add nothing."""
+    random = np.random.default_rng(0)
+    network = [random.normal(0, 0.1, shape).astype(np.float32) for shape in _SHAPES]
+    for turn in range(ROUNDS):
+        network, n_words = _trained(docs, network, turn)
+    buckets = 1 + n_words // BUCKET_WINDOWS
+    return WindowModel(network, _count_windows(docs, buckets), buckets)
+
+
+def score_documents(docs: DataFrame, model: WindowModel, counted: bool = True) -> DataFrame:
+    """``doc_id``, ``perplexity``, ``log_prob`` (summed over all words) and ``n_words`` per row.
+
+    ``counted`` tells that the model was fitted on these very documents: each window is then left out
+    of the counts that judge it. NULL, empty and blank texts have no words: ``log_prob`` 0 and
+    ``perplexity`` NULL. Repeated rows and rows without an id are scored like others.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
+    sent, buckets, own = docs.sparkSession.sparkContext.broadcast(model.network), model.buckets, int(counted)
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row_ids = batch["row"].to_numpy()
+            for start, data, offsets in text_chunks(batch["text"]):
+                words, rows = word_hashes(data, offsets)
+                sides = _neighbours(words, rows)
+                bucket, keys = _windows(words, *sides, buckets)
+                logs = _log_probs(sent.value, words, *sides).astype(np.float32)
+                lengths = np.diff(rows)
+                ids = row_ids[start:start + len(lengths)]
+                doc, order = np.repeat(np.arange(len(lengths)), lengths), np.argsort(bucket, kind="stable")
+                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
+                for some in np.split(order, cuts) if len(order) else []:
+                    member, sizes = np.unique(doc[some], return_counts=True)
+                    yield _row(int(bucket[some[0]]), _PIECE, keys[some], logs[some], np.stack([ids[member], sizes]))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, pieces, known, seen = None, [], np.zeros(0, U64), np.zeros((0, 2), np.int64)
         for batch in batches:
-            counts, sums = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows)
-            for first, data, offsets in text_chunks(batch["text"]):
-                words, rows = _cells(data, offsets)
-                middle = model.class_of[words]
-                left, right = _windows(middle, rows)
-                each = model.log_prob[left, right, middle] + model.within[words]
-                running = np.concatenate([[0], np.cumsum(each, dtype=np.float64)])
-                last = first + len(rows) - 1
-                counts[first:last], sums[first:last] = np.diff(rows), np.diff(running[rows])
-            perplexity = np.exp(-sums / np.maximum(counts, 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts), pa.array(sums),
-                 pa.array(perplexity, mask=counts == 0)],
-                ["doc_id", "n_words", "log_prob", "perplexity"])
-
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id bigint, n_words bigint, log_prob double, perplexity double"))
+            for b, place, keys, values, members in zip(batch["bucket"].to_pylist(), batch["place"].to_pylist(),
+                                                       *(batch[c] for c in ("keys", "values", "docs"))):
+                if b != bucket:
+                    bucket, pieces, known, seen = b, [], np.zeros(0, U64), np.zeros((0, 2), np.int64)
+                keys = np.frombuffer(keys.as_buffer(), U64)
+                if place < _PIECE:
+                    pieces.append((keys.copy(), np.frombuffer(values.as_buffer(), np.int64).reshape(-1, 2).copy()))
+                    continue
+                if pieces:
+                    known, seen = map(np.concatenate, zip(*pieces))
+                    pieces = []
+                logs = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+                ids, sizes = np.frombuffer(members.as_buffer(), np.int64).reshape(2, -1)
+                if len(known):
+                    logs = _weighed(logs, keys, known, seen, own)
+                sums = np.add.reduceat(logs, np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sizes), pa.array(sums)], ["row", "n", "sum"])
+
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text",
+                       F.monotonically_increasing_id().alias("row"))
+    placed = (rows.select("row", "text").mapInArrow(spread, _ROWS).unionByName(model.windows)
+              .repartition(buckets, "bucket").sortWithinPartitions("bucket", "place"))
+    sums = (placed.mapInArrow(weigh, "row bigint, n bigint, sum double").groupBy("row")
+            .agg(F.sum("n").alias("n_words"), F.sum("sum").alias("log_prob")))
+    return rows.select("doc_id", "row").join(sums, "row", "left").select(
+        "doc_id", F.exp(-F.col("log_prob") / F.col("n_words")).alias("perplexity"),
+        F.coalesce("log_prob", F.lit(0.0)).alias("log_prob"), F.coalesce("n_words", F.lit(0)).alias("n_words"))
+
+
+def _weighed(logs: np.ndarray, keys: np.ndarray, known: np.ndarray, seen: np.ndarray, own: int) -> np.ndarray:
+    """Log probabilities once the counts of windows with the same neighbours are weighed in."""
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    count = np.where(known[at] == keys, seen[at, 0], 0)
+    total = np.zeros(len(keys), np.int64)
+    for near in (at, np.maximum(at - 1, 0)):  # windows with the same neighbours lie side by side
+        total = np.where(known[near] >> _WORD_BITS == keys >> _WORD_BITS, seen[near, 1], total)
+    left_out = np.where(total > 0, own, 0)
+    return np.log((np.maximum(count - left_out, 0) + PRIOR * np.exp(logs)) / (total - left_out + PRIOR))
