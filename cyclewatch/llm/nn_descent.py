@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -214,10 +215,12 @@ def _ties(a: np.ndarray, b: np.ndarray, n: np.ndarray | int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "n"])
 
 
-def _compare_all(same: DataFrame, count: int, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """What ``_counted`` returns, from comparing every vector with every other."""
-    blocks = max(1, math.ceil(count / WIDE), min(16, count // TILE))
-    every = same.withColumn("part", F.lit(0)).withColumn("blocks", F.lit(blocks).cast("bigint"))
+def _compare_all(same: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """What ``_counted`` returns, from comparing every vector with every other of its length."""
+    placed = same.withColumn("part", F.size("vector").cast("bigint"))
+    count = F.count("*")
+    blocks = F.greatest(F.lit(1), F.ceil(count / WIDE), F.least(F.lit(16), F.floor(count / TILE))).cast("bigint")
+    every = placed.join(placed.groupBy("part").agg(blocks.alias("blocks")), "part")
     found = materialize(_in_blocks(every, every, "a bigint, b bigint, n bigint", _tie_links(threshold)))
     counts = found.where("n > 0").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     return counts, connected_components(found.select("a", "b"))
@@ -235,25 +238,9 @@ def _recall(counts: DataFrame, truth: DataFrame, k: int) -> float:
                default=1.0)
 
 
-def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int = NEIGHBOURS) -> DataFrame:
-    """Groups of vectors linked by a cosine of ``threshold`` or more.
-
-    ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored. One row per input
-    row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (smallest
-    id reachable) and ``kept`` (is that id). Vectors that are NULL, empty, zero or hold
-    NULL or non-finite numbers link with nothing, as do those of another length. Rows
-    without an id come back with NULLs and no links. Equal vectors are compared once, as one.
-    """
-    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
-    rows = materialize(rows.withColumn("sound", sound))
-    length = rows.where("sound").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = F.col("sound") & (F.size("vector") == (length.n if length else 0))
-    same = materialize(rows.where(usable).groupBy("vector")
-                       .agg(F.min("vec_id").alias("id"), F.count("*").alias("size")))
-    points, count = same.select("id", "vector"), same.count()
-
+def _descended(same: DataFrame, count: int, threshold: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """What ``_counted`` returns for ``count`` vectors of one length, found by NN-descent."""
+    points = same.select("id", "vector")
     audited = same.orderBy(F.xxhash64("id"), "id").limit(AUDITED)
     blocks = F.lit(max(1, count // 5_000)).cast("bigint")
     truth = materialize(_in_blocks(*(x.withColumn("part", F.lit(0)).withColumn("blocks", blocks)
@@ -274,16 +261,40 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int =
                 break
         counts, component = _counted(same, graph, links, threshold, k)
         if _recall(counts, truth, k) >= RECALL:
-            break
-    else:
-        counts, component = _compare_all(same, count, threshold)
+            return counts, component
+    return _compare_all(same, threshold)
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, k: int = NEIGHBOURS) -> DataFrame:
+    """Groups of vectors linked by a cosine of ``threshold`` or more.
+
+    ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored. One row per input
+    row: ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (smallest
+    id reachable) and ``kept`` (is that id). Vectors that are NULL, empty, zero or hold
+    NULL or non-finite numbers link with nothing; others link only with vectors of their own
+    length. Rows without an id come back with NULLs and no links. Equal vectors are compared once, as one.
+    """
+    rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("vector"))
+    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    sound = F.coalesce(finite & F.exists("vector", lambda x: x != 0) & F.col("vec_id").isNotNull(), F.lit(False))
+    rows = materialize(rows.withColumn("sound", sound))
+    same = materialize(rows.where("sound").groupBy("vector")
+                       .agg(F.min("vec_id").alias("id"), F.count("*").alias("size")))
+    length = F.size("vector")
+    lengths = same.groupBy(length.alias("length")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "length")
+    common = lengths.where(F.col("n") > WIDE).collect() or lengths.take(1)
+    found = [_descended(same.where(length == x.length), x.n, threshold, k) for x in common]
+    rare = same.where(~length.isin([x.length for x in common]))
+    if not found or rare.take(1):
+        found.append(_compare_all(rare, threshold))
+    counts, component = (reduce(DataFrame.union, parts) for parts in zip(*found))
 
     named = (same.join(counts, "id", "left").join(component, F.col("id") == F.col("node"), "left")
              .select("vector", (F.coalesce("n", F.lit(0)) + F.col("size") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    alone = rows.where(~usable).select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
-                                       F.col("vec_id").alias("component_id"))
-    return (rows.where(usable).join(named, "vector").select("vec_id", "n_links", "component_id").union(alone)
+    alone = rows.where(~F.col("sound")).select("vec_id", F.lit(0).cast("bigint").alias("n_links"),
+                                              F.col("vec_id").alias("component_id"))
+    return (rows.where("sound").join(named, "vector").select("vec_id", "n_links", "component_id").union(alone)
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))
 
 
