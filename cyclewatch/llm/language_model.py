@@ -1,7 +1,7 @@
 """Document scores from a language model that sees the words on both sides.
 
 A window network, trained in Spark tasks, predicts every word from its two neighbours. It
-spells a word as five symbols of its hash, one after another, so each word of any
+spells a word as six symbols of its hash, one after another, so each word of any
 vocabulary has a probability of its own and the network's size stays fixed. What
 the corpus itself says about a pair of neighbours is kept in a Spark table of all its
 windows, which grows with the corpus: the more often a pair was seen, the more its
@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from cyclewatch.llm.words import U64, mix, text_chunks, word_hashes
 
 #: A word is spelled by so many symbols, each one of so many.
-SYMBOLS, KINDS = 5, 64
+SYMBOLS, KINDS = 6, 32
 HIDDEN = 32
 #: Every document trains the network on one position in STRIDE, in each of ROUNDS passes.
-STRIDE, ROUNDS, BATCH, LEARNING_RATE = 16, 3, 1024, 0.01
+STRIDE, ROUNDS, BATCH, LEARNING_RATE = 16, 2, 512, 0.01
 #: The network's prediction weighs as much as this many sightings of a pair of neighbours.
 PRIOR = 1.0
 #: Windows counted by one task; there are as many buckets as the corpus needs.
@@ -49,7 +49,7 @@ class WindowModel:
 
 
 def _symbols(words: np.ndarray) -> np.ndarray:
-    return np.stack([(words >> U64(58 - 6 * i)).astype(np.int64) % KINDS for i in range(SYMBOLS)])
+    return np.stack([(words >> U64(59 - 5 * i)).astype(np.int64) % KINDS for i in range(SYMBOLS)])
 
 
 def _neighbours(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,20 +60,30 @@ def _neighbours(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     return left, right
 
 
+def _exp_scores(hidden: np.ndarray, out: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    scores = hidden @ out
+    scores += bias
+    np.clip(scores, -40, 40, out=scores)
+    return np.exp(scores, out=scores)
+
+
 def _log_probs(network: list[np.ndarray], words: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Log probability of every word of a chunk given its neighbours."""
     lefts, rights, start, spelled, out, bias = network
-    symbols = _symbols(words)
+    distinct, which = np.unique(words, return_inverse=True)
+    symbols = _symbols(distinct)
     seen = [np.vstack([sum(table[i * KINDS + s] for i, s in enumerate(symbols)), table[_EDGE:]])
             for table in (lefts, rights)]
-    result = np.zeros(len(words))
-    for a in range(0, len(words), 4096):
-        part = slice(a, a + 4096)
+    symbols, which = symbols[:, which], np.append(which, len(distinct))
+    left, right = which[left], which[right]
+    result, ones = np.zeros(len(words), np.float32), np.ones(KINDS, np.float32)
+    for a in range(0, len(words), BATCH):
+        part = slice(a, a + BATCH)
         inner = seen[0][left[part]] + seen[1][right[part]] + start
         for i in range(SYMBOLS):
-            scores = np.clip(np.tanh(inner) @ out[i] + bias[i], -60, 60)
             at = symbols[i, part]
-            result[part] += scores[np.arange(len(at)), at] - np.log(np.exp(scores).sum(axis=1))
+            scores = _exp_scores(np.maximum(inner, 0), out[i], bias[i])
+            result[part] += np.log(scores[np.arange(len(at)), at] / (scores @ ones))
             inner += spelled[i][at]
     return result
 
@@ -85,11 +95,11 @@ def _gradients(network: list[np.ndarray], symbols: np.ndarray, sides: list[np.nd
     inner, back = sides[0] @ lefts + sides[1] @ rights + start, []
     own = [np.eye(KINDS, dtype=np.float32)[s] for s in symbols]
     for i in range(SYMBOLS):
-        hidden = np.tanh(inner)
-        error = np.exp(np.clip(hidden @ out[i] + bias[i], -60, 60))
+        hidden = np.maximum(inner, 0)
+        error = _exp_scores(hidden, out[i], bias[i])
         error = (error / error.sum(axis=1, keepdims=True) - own[i]) / n
         grads[4][i], grads[5][i] = hidden.T @ error, error.sum(axis=0)
-        back.append((error @ out[i].T) * (1 - hidden * hidden))
+        back.append((error @ out[i].T) * (hidden > 0))
         inner = inner + spelled[i][symbols[i]]
     for i in range(SYMBOLS - 1):
         grads[3][i] = own[i].T @ sum(back[i + 1:])
@@ -244,7 +254,7 @@ def score_documents(docs: DataFrame, model: WindowModel, counted: bool = True) -
                 words, rows = word_hashes(data, offsets)
                 sides = _neighbours(words, rows)
                 bucket, keys = _windows(words, *sides, buckets)
-                logs = _log_probs(sent.value, words, *sides).astype(np.float32)
+                logs = _log_probs(sent.value, words, *sides)
                 lengths = np.diff(rows)
                 ids = row_ids[start:start + len(lengths)]
                 doc, order = np.repeat(np.arange(len(lengths)), lengths), np.argsort(bucket, kind="stable")
