@@ -42,7 +42,8 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = np.r_[True, (digests[1:] != digests[:-1]).any(axis=1)]
         first = np.flatnonzero(new)
         sizes = np.add.reduceat(batch["group_size"].to_numpy(), first)
-        folded = batch.take(pa.array(first)).set_column(3, "group_size", pa.array(sizes))
+        # The column keeps its field, so that what is held has the schema of the next batch.
+        folded = batch.take(pa.array(first)).set_column(3, batch.schema.field(3), pa.array(sizes))
         yield folded.slice(0, len(first) - 1)
         held = folded.slice(len(first) - 1)
     if held is not None:
