@@ -21,8 +21,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.types import StructType
 
-#: Bytes that one task reads, and bytes looked through at once for the start of a line.
+#: Most bytes of a piece of a file, and bytes looked through at once for the start of a line.
 PIECE_BYTES, BACK_BYTES = 32 << 20, 1 << 16
+#: Smaller pieces share a task up to so many bytes; opening a file counts as some.
+TASK_BYTES, OPEN_BYTES = 8 << 20, 1 << 16
 ROWS_PER_BATCH = 10_000
 SCHEMA = "source string, piece bigint, n bigint, line string"
 
@@ -41,7 +43,7 @@ def source_name(path: str) -> str:
 
 
 @dataclass
-class Piece(InputPartition):
+class Piece:
     """Bytes ``start`` to ``end`` of a file."""
 
     path: str
@@ -49,6 +51,13 @@ class Piece(InputPartition):
     end: int
 
 
+@dataclass
+class Pieces(InputPartition):
+    """What one task reads."""
+
+    pieces: list[Piece]
+
+
 def _begun_before(file: pa.NativeFile, at: int) -> bytes:
     """The part of the line at ``at`` that lies before it."""
     parts: list[bytes] = []
@@ -77,24 +86,43 @@ class GrowingLogsReader(DataSourceStreamReader):
         return {x.base_name: x.size for x in sorted(found, key=lambda x: x.base_name)
                 if x.is_file and not x.base_name.startswith((".", "_"))}
 
-    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[Piece]:
-        return [Piece(f"{self.folder.rstrip('/')}/{name}", at, min(at + PIECE_BYTES, size))
-                for name, size in end.items() for at in range(start.get(name, 0), size, PIECE_BYTES)]
-
-    def read(self, partition: Piece) -> Iterator[pa.RecordBatch]:
+    def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[Pieces]:
+        """The new bytes of all files: a task for each full piece, and few for all smaller ones."""
+        full: list[Pieces] = []
+        shared: list[Pieces] = []
+        room = 0
+        for name, size in end.items():
+            for at in range(start.get(name, 0), size, PIECE_BYTES):
+                piece = Piece(f"{self.folder.rstrip('/')}/{name}", at, min(at + PIECE_BYTES, size))
+                taken = piece.end - at + OPEN_BYTES
+                if piece.end - at == PIECE_BYTES:
+                    full.append(Pieces([piece]))
+                elif taken > room:
+                    shared.append(Pieces([piece]))
+                    room = TASK_BYTES - taken
+                else:
+                    shared[-1].pieces.append(piece)
+                    room -= taken
+        return full + shared
+
+    def read(self, partition: Pieces) -> Iterator[pa.RecordBatch]:
+        for piece in partition.pieces:
+            yield from self.read_piece(piece)
+
+    def read_piece(self, piece: Piece) -> Iterator[pa.RecordBatch]:
         """Lines whose line feed is in the piece, numbered from 1; ``piece`` is where it starts."""
-        system, path = file_system(partition.path)
+        system, path = file_system(piece.path)
         with system.open_input_file(path) as file:
-            file.seek(partition.start)
-            data = file.read(partition.end - partition.start)
+            file.seek(piece.start)
+            data = file.read(piece.end - piece.start)
             last = data.rfind(b"\n")
             if last < 0:
                 return
-            lines = (_begun_before(file, partition.start) + data[:last]).split(b"\n")
+            lines = (_begun_before(file, piece.start) + data[:last]).split(b"\n")
         for first in range(0, len(lines), ROWS_PER_BATCH):
             part = [x.removesuffix(b"\r").decode(errors="replace") for x in lines[first:first + ROWS_PER_BATCH]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([source_name(path)] * len(part)), pa.array(np.full(len(part), partition.start)),
+                [pa.array([source_name(path)] * len(part)), pa.array(np.full(len(part), piece.start)),
                  pa.array(first + 1 + np.arange(len(part))), pa.array(part)], ["source", "piece", "n", "line"])
 
 

@@ -36,7 +36,7 @@ def follow_log_files(spark: SparkSession, folder: str, out_dir: str) -> str:
             starts = (pieces.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
                       .join(before, "source", "left")
                       .select("source", "piece", (F.col("first") + F.coalesce("lines", F.lit(0))).alias("first")))
-            rows = batch.join(starts, ["source", "piece"]).select(
+            rows = batch.join(F.broadcast(starts), ["source", "piece"]).select(
                 "source", (F.col("first") + F.col("n")).alias("seq"), "line")
             write_batch(rows, table, batch_id)
             grown = pieces.groupBy("source").agg(F.sum("n").alias("lines")).union(before)

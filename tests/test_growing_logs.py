@@ -72,3 +72,14 @@ def test_large_files_are_read_in_pieces(tmp_path, monkeypatch):
     pieces = reader.partitions(reader.initialOffset(), reader.latestOffset())
     lines = [line for piece in pieces for batch in reader.read(piece) for line in batch["line"].to_pylist()]
     assert len(pieces) > 100 and lines == [x.removesuffix("\r") for x in TEXT.split("\n")[:-1]]
+
+
+def test_small_files_share_tasks(tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.log").write_bytes(f"line of {i}\nanother\n".encode())
+    reader = source.GrowingLogsReader({"path": f"file:{tmp_path}"})
+    tasks = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    lines = [tuple(row.values()) for task in tasks for batch in reader.read(task) for row in batch.to_pylist()]
+    assert len(tasks) < 5
+    assert sorted(lines) == sorted((str(i), 0, n, line) for i in range(300)
+                                   for n, line in ((1, f"line of {i}"), (2, "another")))
