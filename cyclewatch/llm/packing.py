@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 SEPARATOR_ID = 0
 #: Pieces that one task packs together; more would hardly fill sequences better.
 PIECES_PER_TASK = 50_000
-ROWS_PER_BATCH = 500
+ROWS_PER_BATCH = 100
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 
