@@ -10,13 +10,14 @@ Members of one family are similar to many others, and comparing all of them
 would grow with the square of its size. So links are found in steps: first, twice,
 between a few random candidates of each document, which joins most families,
 then between all candidates that this left in different components.
-No pair that could join two components is passed over. Small bitmaps rule out
-most other pairs before whole sets are compared; they never rule out a link.
+No pair that could join two components is passed over. Bitmaps rule out most other
+pairs before whole sets are compared, small ones first, then ones that grow with
+the set; they never rule out a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -35,12 +36,14 @@ SIMILARITY_PERCENT = 75
 CELL_BITS = 20
 #: Bits of the bitmap in which each shingle of a set flips one.
 BITMAP_BITS = 512
+#: A set's large bitmap has at least so many bits for each of its shingles.
+BITS_PER_SHINGLE = 2
 #: Random orders of the lists, and pairs per document that the first step compares.
 ORDERS, FIRST_PAIRS = 16, 2
 PAIRS_PER_BATCH = 50_000
 #: Pairs that a task holds to leave out repeated ones, and tasks that share the lists of one document.
 PAIRS_HELD, SHARES = 1_000_000, 16
-_DOCS = "doc_id bigint, n_shingles bigint, group_id bigint, set_id bigint, bitmap binary"
+_DOCS = "doc_id bigint, n_shingles bigint, group_id bigint, set_id bigint, bitmap binary, large binary"
 
 
 def _shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +83,37 @@ def _grouped(data: np.ndarray, offsets: np.ndarray, rank: np.ndarray):
     return shingles, at, sizes, prefix, groups.view(np.int64), sets.view(np.int64)
 
 
-def _bitmaps(shingles: np.ndarray, at: np.ndarray) -> list[bytes]:
-    rows = len(at) - 1
-    bit = np.repeat(np.arange(rows) * BITMAP_BITS, np.diff(at)) + (
-        mix(shingles + U64(2)) % U64(BITMAP_BITS)).astype(np.int64)
-    flips = np.bincount(bit, minlength=rows * BITMAP_BITS) & 1
-    return [row.tobytes() for row in np.packbits(flips.astype(bool).reshape(rows, -1), axis=1)]
+def _bitmaps(shingles: np.ndarray, at: np.ndarray, bits: np.ndarray) -> pa.Array:
+    """For each row, a bitmap of so many ``bits`` in which each shingle flips one."""
+    sizes, ends = np.diff(at), np.cumsum(bits)
+    bit = np.repeat(ends - bits, sizes) + (
+        mix(shingles + U64(2)) % np.repeat(bits, sizes).astype(U64)).astype(np.int64)
+    flips = np.bincount(bit, minlength=ends[-1]) & 1
+    return pa.Array.from_buffers(pa.binary(), len(bits), [
+        None, pa.py_buffer((np.r_[0, ends] // 8).astype(np.int32).tobytes()),
+        pa.py_buffer(np.packbits(flips.astype(bool)).tobytes())])
 
 
-def _may_link(size_a, size_b, bits_a: np.ndarray, bits_b: np.ndarray) -> np.ndarray:
+def _large(sizes: np.ndarray) -> np.ndarray:
+    """Bits of the large bitmap of sets of these sizes: powers of two, so that one can be folded to another's length."""
+    return BITMAP_BITS << np.ceil(np.log2(np.maximum(sizes * BITS_PER_SHINGLE / BITMAP_BITS, 1))).astype(np.int64)
+
+
+def _differing(a: bytes, b: bytes) -> int:
+    """Bits in which two bitmaps differ, the longer one folded to the length of the other."""
+    words = min(len(a), len(b)) // 8
+    a, b = (np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, words)) for x in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _may_link(size_a, size_b, differing: np.ndarray) -> np.ndarray:
     """False where the sets surely differ too much.
 
-    Two sets differ in at least as many shingles as their bitmaps do in bits.
+    Two sets differ in at least as many shingles as their bitmaps do in bits, ``differing``.
     """
     both = size_a + size_b
     least_shared = -(-both * SIMILARITY_PERCENT // (100 + SIMILARITY_PERCENT))
-    return np.bitwise_count(bits_a ^ bits_b).sum(axis=1) <= both - 2 * least_shared
+    return differing <= both - 2 * least_shared
 
 
 def _bits(column: pa.Array) -> np.ndarray:
@@ -109,8 +127,9 @@ def _document_rows(docs: DataFrame, rank) -> DataFrame:
                 shingles, at, sizes, _, groups, sets = _grouped(data, offsets, rank.value)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(sizes)), pa.array(sizes.astype(np.int64)),
-                     pa.array(groups), pa.array(sets), pa.array(_bitmaps(shingles, at), pa.binary())],
-                    ["doc_id", "n_shingles", "group_id", "set_id", "bitmap"])
+                     pa.array(groups), pa.array(sets),
+                     _bitmaps(shingles, at, np.full(len(sizes), BITMAP_BITS)), _bitmaps(shingles, at, _large(sizes))],
+                    ["doc_id", "n_shingles", "group_id", "set_id", "bitmap", "large"])
 
     return docs.mapInArrow(run, _DOCS)
 
@@ -205,7 +224,7 @@ def _apart(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> It
         for left, right in drawn() if partners else all_pairs():
             other = component[left] != component[right]
             left, right = left[other], right[other]
-            near = _may_link(size[left], size[right], bits[left], bits[right])
+            near = _may_link(size[left], size[right], np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1))
             yield np.sort(np.stack([doc[left[near]], doc[right[near]]]), axis=0)
 
     def once(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -240,25 +259,50 @@ def _apart(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> It
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = _may_link(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(),
-                         _bits(batch["bitmap_a"]), _bits(batch["bitmap_b"]))
+                         np.bitwise_count(_bits(batch["bitmap_a"]) ^ _bits(batch["bitmap_b"])).sum(axis=1))
         yield batch.select(["a", "b"]).filter(pa.array(near))
 
 
-def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of documents whose whole shingle sets are similar enough."""
-    pairs = materialize(pairs)
-    bits = 1 << 22
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """As :func:`_promising`, by the large bitmaps."""
+    for batch in batches:
+        differing = np.array([_differing(a, b) for a, b in zip(
+            batch["large_a"].to_pylist(), batch["large_b"].to_pylist())], np.int64)
+        near = _may_link(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), differing)
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
+def _in_pairs(pairs: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    """Leaves of a batch the documents that come up in ``pairs``, and few others however many pairs there are."""
+    bits = max(16, (32 * pairs.count()).bit_length())
 
     def cells(ids: np.ndarray) -> np.ndarray:
-        return (mix(ids.astype(U64)) >> U64(42)).astype(np.int64)
+        return (mix(ids.astype(U64)) >> U64(64 - bits)).astype(np.int64)
 
-    wanted = docs.sparkSession.sparkContext.broadcast(
-        flagged_cells(pairs, bits, lambda batch: (cells(batch[c].to_numpy()) for c in "ab")))
+    wanted = pairs.sparkSession.sparkContext.broadcast(
+        flagged_cells(pairs, 1 << bits, lambda batch: (cells(batch[c].to_numpy()) for c in "ab")))
+
+    def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = cells(batch["doc_id"].to_numpy())
+        return batch.filter(pa.array((wanted.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool)))
+
+    return chosen
+
+
+def _similar(docs: DataFrame, maps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of documents whose whole shingle sets are similar enough.
+
+    ``maps`` has ``doc_id``, ``size`` and the ``large`` bitmap of every document.
+    """
+    pairs = materialize(pairs)
+    paired = _in_pairs(pairs)
+    maps = maps.mapInArrow(lambda batches: map(paired, batches), maps.schema).dropDuplicates(["doc_id"])
+    pairs = materialize(pairs.join(maps.toDF("a", "size_a", "large_a"), "a").join(maps.toDF("b", "size_b", "large_b"), "b")
+                        .mapInArrow(_close, "a bigint, b bigint"))
+    compared = _in_pairs(pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen = np.unpackbits(wanted.value).astype(bool)
-        for batch in batches:
-            batch = batch.filter(pa.array(chosen[cells(batch["doc_id"].to_numpy())]))
+        for batch in map(compared, batches):
             for first, data, offsets in text_chunks(batch["text"]):
                 shingles, at = _distinct(*_shingles(data, offsets))
                 yield pa.RecordBatch.from_arrays(
@@ -309,7 +353,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = materialize(rows.where("n_shingles > 0 AND doc_id IS NOT NULL")
                        .groupBy("group_id", "set_id", F.col("n_shingles").alias("size"))
                        .agg(F.min("doc_id").alias("doc_id"), F.first("bitmap").alias("bitmap")))
-    rows = rows.drop("bitmap")
+    large = rows.where("doc_id IS NOT NULL").select("doc_id", F.col("n_shingles").alias("size"), "large")
+    rows = rows.drop("bitmap", "large")
     shared = materialize(_postings(docs.where("doc_id IS NOT NULL"), rank).repartition("shingle")
                          .sortWithinPartitions("shingle", F.xxhash64("group_id", F.col("shingle") % ORDERS), "group_id")
                          .mapInArrow(_shared, "list_id bigint, group_id bigint, previous bigint").distinct())
@@ -324,7 +369,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     maps = sets.select("doc_id", "size", "bitmap")
     near = (near.join(maps.toDF("a", "size_a", "bitmap_a"), "a").join(maps.toDF("b", "size_b", "bitmap_b"), "b")
             .mapInArrow(_promising, "a bigint, b bigint"))
-    component = connected_components(_similar(docs, _few(near)))
+    component = connected_components(_similar(docs, large, _few(near)))
 
     placed = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
               .select("group_id", "doc_id", "size", "bitmap", F.coalesce("component", "doc_id").alias("component")))
@@ -345,7 +390,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .mapInArrow(partial(_apart, partners=partners), "a bigint, b bigint").distinct())
         # What is left to join are components, not documents.
         joined = connected_components(
-            _similar(docs, _few(rest) if partners else rest)
+            _similar(docs, large, _few(rest) if partners else rest)
             .join(at.toDF("a", "x"), "a").join(at.toDF("b", "y"), "b")
             .select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("component", "whole")
         at = _renamed(at, joined)
