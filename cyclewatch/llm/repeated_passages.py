@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cyclewatch.llm.cells import summed_cells
 from cyclewatch.llm.words import U64, mix, piece_hash, prefix_hash, text_chunks
 from cyclewatch.session import materialize
 
@@ -26,9 +25,10 @@ LENGTH, GRAM = 100, 32
 #: Places that a gram can take in a string, and bytes that all strings around a gram cover.
 PLACES = LENGTH - GRAM + 1
 AROUND = PLACES - 1 + LENGTH
-BITS = 23
-#: Anchors that occur more often are common; they have a smaller table of flags.
-COMMON, COMMON_BITS = 4_000, 20
+#: Flags are kept in blocks. There are at least so many for each flagged value, which sets three in one block.
+FLAGS_PER_VALUE, BLOCK_BITS = 8, 16
+#: Anchors that occur more often are common.
+COMMON = 4_000
 ROWS_PER_STEP = 2_000
 
 
@@ -56,30 +56,52 @@ def _anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, grams[at]
 
 
-def _cells(hashes: np.ndarray, bits: int = BITS) -> np.ndarray:
-    return (mix(hashes.astype(U64)) >> U64(64 - bits)).astype(np.int64)
+def _places(values: np.ndarray, block_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The block of each value, of ``2 ** block_bits``, and its three flags there."""
+    mixed = mix(values.view(U64) ^ U64(LENGTH))
+    return ((mixed >> U64(32)) >> U64(32 - block_bits)).astype(np.int64), np.stack(
+        [(mix(mixed + U64(i)) & U64((1 << BLOCK_BITS) - 1)).astype(np.int64) for i in range(3)])
 
 
-def _flags(df: DataFrame, column: str):
-    """A bit for each cell that a value of ``column`` falls into, for all tasks."""
-    found = summed_cells(df.select(column), 1 << BITS, lambda batch: [
-        _cells(batch[column].to_numpy().view(np.uint64))])
-    return df.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
+class _Flags:
+    """Tells in every task which values may be in a column; all that are, and few others."""
 
+    def __init__(self, df: DataFrame, column: str):
+        count = df.count()
+        self.any, self.bits = count > 0, max(0, (FLAGS_PER_VALUE * count >> BLOCK_BITS).bit_length())
+        bits = self.bits
 
-def _anchor_flags(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Flags of the cells of all repeated anchors, and of the common ones among them."""
-    def cells(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        anchors = batch["anchor"].to_numpy().view(np.uint64)
-        yield np.concatenate([_cells(anchors), (1 << BITS) + _cells(
-            anchors[batch["common"].to_numpy(zero_copy_only=False)], COMMON_BITS)])
-
-    found = summed_cells(repeated.select("anchor", (F.col("count") > COMMON).alias("common")),
-                         (1 << BITS) + (1 << COMMON_BITS), cells) > 0
-    return found[:1 << BITS], found[1 << BITS:]
-
+        def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block, _ = _places(batch[column].to_numpy(), bits)
+                yield pa.RecordBatch.from_arrays([pa.array(block), batch[column]], ["block", "value"])
 
-def _common_strings(docs: DataFrame, common) -> DataFrame:
+        def flag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks: dict[int, np.ndarray] = {}
+            for batch in batches:
+                block, at = _places(batch["value"].to_numpy(), bits)
+                order = np.argsort(block)
+                for some in np.split(order, np.flatnonzero(np.diff(block[order])) + 1) if len(order) else []:
+                    flags = np.zeros(1 << BLOCK_BITS, dtype=bool)
+                    flags[at[:, some]] = True
+                    key = int(block[some[0]])
+                    blocks[key] = blocks.get(key, 0) | np.packbits(flags)
+            yield pa.RecordBatch.from_arrays([pa.array(list(blocks), pa.int64()), pa.array(
+                [flags.tobytes() for flags in blocks.values()], pa.binary())], ["block", "flags"])
+
+        found = (df.where(F.col(column).isNotNull()).select(column).mapInArrow(place, "block bigint, value bigint")
+                 .repartition("block").mapInArrow(flag, "block bigint, flags binary").toArrow())
+        table = np.zeros((1 << bits, 1 << BLOCK_BITS - 3), np.uint8)
+        for block, flags in zip(found["block"].to_pylist(), found["flags"]):
+            table[block] = np.frombuffer(flags.as_buffer(), np.uint8)
+        self.table = df.sparkSession.sparkContext.broadcast(table)
+
+    def has(self, values: np.ndarray) -> np.ndarray:
+        block, at = _places(values, self.bits)
+        return (self.table.value[block, at >> 3] >> (7 - (at & 7)) & 1).all(axis=0)
+
+
+def _common_strings(docs: DataFrame, common: _Flags) -> DataFrame:
     """The parts said before around common anchors.
 
     The first place of each string is its minimum, which Spark takes in part before the
@@ -88,12 +110,11 @@ def _common_strings(docs: DataFrame, common) -> DataFrame:
     """
     def places(strings: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = np.unpackbits(common.value).astype(bool)
             for batch in batches:
                 ids = batch["doc_id"].to_numpy()
                 for first, data, offsets in text_chunks(batch["text"]):
                     at, hashes = _anchors(data, offsets)
-                    hit = wanted[_cells(hashes, COMMON_BITS)]
+                    hit = common.has(hashes)
                     at, hashes = at[hit], hashes[hit]
                     order = np.lexsort((at, hashes))
                     at, hashes = at[order], hashes[order]
@@ -132,16 +153,14 @@ def _common_strings(docs: DataFrame, common) -> DataFrame:
                      s -> struct(s AS start, s + {LENGTH} AS stop))))""")
 
 
-def _surroundings(docs: DataFrame, repeated, common) -> DataFrame:
+def _surroundings(docs: DataFrame, repeated: _Flags, common: _Flags) -> DataFrame:
     """The text around each repeated anchor that is not common."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(repeated.value).astype(bool)
-        left_out = np.unpackbits(common.value).astype(bool)
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
             for first, data, offsets in text_chunks(batch["text"]):
                 at, hashes = _anchors(data, offsets)
-                hit = wanted[_cells(hashes)] & ~left_out[_cells(hashes, COMMON_BITS)]
+                hit = repeated.has(hashes) & ~common.has(hashes)
                 at, hashes = at[hit], hashes[hit]
                 row = np.searchsorted(offsets, at, side="right") - 1
                 for a in range(0, len(at), ROWS_PER_STEP):
@@ -237,24 +256,22 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(_anchors(data, offsets)[1].view(np.int64))],
                                                  ["anchor"])
 
-    repeated = (known.select("text").mapInArrow(hashes, "anchor bigint").groupBy("anchor").count()
-                .where("count > 1"))
-    flags = _anchor_flags(repeated)
-    wanted, common = (docs.sparkSession.sparkContext.broadcast(np.packbits(x)) for x in flags)
+    repeated = materialize(known.select("text").mapInArrow(hashes, "anchor bigint").groupBy("anchor").count()
+                           .where("count > 1").select("anchor", (F.col("count") > COMMON).alias("common")))
+    wanted, common = _Flags(repeated, "anchor"), _Flags(repeated.where("common"), "anchor")
     spans = (_surroundings(known, wanted, common).repartition("anchor")
              .sortWithinPartitions("anchor", "doc_id", "place")
              .mapInArrow(_said_before, "doc_id bigint, start bigint, stop bigint"))
-    if flags[1].any():
+    if common.any:
         spans = spans.union(_common_strings(known, common))
     spans = materialize(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
-    changed = _flags(spans, "doc_id")
+    changed = _Flags(spans, "doc_id")
 
     def pick(inside: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            flags = np.unpackbits(changed.value).astype(bool)
             for batch in batches:
                 ids = batch["doc_id"]
-                hit = flags[_cells(ids.fill_null(0).to_numpy().view(np.uint64))] & ids.is_valid().to_numpy(False)
+                hit = changed.has(ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(False)
                 yield batch.filter(pa.array(hit == inside))
         return docs.mapInArrow(run, docs.schema)
 
