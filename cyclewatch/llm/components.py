@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from cyclewatch.session import materialize
 
+#: Links for each task, and the fewest tasks. Rounds are many, so tasks without work would cost most of their time.
+LINKS_PER_TASK, LEAST_TASKS = 100_000, 8
 
-def _star(links: DataFrame, larger: bool) -> DataFrame:
+
+def _star(links: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Link each node's neighbours (larger or smaller ones) to the least of them and itself.
 
     ``links`` has every link once, ``a`` > ``b``.
@@ -24,7 +27,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
         out = joined.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     else:
         out = joined.select("b", "least").union(joined.select("a", "least")).toDF("a", "b")
-    return out.where("a > b").distinct()
+    return out.where("a > b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -37,9 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest("a", "b").alias("x"), F.least("a", "b").alias("y"),
                          (F.col("a") != F.col("b")).alias("other")).where("other")
     links = materialize(links.select(F.col("x").alias("a"), F.col("y").alias("b")).distinct())
-    state = None
+    tasks = max(LEAST_TASKS, links.count() // LINKS_PER_TASK)
+    links, state = links.coalesce(tasks), None
     while True:
-        links = materialize(_star(_star(links, True), False))
+        links = materialize(_star(_star(links, True, tasks), False, tasks))
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

@@ -6,19 +6,18 @@ prefix. Documents whose prefix and size are the same form one group, which is
 looked up once. Groups that share a prefix shingle and fit in size are
 candidates; only then are members compared.
 
-Members of one family are similar to many others, and comparing all of them
-would grow with the square of its size. So links are found in steps: first, twice,
-between a few random candidates of each document, which joins most families,
-then between all candidates that this left in different components.
+Members of one family are similar to many others, and a row for each such pair
+would grow with the square of its size. So links are found in two steps: first
+between a few random candidates of each document, which joins most families.
+Then the candidates that this left in different components are brought together
+with their whole sets, a row for each document, and compared where they are.
 No pair that could join two components is passed over. Bitmaps rule out most other
-pairs before whole sets are compared, small ones first, then ones that grow with
-the set; they never rule out a link.
+pairs before whole sets are compared; they never rule out a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -40,9 +39,9 @@ BITMAP_BITS = 512
 BITS_PER_SHINGLE = 2
 #: Random orders of the lists, and pairs per document that the first step compares.
 ORDERS, FIRST_PAIRS = 16, 2
-PAIRS_PER_BATCH = 50_000
-#: Pairs that a task holds to leave out repeated ones, and tasks that share the lists of one document.
-PAIRS_HELD, SHARES = 1_000_000, 16
+#: Larger groups of candidates, in shingles, are cut into parts, and two parts compared at a time.
+PART_SHINGLES = 1_000_000
+_GROUPED = ["head", "part", "other", "doc_id", "size", "component"]
 _DOCS = "doc_id bigint, n_shingles bigint, group_id bigint, set_id bigint, bitmap binary, large binary"
 
 
@@ -192,68 +191,84 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(previous[several], mask=~fits[several])], ["list_id", "group_id", "previous"])
 
 
-def _apart(batches: Iterator[pa.RecordBatch], partners: int | None = None) -> Iterator[pa.RecordBatch]:
-    """Of rows ordered by head, list and size, the pairs in one list that may join two components.
-
-    With ``partners``, only so many for each document and list, drawn at random.
-
-    Similar documents meet in many lists. Lists with one head (their smallest document) follow
-    each other, so most pairs are given once.
-    """
-    def pairs(rows: np.ndarray, bits: np.ndarray) -> Iterator[np.ndarray]:
-        _, _, size, doc, component = rows
-        ends = np.searchsorted(size * SIMILARITY_PERCENT, size * 100, side="right")
-        after = ends - np.arange(len(doc)) - 1
-        todo = np.cumsum(after)
-
-        def all_pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            first = 0
-            while first < len(doc):
-                done = todo[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(todo, done + PAIRS_PER_BATCH)))
-                n = after[first:last]
-                left = np.repeat(np.arange(first, first + len(n)), n)
-                yield left, left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n) - n, n)
-                first = last
-
-        def drawn() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            draw = np.random.default_rng(abs(int(rows[1, 0])))
-            left = np.repeat(np.flatnonzero(after), partners)
-            yield left, left + 1 + draw.integers(0, after[left])
-
-        for left, right in drawn() if partners else all_pairs():
-            other = component[left] != component[right]
-            left, right = left[other], right[other]
-            near = _may_link(size[left], size[right], np.bitwise_count(bits[left] ^ bits[right]).sum(axis=1))
-            yield np.sort(np.stack([doc[left[near]], doc[right[near]]]), axis=0)
-
-    def once(found: list[np.ndarray]) -> pa.RecordBatch:
-        a, b = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    held, bits = np.zeros((5, 0), dtype=np.int64), np.zeros((0, BITMAP_BITS // 64), np.uint64)
-    found: list[np.ndarray] = []
-    head, waiting = None, 0
+def _joining(size: np.ndarray, component: np.ndarray, shingles: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links between documents ordered by size, no more than it takes to join their components."""
+    at = np.r_[0, np.cumsum(size)]
+    bits = int(_large(np.median(size)))
+    maps = np.frombuffer(_bitmaps(shingles, at, np.full(len(size), bits)).buffers()[2], np.uint64).reshape(len(size), -1)
+    known, shingles = np.unique(shingles, return_inverse=True)
+    own = np.zeros(len(known), dtype=bool)
+    ends = np.searchsorted(size * SIMILARITY_PERCENT, size * 100, side="right")
+    whole = component.copy()
+    for i, end in enumerate(ends):
+        others = i + 1 + np.flatnonzero(whole[i + 1:end] != whole[i])
+        differing = np.bitwise_count(maps[others] ^ maps[i]).sum(axis=1, dtype=np.int64)
+        others = others[_may_link(size[i], size[others], differing)]
+        if not len(others):
+            continue
+        own[shingles[at[i]:at[i + 1]]] = True
+        for j in others:
+            if whole[j] != whole[i]:
+                both = np.count_nonzero(own[shingles[at[j]:at[j + 1]]])
+                if 100 * both >= SIMILARITY_PERCENT * (size[i] + size[j] - both):
+                    whole[whole == whole[j]] = whole[i]
+                    yield component[i], component[j]
+        own[shingles[at[i]:at[i + 1]]] = False
+
+
+def _groups(batches: Iterator[pa.RecordBatch], column: str, words: Callable[[np.ndarray], np.ndarray]
+            ) -> Iterator[list[tuple[np.ndarray, np.ndarray]]]:
+    """Of rows ordered by group, those of each whole group, with the 64-bit ``words`` of a column, one after another."""
+    held = None
     for batch in chain(batches, [None]):
+        if batch is not None:
+            data = (b"".join(batch[column].to_pylist()) if pa.types.is_binary(batch[column].type)
+                    else batch[column].flatten().to_numpy())
+            rows = (np.stack([batch[c].to_numpy().astype(np.int64) for c in _GROUPED]), np.frombuffer(data, U64))
+            held = rows if held is None else tuple(np.concatenate(x, axis=-1) for x in zip(held, rows))
+        if held is None or not held[0].shape[1]:
+            continue
+        rows, data = held
+        cuts = np.flatnonzero((rows[:3, 1:] != rows[:3, :-1]).any(axis=0)) + 1
         if batch is None:
-            lists, maps = [held], [bits]
-        else:
-            rows = np.stack([batch[c].to_numpy().astype(np.int64)
-                             for c in ("head", "list_id", "size", "doc_id", "component")])
-            held, bits = np.concatenate([held, rows], axis=1), np.concatenate([bits, _bits(batch["bitmap"])])
-            cuts = np.flatnonzero((held[:2, 1:] != held[:2, :-1]).any(axis=0)) + 1
-            *lists, held = np.split(held, cuts, axis=1)
-            *maps, bits = np.split(bits, cuts)
-        for rows, own in zip(lists, maps):
-            if not rows.shape[1]:
-                continue
-            if rows[0, 0] != head or waiting > PAIRS_HELD:
-                yield once(found)
-                found, head, waiting = [], rows[0, 0], 0
-            for some in pairs(rows, own):
-                found.append(some)
-                waiting += some.shape[1]
-    yield once(found)
+            cuts = np.r_[cuts, rows.shape[1]]
+        at = np.r_[0, np.cumsum(words(rows[4]))][cuts]
+        *done, rows = np.split(rows, cuts, axis=1)
+        *parts, data = np.split(data, at)
+        held = rows, data
+        yield list(zip(done, parts))
+
+
+def _with_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of groups ordered by size, the documents that may link with one of another component, by the large bitmaps."""
+    for groups in _groups(batches, "large", lambda size: _large(size) // 64):
+        kept = [np.zeros((len(_GROUPED), 0), np.int64)]
+        for rows, data in groups:
+            size, component = rows[4:]
+            length = _large(size) // 64
+            at, wanted = np.r_[0, np.cumsum(length)], np.zeros(len(size), dtype=bool)
+            ends = np.searchsorted(size * SIMILARITY_PERCENT, size * 100, side="right")
+            for words in np.unique(length):
+                first, last = np.searchsorted(length, [words, words + 1])
+                end = ends[last - 1]  # partners have bitmaps as long or twice as long
+                maps = np.concatenate([data[at[first]:at[last]].reshape(-1, words), np.bitwise_xor.reduce(
+                    data[at[last]:at[end]].reshape(-1, 2, words), axis=1)])
+                for i in range(first, last):
+                    others = i + 1 + np.flatnonzero(component[i + 1:ends[i]] != component[i])
+                    if len(others):
+                        differing = np.bitwise_count(maps[others - first] ^ maps[i - first]).sum(axis=1, dtype=np.int64)
+                        others = others[_may_link(size[i], size[others], differing)]
+                        wanted[others] = True
+                        wanted[i] |= len(others) > 0
+            kept.append(rows[:, wanted])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(kept, axis=1)], _GROUPED)
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of whole sets in groups ordered by size, the pairs of components that a link joins."""
+    for groups in _groups(batches, "shingles", lambda size: size):
+        found = [pair for rows, shingles in groups for pair in _joining(*rows[4:], shingles)]
+        yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
 
 def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,16 +304,8 @@ def _in_pairs(pairs: DataFrame) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     return chosen
 
 
-def _similar(docs: DataFrame, maps: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs of documents whose whole shingle sets are similar enough.
-
-    ``maps`` has ``doc_id``, ``size`` and the ``large`` bitmap of every document.
-    """
-    pairs = materialize(pairs)
-    paired = _in_pairs(pairs)
-    maps = maps.mapInArrow(lambda batches: map(paired, batches), maps.schema).dropDuplicates(["doc_id"])
-    pairs = materialize(pairs.join(maps.toDF("a", "size_a", "large_a"), "a").join(maps.toDF("b", "size_b", "large_b"), "b")
-                        .mapInArrow(_close, "a bigint, b bigint"))
+def _whole_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents in ``pairs``, and of few others."""
     compared = _in_pairs(pairs)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -310,8 +317,26 @@ def _similar(docs: DataFrame, maps: DataFrame, pairs: DataFrame) -> DataFrame:
                      pa.ListArray.from_arrays(at.astype(np.int32), pa.array(shingles.view(np.int64)))],
                     ["doc_id", "shingles"])
 
-    found = (docs.where("doc_id IS NOT NULL").mapInArrow(sets, "doc_id bigint, shingles array<bigint>")
-             .dropDuplicates(["doc_id"]))
+    return (docs.where("doc_id IS NOT NULL").mapInArrow(sets, "doc_id bigint, shingles array<bigint>")
+            .dropDuplicates(["doc_id"]))
+
+
+def _maps_of(maps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``maps`` for the documents in ``pairs``, and for few others."""
+    paired = _in_pairs(pairs)
+    return maps.mapInArrow(lambda batches: map(paired, batches), maps.schema).dropDuplicates(["doc_id"])
+
+
+def _similar(docs: DataFrame, maps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs of documents whose whole shingle sets are similar enough.
+
+    ``maps`` has ``doc_id``, ``size`` and the ``large`` bitmap of every document.
+    """
+    pairs = materialize(pairs)
+    maps = _maps_of(maps, pairs)
+    pairs = materialize(pairs.join(maps.toDF("a", "size_a", "large_a"), "a").join(maps.toDF("b", "size_b", "large_b"), "b")
+                        .mapInArrow(_close, "a bigint, b bigint"))
+    found = _whole_sets(docs, pairs)
     both = F.size(F.array_intersect("left", "right"))
     return materialize(
         pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
@@ -327,10 +352,31 @@ def _few(pairs: DataFrame) -> DataFrame:
             .select("a", "b").distinct())
 
 
-def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
-    """``rows`` with each component that became part of a ``whole`` under its new name."""
-    return materialize(rows.join(joined, "component", "left").select(
-        *[F.coalesce("whole", c).alias(c) if c == "component" else c for c in rows.columns]))
+def _together(lists: DataFrame) -> DataFrame:
+    """The documents of lists that hold several components, in groups by the smallest document of their list.
+
+    Similar documents meet in many lists, most of which have the same smallest document, so
+    few documents are in more than a few groups. Two documents of one list share a group, and in a
+    group cut into parts, every two parts meet.
+    """
+    mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                          F.min("doc_id").alias("head"))
+             .where("least < most").select("list_id", "head"))
+    members = materialize(lists.join(mixed, "list_id").select("head", "doc_id", "size", "component").distinct())
+    parts = members.groupBy("head").agg(F.ceil(F.sum("size") / PART_SHINGLES).alias("parts"))
+    return (members.join(parts, "head")
+            .withColumn("x", F.pmod(F.xxhash64("doc_id"), "parts"))
+            .withColumn("y", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+            .select("head", F.least("x", "y").alias("part"), F.greatest("x", "y").alias("other"),
+                    "doc_id", "size", "component"))
+
+
+def _by_group(groups: DataFrame, found: DataFrame) -> DataFrame:
+    """``groups`` with what was ``found`` for each document, each group whole in one partition and ordered by size."""
+    # Partitioned by a hash of its own: Spark could take the partitions of a join for these,
+    # and then give them up if the join turns into a broadcast.
+    return (groups.join(found, "doc_id").repartition(F.xxhash64("head", "part", "other"))
+            .sortWithinPartitions("head", "part", "other", "size").select(*_GROUPED, *found.drop("doc_id").columns))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -371,31 +417,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .mapInArrow(_promising, "a bigint, b bigint"))
     component = connected_components(_similar(docs, large, _few(near)))
 
-    placed = (sets.join(component, F.col("doc_id") == F.col("node"), "left")
-              .select("group_id", "doc_id", "size", "bitmap", F.coalesce("component", "doc_id").alias("component")))
-    placed = materialize(placed)
-    narrow = placed.select("group_id", "doc_id", "component")
-    lists = materialize(shared.select("list_id", "group_id").distinct().join(narrow, "group_id").drop("group_id")
-                        .unionByName(narrow.withColumnRenamed("group_id", "list_id")))
-    at, own = placed.select("doc_id", "component"), placed.select("doc_id", "size", "bitmap")
-    for partners in (1, None):  # a few pairs once more, for families that the first few left in parts
-        mixed = (lists.groupBy("list_id").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                              F.min("doc_id").alias("head"))
-                 .where("least < most").select("list_id", "head"))
-        # Partitioned by a hash of its own: Spark could take the partitions of a join for these,
-        # and then give them up if the join turns into a broadcast.
-        rest = (lists.join(mixed, "list_id").join(own, "doc_id")
-                .repartition(F.xxhash64("head", F.col("list_id") % SHARES)).sortWithinPartitions("head", "list_id", "size")
-                .select("head", "list_id", "size", "doc_id", "component", "bitmap")
-                .mapInArrow(partial(_apart, partners=partners), "a bigint, b bigint").distinct())
-        # What is left to join are components, not documents.
-        joined = connected_components(
-            _similar(docs, large, _few(rest) if partners else rest)
-            .join(at.toDF("a", "x"), "a").join(at.toDF("b", "y"), "b")
-            .select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("component", "whole")
-        at = _renamed(at, joined)
-        if partners:
-            lists = _renamed(lists, joined)
+    placed = materialize(
+        sets.join(component, F.col("doc_id") == F.col("node"), "left")
+        .select("group_id", "doc_id", "size", F.coalesce("component", "doc_id").alias("component")))
+    groups = _together(shared.select("list_id", "group_id").distinct().join(placed, "group_id").drop("group_id")
+                       .unionByName(placed.withColumnRenamed("group_id", "list_id")))
+    ids = [F.col("doc_id").alias("a"), F.col("doc_id").alias("b")]
+    groups = materialize(_by_group(groups, _maps_of(large, groups.select(*ids)).drop("size"))
+                         .mapInArrow(_with_partners, groups.select(*_GROUPED).schema))
+    links = _by_group(groups, _whole_sets(docs, groups.select(*ids))).mapInArrow(_joined, "a bigint, b bigint")
+    # What is left to join are components, not documents.
+    whole = connected_components(links).toDF("component", "whole")
+    at = placed.join(whole, "component", "left").select("doc_id", F.coalesce("whole", "component").alias("component"))
     names = sets.select("set_id", "size", "doc_id").join(at, "doc_id").drop("doc_id")
     return (rows.join(names, (rows.set_id == names.set_id) & (rows.n_shingles == names.size)
                       & rows.doc_id.isNotNull(), "left")
