@@ -105,8 +105,8 @@ def _common_strings(docs: DataFrame, common: _Flags) -> DataFrame:
     """The parts said before around common anchors.
 
     The first place of each string is its minimum, which Spark takes in part before the
-    shuffle. Every other place is a repeat, so places only have to meet the first places
-    of their own document, never all places of a string.
+    shuffle. Every other place is a repeat, so the places of a document, one row, only have to
+    meet the first places in it, never all places of a string.
     """
     def places(strings: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,9 +128,11 @@ def _common_strings(docs: DataFrame, common: _Flags) -> DataFrame:
                     at, hashes, row, low, high = (x[real] for x in (at, hashes, row, low, high))
                     doc, begin = ids[first + row], offsets[row]
                     if not strings:
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(x) for x in (doc, at - begin, low - begin, high - begin)],
-                            ["doc_id", "place", "low", "high"])
+                        order = np.argsort(row, kind="stable")
+                        _, one, n = np.unique(row[order], return_index=True, return_counts=True)
+                        lists = [pa.ListArray.from_arrays(np.r_[0, np.cumsum(n)].astype(np.int32), pa.array((x - begin)[order]))
+                                 for x in (at, low, high)]
+                        yield pa.RecordBatch.from_arrays([pa.array(doc[order][one]), *lists], ["doc_id", "place", "low", "high"])
                         continue
                     size = high - low + 1
                     of = np.repeat(np.arange(len(at)), size)
@@ -143,14 +145,27 @@ def _common_strings(docs: DataFrame, common: _Flags) -> DataFrame:
                         [pa.array(x) for x in (string[one].view(np.int64), doc[of], start - begin[of],
                                                (at - begin)[of])], ["string", "doc_id", "start", "place"])
         return docs.mapInArrow(run, "string bigint, doc_id bigint, start bigint, place bigint" if strings
-                               else "doc_id bigint, place bigint, low bigint, high bigint")
+                               else "doc_id bigint, place array<bigint>, low array<bigint>, high array<bigint>")
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, doc_id in enumerate(batch["doc_id"].to_pylist()):
+                place, low, high = (batch[c][i].values.to_numpy() for c in ("place", "low", "high"))
+                size = high - low + 1
+                start = np.arange(size.sum()) + np.repeat(low - np.cumsum(size) + size, size)
+                if batch["firsts"][i].is_valid:
+                    start = start[~np.isin(np.repeat(place, size) * LENGTH + np.repeat(place, size) - start,
+                                           batch["firsts"][i].values.to_numpy())]
+                start = np.unique(start)
+                new = np.flatnonzero(np.diff(start, prepend=-2) > 1)
+                last = np.r_[new[1:], len(start)][:len(new)] - 1
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id] * len(new), pa.int64()), pa.array(start[new]),
+                                                  pa.array(start[last] + LENGTH)], ["doc_id", "start", "stop"])
 
     firsts = (places(True).groupBy("string").agg(F.min(F.struct("doc_id", "start", "place")).alias("first"))
-              .groupBy("first.doc_id", "first.place").agg(F.collect_set("first.start").alias("firsts")))
-    return places(False).join(firsts, ["doc_id", "place"], "left").selectExpr("doc_id", f"""inline(
-        if(firsts IS NULL, array(struct(low AS start, high + {LENGTH} AS stop)),
-           transform(filter(sequence(low, high), s -> NOT array_contains(firsts, s)),
-                     s -> struct(s AS start, s + {LENGTH} AS stop))))""")
+              .groupBy("first.doc_id")
+              .agg(F.collect_set(F.expr(f"first.place * {LENGTH} + first.place - first.start")).alias("firsts")))
+    return places(False).join(firsts, "doc_id", "left").mapInArrow(repeats, "doc_id bigint, start bigint, stop bigint")
 
 
 def _surroundings(docs: DataFrame, repeated: _Flags, common: _Flags) -> DataFrame:
