@@ -10,7 +10,7 @@ import pytest
 
 from cyclewatch.operators.incidents import daily_cluster_uptime, job_incidents
 from cyclewatch.operators.outages import cluster_outages
-from cyclewatch.operators.runs import job_runs_from_log
+from cyclewatch.operators.runs import job_runs_from_log, run_messages
 from cyclewatch.schemas import APP_LOG_LINES, FLEET_SOURCES, JOB_ATTEMPTS, PROBE_RESPONSES
 from cyclewatch.sources.tables import read_table
 
@@ -106,6 +106,30 @@ def test_runs_equal_a_loop_over_lines(spark, rows_per_chunk):
     assert sorted(got, key=str) == want and {r[4] for r in want} == {"completed", "failed", "unfinished"}
 
 
+def test_odd_lines_of_runs(spark):
+    def line(message, day=2):
+        return f"2026-02-{day:02} 00:00:00,000 - INFO - {message}"
+
+    rows = [("a", 1, line("\u00a0\x1c🔄 attempt #7 starting\u3000\n")), ("a", 2, None), ("a", 3, ""),
+            ("a", 4, line("✓ 5 orders generated", day=30)), ("a", 5, "✓ 6 orders generated"),
+            ("a", 6, line("so ✓ 7 orders generated")), ("a", 7, line("✓ 8 orders generated")), ("a", 7, None),
+            ("a", 8, line("\u2003💥 job error:\u2003no space \n left\x1f")), ("a", None, line("✓ processing COMPLETED")),
+            ("a", None, line("🔄 attempt #8 starting")), (None, 1, line("🔄 attempt #9 starting"))]
+    table = spark.createDataFrame(rows, "source string, seq bigint, line string")
+    at = dt.datetime(2026, 2, 2)
+    assert sorted(map(tuple, job_runs_from_log(table).collect()), key=str) == [
+        ("a", 1, at, 7, "failed", at, 8, None, None, "no space \n left"),
+        (None, 1, at, 9, "unfinished", None, None, None, None, None)]
+
+
+def test_lines_are_chosen_before_they_are_parsed(spark):
+    table = spark.createDataFrame([], APP_LOG_LINES)
+    plan = run_messages(table.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [x for x in plan.splitlines() if x.strip(" +-:").startswith("Filter")]
+    assert len(filters) == 1 and "RLIKE" in filters[0] and "regexp_replace" not in filters[0]
+    assert "try_cast(regexp_extract" not in plan
+
+
 def test_incidents_and_uptime_do_not_depend_on_chunks(spark, odd):
     probes, attempts = (read_table(spark, odd, name) for name in ("probe_responses", "job_attempts"))
     for made in (lambda n: job_incidents(probes, attempts, n), lambda n: daily_cluster_uptime(probes, n)):
