read_log_files: read each log file once to number its lines

Symptom: read_log_files read every line of the log files twice, once to count the lines of each split and once to number them, and took 1232 CPU seconds per GB.
Evidence: The plan had two text scans of 2.4 million lines each. The last stage took 40 task seconds: it worked out the source from the file's path for each line.
Fix: Lines are shuffled by split before they are counted, so counting and numbering share one scan and one shuffle. The source is worked out once per split, and only lines with a carriage return or damaged bytes go through the pattern.
Effect: at 1 GB of input CPU 1712 -> 1211 s, shuffle 2.40 -> 2.40 GB, spill 0.05 -> 0.00 GB, read 3.30 -> 1.86 GB, longest task 61 -> 84 s, peak JVM execution memory of a task 705 -> 369 MB; at 6 GB of input CPU 9264 -> 5803 s, shuffle 14.67 -> 14.66 GB, spill 0.79 -> 0.72 GB, read 19.83 -> 11.19 GB, longest task 85 -> 95 s, peak JVM execution memory of a task 839 -> 940 MB; with hot keys, at 1 GB of input CPU 1730 -> 1121 s, shuffle 2.40 -> 2.40 GB, spill 0.05 -> 0.00 GB, read 3.30 -> 1.86 GB, longest task 60 -> 67 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -2,9 +2,9 @@
 
 A text scan has no line number, so one is rebuilt from where each split of a
 file starts (``_metadata.file_block_start``) and the scan order inside the
-split. Lines are numbered per split first; each split's offset is the line
-count of the earlier splits of the same file, so no task ever has to hold a
-whole file.
+split. A task reads all lines of a split one after another, so a line's place in
+its split follows from the first one's. Each split's offset is the line count of
+the earlier splits of the same file, so no task ever has to hold a whole file.
 """
 
 from __future__ import annotations
@@ -24,24 +24,24 @@ def read_log_files(spark: SparkSession, folder: str, glob: str | None = None) ->
     reader = spark.read.option("lineSep", "\n").option("wholetext", "false")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(folder)
-    scanned = raw.select(
+    # Most lines are taken as they are; the slower replacement also decodes damaged bytes.
+    line = F.when(F.is_valid_utf8("value") & ~F.endswith("value", F.lit("\r")), F.col("value")).otherwise(
+        F.regexp_replace("value", r"\r\z", ""))
+    # Shuffled here, before the lines are counted, so that the files are read once for both uses below.
+    lines = reader.text(folder).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    in_split = Window.partitionBy("_path", "_split").orderBy("_pos")
-    numbered = scanned.withColumn("_n", F.row_number().over(in_split))
-    splits = (numbered.groupBy("_path", "_split").agg(F.count(F.lit(1)).alias("_lines")))
+        line.alias("line"),
+    ).repartition("_path", "_split")
+    # Counting "line" and not rows keeps that column, without which Spark would make a second shuffle.
+    splits = lines.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count("line").alias("_lines"))
     before = Window.partitionBy("_path").orderBy("_split").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = splits.withColumn(
-        "_offset", F.coalesce(F.sum("_lines").over(before), F.lit(0))).drop("_lines")
     name = F.regexp_extract("_path", r"([^/]+)$", 1)
     source = F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))),
                               r"\.[^.]*$", "")
-    return (numbered.join(offsets, ["_path", "_split"])
-            .select(source.alias("source"),
-                    (F.col("_offset") + F.col("_n")).cast("bigint").alias("seq"),
-                    "line"))
+    starts = splits.select("_path", "_split", source.alias("source"), "_first",
+                           F.coalesce(F.sum("_lines").over(before), F.lit(0)).alias("_offset"))
+    return (lines.join(starts, ["_path", "_split"])
+            .select("source", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("seq"), "line"))
