follow_log_files: count each batch of new lines once

Symptom: follow_log_files counted the lines of each batch twice, once to number them and once for the stored counts, and so scanned the cached batch three times.
Evidence: The plans of four batches held 12 scans of cached lines, 22 exchanges and 32 aggregates.
Fix: The counts are written first, with the start of each piece of a file, and the lines are numbered from what was written.
Effect: at 1 GB of input CPU 1348 -> 1232 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.97 GB, longest task 43 -> 39 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5923 -> 6056 s, shuffle 10.21 -> 10.17 GB, spill 0.31 -> 0.31 GB, read 37.72 -> 23.83 GB, longest task 58 -> 54 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1512 -> 1427 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 3.97 GB, longest task 96 -> 64 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,7 +10,9 @@ from cyclewatch.schemas import LOG_FILE_LINES
 from cyclewatch.sources.growing_logs import stream_log_files
 from cyclewatch.streaming.tables import read_appended, read_snapshot, run_to_end, write_batch
 
-_COUNTS = StructType([StructField("source", StringType()), StructField("lines", LongType())])
+#: The lines of each source so far; for each piece read last, also the lines before it and those up to its end.
+_COUNTS = StructType([StructField("source", StringType()), StructField("piece", LongType()),
+                      StructField("first", LongType()), StructField("lines", LongType())])
 
 
 def follow_log_files(spark: SparkSession, folder: str, out_dir: str) -> str:
@@ -29,18 +31,22 @@ def follow_log_files(spark: SparkSession, folder: str, out_dir: str) -> str:
         handled.append(batch_id)
         batch = batch.persist()
         try:
-            before = read_snapshot(spark, counts, _COUNTS, before=batch_id)
+            before = (read_snapshot(spark, counts, _COUNTS, before=batch_id)
+                      .groupBy("source").agg(F.max("lines").alias("lines")))
             # Few rows: one for each piece of a file that a task read.
             pieces = batch.groupBy("source", "piece").agg(F.max("n").alias("n"))
             earlier = Window.partitionBy("source").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-            starts = (pieces.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-                      .join(before, "source", "left")
-                      .select("source", "piece", (F.col("first") + F.coalesce("lines", F.lit(0))).alias("first")))
+            known = F.coalesce("lines", F.lit(0))
+            counted = (pieces.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+                       .join(before, "source", "full")
+                       .select("source", "piece", (known + F.col("first")).alias("first"),
+                               (known + F.coalesce(F.col("first") + F.col("n"), F.lit(0))).alias("lines")))
+            # Read back, so that the batch is counted once.
+            starts = (spark.read.schema(_COUNTS).parquet(write_batch(counted, counts, batch_id))
+                      .where("piece IS NOT NULL").select("source", "piece", "first"))
             rows = batch.join(F.broadcast(starts), ["source", "piece"]).select(
                 "source", (F.col("first") + F.col("n")).alias("seq"), "line")
             write_batch(rows, table, batch_id)
-            grown = pieces.groupBy("source").agg(F.sum("n").alias("lines")).union(before)
-            write_batch(grown.groupBy("source").agg(F.sum("lines").alias("lines")), counts, batch_id)
         finally:
             batch.unpersist()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import cyclewatch.sources.growing_logs as source
 import cyclewatch.streaming.files as job
@@ -40,7 +41,8 @@ def test_appends_cut_at_any_byte(spark, tmp_path, monkeypatch):
     assert _rows(job.read_followed_lines(spark, job.follow_log_files(spark, str(logs), out))) == seen
 
 
-def test_a_repeated_batch_writes_the_same_rows(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("stopped_at", ["counts", "lines"])
+def test_a_repeated_batch_writes_the_same_rows(spark, tmp_path, monkeypatch, stopped_at):
     logs, out = tmp_path / "logs", str(tmp_path / "out")
     logs.mkdir()
     (logs / "a.log").write_bytes(b"one\ntw")
@@ -50,7 +52,7 @@ def test_a_repeated_batch_writes_the_same_rows(spark, tmp_path, monkeypatch):
     write = job.write_batch
 
     def stop(rows, table, batch_id):
-        if table.endswith("counts"):
+        if table.endswith(stopped_at):
             raise OSError("stopped")
         return write(rows, table, batch_id)
 
@@ -65,6 +67,31 @@ def test_a_repeated_batch_writes_the_same_rows(spark, tmp_path, monkeypatch):
         ("a", i + 1, text) for i, text in enumerate(("one", "two", "three", "four"))]
 
 
+def test_a_batch_is_counted_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source, "PIECE_BYTES", 11)
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+    logs.mkdir()
+    (logs / "a.log").write_bytes(b"one\ntwo\nthree\nfour\n")
+    (logs / "b.log").write_bytes(b"other\n")
+    write, plans = job.write_batch, []
+
+    def spy(rows, table, batch_id):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return write(rows, table, batch_id)
+
+    monkeypatch.setattr(job, "write_batch", spy)
+    job.follow_log_files(spark, str(logs), out)
+    assert len(plans) == 2 and sum(plan.count("max(n#") for plan in plans) == 1
+    # Counts stored with these two columns only are taken up as well.
+    totals = spark.read.parquet(f"{out}/counts/version=0").groupBy("source").agg(F.max("lines").alias("lines"))
+    spark.createDataFrame(totals.collect(), totals.schema).write.mode("overwrite").parquet(f"{out}/counts/version=0")
+    with open(logs / "a.log", "ab") as file:
+        file.write(b"five\nsix\nseven\n")
+    rows = _rows(job.read_followed_lines(spark, job.follow_log_files(spark, str(logs), out)))
+    assert rows == sorted([("b", 1, "other"), *[("a", n, text) for n, text in enumerate(
+        ("one", "two", "three", "four", "five", "six", "seven"), 1)]])
+
+
 def test_large_files_are_read_in_pieces(tmp_path, monkeypatch):
     monkeypatch.setattr(source, "PIECE_BYTES", 11)
     (tmp_path / "a.log").write_bytes(TEXT.encode() + b"unfinished")
